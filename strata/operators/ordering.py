@@ -118,11 +118,16 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     """Add ``name`` = 1, 2, ... per group of ``keys`` in ``order`` (a ``row_number``)."""
     full_order = [asc(k) for k in keys] + list(order)
     indexed = dense_index(df, full_order, _IDX, num_partitions).df
-    firsts = indexed.groupBy(*keys).agg(F.min(_IDX).alias(_FIRST))
-    cond = [indexed[k].eqNullSafe(firsts[k]) for k in keys]
+    renamed = [f"__strata_key_{i}" for i in range(len(keys))]
+    firsts = (indexed.groupBy(*keys).agg(F.min(_IDX).alias(_FIRST))
+              .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], _FIRST))
+    cond = None
+    for k, r in zip(keys, renamed):
+        c = F.col(k).eqNullSafe(F.col(r))
+        cond = c if cond is None else (cond & c)
     joined = indexed.join(firsts, cond, "inner")
     return joined.select(
-        *[indexed[f"`{c}`"] for c in df.columns],
+        *[F.col(f"`{c}`") for c in df.columns],
         (F.col(_IDX) - F.col(_FIRST) + 1).cast("int").alias(name),
     )
 

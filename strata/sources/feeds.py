@@ -20,6 +20,16 @@ def feed_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def feed_glob(source_dir: str, name: str) -> str:
+    """A glob matching exactly the feed's file or folder.
+
+    A streaming file source needs a folder or a glob; a glob also makes it list
+    the files of a feed folder, so the same path works for either layout.
+    """
+    path = feed_path(source_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw feed with its declared schema."""
     if name not in BRONZE:
