@@ -20,6 +20,16 @@ from strata.functions.text import remove_separator, strip_prefix
 from strata.operators.ordering import asc, desc, rank_within
 from strata.operators.quality import distinct_values, duplicate_keys, orphans, padded_rows
 from strata.plans.silver import CUSTOMER_TIEBREAK, DEFAULT_AS_OF, repaired_sales
+from strata.plans.silver import SILVER_CTES as _SILVER
+from strata.plans.sqltext import AS_OF_SQL as _AS_OF
+from strata.plans.sqltext import sql_code as _code
+from strata.plans.sqltext import sql_compact_date as _cd
+from strata.plans.sqltext import sql_country as _country
+from strata.plans.sqltext import sql_int as _int
+from strata.plans.sqltext import sql_iso_date as _iso
+from strata.plans.sqltext import sql_padded as _padded
+from strata.plans.sqltext import sql_strip_nas as _nas
+from strata.plans.sqltext import with_ctes as _with
 
 # Birthdates before this day are reported for review.
 EARLIEST_BIRTHDATE = dt.date(1945, 1, 1)
@@ -204,3 +214,138 @@ def category_whitespace(categories: DataFrame) -> DataFrame:
 def category_domains(categories: DataFrame) -> DataFrame:
     """Distinct raw values of category, subcategory and maintenance flag, in one scan."""
     return distinct_values(categories, ["cat", "subcat", "maintenance"])
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------
+
+
+CUSTOMER_KEY_CHECK_SQL = """
+SELECT cst_id, count(*) AS duplicate_count FROM crm_cust_info
+GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"""
+
+CUSTOMER_SUPERSEDED_ROWS_SQL = f"""
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+       cst_create_date, CAST(flag_last AS INTEGER) AS flag_last
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY cst_id
+        ORDER BY {_iso('cst_create_date')} DESC NULLS LAST,
+                 {", ".join(f"{c} ASC NULLS FIRST" for c in CUSTOMER_TIEBREAK)}) AS flag_last
+      FROM crm_cust_info WHERE cst_id IS NOT NULL) r
+WHERE flag_last > 1"""
+
+CUSTOMER_NAME_WHITESPACE_SQL = f"""
+SELECT cst_id, cst_key, cst_firstname, cst_lastname FROM crm_cust_info
+WHERE {_padded('cst_firstname')} OR {_padded('cst_lastname')}"""
+
+CUSTOMER_GENDER_DOMAIN_SQL = "SELECT DISTINCT cst_gndr FROM crm_cust_info"
+CUSTOMER_MARITAL_DOMAIN_SQL = "SELECT DISTINCT cst_marital_status FROM crm_cust_info"
+
+PRODUCT_KEY_CHECK_SQL = """
+SELECT prd_id, count(*) AS duplicate_count FROM crm_prd_info
+GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL"""
+
+PRODUCT_NAME_WHITESPACE_SQL = f"SELECT prd_id, prd_nm FROM crm_prd_info WHERE {_padded('prd_nm')}"
+
+PRODUCT_COST_CHECK_SQL = f"""
+SELECT prd_id, prd_cost FROM crm_prd_info
+WHERE {_int('prd_cost')} IS NULL OR {_int('prd_cost')} < 0"""
+
+PRODUCT_LINE_DOMAIN_SQL = "SELECT DISTINCT prd_line FROM crm_prd_info"
+
+PRODUCT_DATE_ORDER_SQL = f"""
+SELECT * FROM crm_prd_info WHERE {_iso('prd_start_dt')} > {_iso('prd_end_dt')}"""
+
+PRODUCT_VERSION_OVERLAPS_SQL = _with(
+    {"silver_products": _SILVER["silver_products"]},
+    "SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products "
+    "WHERE prd_end_dt < prd_start_dt")
+
+SALES_COMPACT_DATE_CHECK_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS date_column,
+       CASE WHEN {_int(c, 'BIGINT')} = 0 THEN NULL ELSE {c} END AS value
+FROM crm_sales_details
+WHERE {c} IS NOT NULL AND (coalesce({_int(c, 'BIGINT')} <= 0, false)
+                           OR length(rtrim({c}, ' ')) <> 8)""" for c in SALES_DATE_COLUMNS)
+
+SALES_DATE_ORDER_SQL = f"""
+SELECT * FROM crm_sales_details
+WHERE {_cd('sls_order_dt')} > {_cd('sls_ship_dt')} OR {_cd('sls_order_dt')} > {_cd('sls_due_dt')}"""
+
+_INCONSISTENT = f"""
+  s IS NULL OR q IS NULL OR p IS NULL OR s <= 0 OR q <= 0 OR p <= 0 OR s <> q * p"""
+_TYPED_SALES = f"""
+  SELECT *, {_int('sls_sales', 'BIGINT')} AS s, {_int('sls_quantity', 'BIGINT')} AS q,
+         {_int('sls_price', 'BIGINT')} AS p FROM crm_sales_details"""
+
+SALES_AMOUNT_CONSISTENCY_SQL = f"""
+SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM ({_TYPED_SALES}) t
+WHERE {_INCONSISTENT}"""
+
+SALES_REPAIR_PREVIEW_SQL = f"""
+SELECT sls_sales AS old_sls_sales, sls_quantity, sls_price AS old_sls_price,
+       CASE WHEN s IS NULL OR s <= 0 OR s <> q * abs(p) THEN q * abs(p) ELSE s END AS sls_sales,
+       CASE WHEN p IS NULL OR p <= 0 THEN (CASE WHEN q <> 0 THEN abs(s) // q END) ELSE p END
+         AS sls_price
+FROM ({_TYPED_SALES}) t
+WHERE {_INCONSISTENT}"""
+
+DEMOGRAPHICS_ORPHANS_SQL = _with(
+    {"silver_customers": _SILVER["silver_customers"]},
+    f"""SELECT cid AS original_cid, {_nas('cid')} AS cleaned_cid, bdate, gen
+FROM erp_cust_az12
+WHERE {_nas('cid')} IS NOT NULL
+  AND {_nas('cid')} NOT IN (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL)""")
+
+DEMOGRAPHICS_BIRTHDATE_RANGE_SQL = f"""
+SELECT cid, bdate, gen FROM erp_cust_az12
+WHERE {_iso('bdate')} < DATE '1945-01-01' OR CAST({_iso('bdate')} AS TIMESTAMP) > {_AS_OF}"""
+
+DEMOGRAPHICS_GENDER_DOMAIN_SQL = f"SELECT DISTINCT {_code('gen', ERP_GENDER)} AS gen FROM erp_cust_az12"
+
+LOCATION_ORPHANS_SQL = _with(
+    {"silver_customers": _SILVER["silver_customers"]},
+    """SELECT replace(cid, '-', '') AS cid, cntry FROM erp_loc_a101
+WHERE replace(cid, '-', '') IS NOT NULL
+  AND replace(cid, '-', '') NOT IN (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL)""")
+
+LOCATION_COUNTRY_PREVIEW_SQL = f"SELECT cntry AS old_cntry, {_country('cntry')} AS cntry FROM erp_loc_a101"
+
+ERP_KEY_DUPLICATES_SQL = f"""
+SELECT table_name, cid, count(*) AS duplicate_count FROM (
+  SELECT 'erp_cust_az12' AS table_name, {_nas('cid')} AS cid FROM erp_cust_az12
+  UNION ALL
+  SELECT 'erp_loc_a101' AS table_name, replace(cid, '-', '') AS cid FROM erp_loc_a101) k
+WHERE cid IS NOT NULL
+GROUP BY table_name, cid HAVING count(*) > 1"""
+
+CATEGORY_WHITESPACE_SQL = f"""
+SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2
+WHERE {_padded('cat')} OR {_padded('subcat')} OR {_padded('maintenance')}"""
+
+CATEGORY_DOMAINS_SQL = """
+SELECT DISTINCT 'cat' AS column_name, cat AS value FROM erp_px_cat_g1v2
+UNION SELECT DISTINCT 'subcat', subcat FROM erp_px_cat_g1v2
+UNION SELECT DISTINCT 'maintenance', maintenance FROM erp_px_cat_g1v2"""
+
+_DATE_FAIL = "{c} IS NOT NULL AND (CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END) IS NULL"
+_INT_FAIL = "{c} IS NOT NULL AND {parsed} IS NULL"
+
+
+def _conform_row(c: str, kind: str) -> str:
+    if kind == "text":
+        failed = "0"
+    elif kind == "int":
+        failed = f"count(*) FILTER (WHERE {_INT_FAIL.format(c=c, parsed=_int(c))})"
+    else:
+        failed = f"count(*) FILTER (WHERE {_DATE_FAIL.format(c=c)})"
+    return (f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"CAST({failed} AS BIGINT) AS failed, "
+            f"count(*) FILTER (WHERE length({c}) > 50) AS over_width FROM crm_sales_details")
+
+
+SALES_CONFORM_KINDS = {"sls_ord_num": "text", "sls_prd_key": "text", "sls_cust_id": "int",
+                       "sls_order_dt": "compact_date", "sls_ship_dt": "compact_date",
+                       "sls_due_dt": "compact_date", "sls_sales": "int", "sls_quantity": "int",
+                       "sls_price": "int"}
+
+SALES_CONFORM_SQL = "\nUNION ALL\n".join(_conform_row(c, k) for c, k in SALES_CONFORM_KINDS.items())

@@ -142,3 +142,61 @@ def build_star(silver: dict[str, DataFrame], num_partitions: int | None = None)
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], num_partitions)
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     return Star(customers.df, products.df, fact, customers.rows, products.rows)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------
+
+def _gold_cte_sql() -> dict[str, str]:
+    from strata.plans.silver import SILVER_CTES
+    cust_order = ", ".join(f"{c} ASC NULLS FIRST" for c in CUSTOMER_COLUMNS)
+    prod_order = ", ".join(f"{c} ASC NULLS FIRST" for c in PRODUCT_ORDER)
+    iso = ("(CASE WHEN regexp_full_match(c.cst_create_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+           "THEN TRY_CAST(c.cst_create_date AS DATE) END)")
+    customer_rows = f"""
+  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
+         d.bdate AS birthdate,
+         coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender,
+         {iso} AS create_date
+  FROM silver_customers c
+  LEFT JOIN silver_demographics d ON c.cst_key = d.cid
+  LEFT JOIN silver_locations l ON c.cst_key = l.cid"""
+    dim_customers = f"""
+  SELECT CAST(row_number() OVER (ORDER BY {cust_order}) AS BIGINT) AS customer_key,
+         {", ".join(CUSTOMER_COLUMNS)}
+  FROM customer_rows"""
+    product_rows = """
+  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+         p.cat_id AS category_id, c.cat AS category, c.subcat AS sub_category,
+         c.maintenance, p.prd_cost AS product_cost, p.prd_line AS product_line,
+         p.prd_start_dt AS start_date
+  FROM silver_products p LEFT JOIN silver_categories c ON p.cat_id = c.id
+  WHERE p.prd_end_dt IS NULL"""
+    dim_products = f"""
+  SELECT CAST(row_number() OVER (ORDER BY {prod_order}) AS BIGINT) AS product_key,
+         {", ".join(PRODUCT_COLUMNS)}
+  FROM product_rows"""
+    fact = """
+  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
+         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
+  FROM silver_sales s
+  LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number
+  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id"""
+    return {**SILVER_CTES, "customer_rows": customer_rows, "dim_customers": dim_customers,
+            "product_rows": product_rows, "dim_products": dim_products, "fact_sales": fact}
+
+
+# Common table expressions defining silver and the star schema, for composed statements.
+GOLD_CTES = _gold_cte_sql()
+
+
+def gold_sql(final: str) -> str:
+    """A statement over the star schema: all gold CTEs, then ``final``."""
+    from strata.plans.sqltext import with_ctes
+    return with_ctes(GOLD_CTES, final)
+
+
+DIM_CUSTOMERS_SQL = gold_sql("SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = gold_sql("SELECT * FROM dim_products")
+FACT_SALES_SQL = gold_sql("SELECT * FROM fact_sales")

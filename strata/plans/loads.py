@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from strata.operators.quality import row_count
 from strata.plans import checks, reports
-from strata.plans.gold import Star, build_star
+from strata.plans.gold import Star, build_star, gold_sql
 from strata.plans.silver import DEFAULT_AS_OF, build_silver, silver_customers
 from strata.schemas import BRONZE, FEEDS
 from strata.sources.delimited import OK, REJECTED, parse_feed_lines
@@ -220,3 +220,80 @@ def ingest_customer_lines(spark: SparkSession, lines: DataFrame,
         F.count_if(F.col("status") == OK).alias("accepted"),
         F.count_if(F.col("status") == REJECTED).alias("rejected"))
     return IngestResult(parsed, per_file, acc, rej)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------
+
+def _count_sql(name_cols: dict[str, str], source: str) -> str:
+    labels = ", ".join(f"'{v}' AS {k}" for k, v in name_cols.items())
+    return f"SELECT {labels}, count(*) AS rows FROM (\n{source}\n) t"
+
+
+def _silver_audit_sql() -> str:
+    parts = []
+    for check, table in SILVER_AUDIT_CHECKS:
+        sql = getattr(checks, f"{check.upper()}_SQL")
+        parts.append(_count_sql({"check_name": check, "table_name": table}, sql))
+    return "\nUNION ALL\n".join(parts)
+
+
+def _gold_audit_sql() -> str:
+    parts = []
+    for check in GOLD_AUDIT_CHECKS:
+        parts.append(_count_sql({"check_name": check}, getattr(reports, f"{check.upper()}_SQL")))
+    return "\nUNION ALL\n".join(parts)
+
+
+# The checks of the silver audit, with the feed each reads first.
+SILVER_AUDIT_CHECKS = (
+    ("customer_key_check", "crm_cust_info"), ("customer_superseded_rows", "crm_cust_info"),
+    ("customer_name_whitespace", "crm_cust_info"), ("customer_gender_domain", "crm_cust_info"),
+    ("customer_marital_domain", "crm_cust_info"), ("product_key_check", "crm_prd_info"),
+    ("product_name_whitespace", "crm_prd_info"), ("product_cost_check", "crm_prd_info"),
+    ("product_line_domain", "crm_prd_info"), ("product_date_order", "crm_prd_info"),
+    ("sales_compact_date_check", "crm_sales_details"), ("sales_date_order", "crm_sales_details"),
+    ("sales_amount_consistency", "crm_sales_details"), ("demographics_orphans", "erp_cust_az12"),
+    ("demographics_birthdate_range", "erp_cust_az12"), ("demographics_gender_domain", "erp_cust_az12"),
+    ("location_orphans", "erp_loc_a101"), ("erp_key_duplicates", "erp_cust_az12"),
+    ("category_whitespace", "erp_px_cat_g1v2"), ("category_domains", "erp_px_cat_g1v2"),
+)
+
+GOLD_AUDIT_CHECKS = ("gold_customer_key_unique", "gold_product_key_unique",
+                     "dim_customer_id_duplicates", "dim_product_number_duplicates",
+                     "fact_grain_check", "fact_referential_integrity")
+
+SILVER_AUDIT_SQL = _silver_audit_sql()
+GOLD_AUDIT_SQL = _gold_audit_sql()
+
+GOLD_BUILD_SQL = gold_sql("\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, count(*) AS rows FROM {name}" for name in GOLD_OBJECTS))
+
+_SILVER_CTE_OF = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_products",
+                  "crm_sales_details": "silver_sales", "erp_cust_az12": "silver_demographics",
+                  "erp_loc_a101": "silver_locations", "erp_px_cat_g1v2": "silver_categories"}
+
+WAREHOUSE_REFRESH_SQL = gold_sql("\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{f}' AS name, count(*) AS rows FROM {f}" for f in FEEDS]
+    + [f"SELECT 'silver', '{f}', count(*) FROM {_SILVER_CTE_OF[f]}" for f in FEEDS]
+    + [f"SELECT 'gold', '{g}', count(*) FROM {g}" for g in GOLD_OBJECTS]))
+
+_FIELDS = ", ".join(
+    f"CASE WHEN reason IS NULL THEN nullif(parts[{i + 1}], '') END AS {c}"
+    for i, c in enumerate(CUSTOMER_COLUMNS) if i > 0)
+
+CUSTOMER_FEED_INGEST_SQL = f"""
+WITH cleaned AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS t
+  FROM cust_info_lines WHERE line_no <> 1),
+split AS (SELECT *, string_split(t, ',') AS parts FROM cleaned WHERE t <> ''),
+judged AS (
+  SELECT *, CASE WHEN len(parts) <> 7 THEN 'field_count'
+                 WHEN parts[1] <> '' AND NOT coalesce(regexp_full_match(parts[1], '-?[0-9]+')
+                      AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL, false) THEN 'bad_id' END AS reason
+  FROM split)
+SELECT line_id, file_name, line_no,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN TRY_CAST(nullif(parts[1], '') AS BIGINT) END AS cst_id,
+       {_FIELDS}
+FROM judged"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import fits_broadcast
 from strata.operators.quality import duplicate_keys, missing_references
-from strata.plans.gold import Star
+from strata.plans.gold import Star, gold_sql
 
 # Day the customer ages of the segment report are measured on.
 AGE_REFERENCE_DAY = dt.date(2025, 1, 1)
@@ -224,3 +224,89 @@ def approx_top_products(raw_sales: DataFrame, n: int = 20) -> DataFrame:
     counts = (raw_sales.filter(F.col("sls_prd_key").isNotNull())
               .groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("line_count")))
     return counts.orderBy(F.col("line_count").desc(), F.col("sls_prd_key").asc()).limit(n)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------
+
+REVENUE_BY_CATEGORY_SQL = gold_sql("""
+SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY p.category
+ORDER BY total_revenue DESC NULLS LAST, p.category ASC NULLS FIRST""")
+
+TOP_CUSTOMERS_SQL = gold_sql("""
+SELECT c.first_name, c.last_name, c.country, CAST(sum(f.sales_amount) AS BIGINT) AS lifetime_value
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY c.first_name, c.last_name, c.country
+ORDER BY lifetime_value DESC NULLS LAST, c.first_name ASC NULLS FIRST,
+         c.last_name ASC NULLS FIRST, c.country ASC NULLS FIRST
+LIMIT 10""")
+
+MONTHLY_SALES_SQL = gold_sql("""
+SELECT strftime(order_date, '%Y-%m') AS month, CAST(sum(sales_amount) AS BIGINT) AS revenue
+FROM fact_sales GROUP BY 1 ORDER BY month ASC NULLS FIRST""")
+
+REVENUE_BY_DIMENSIONS_SQL = gold_sql("""
+SELECT p.product_line, p.category, c.country,
+       CAST(sum(f.sales_amount) AS BIGINT) AS revenue, count(*) AS lines
+FROM fact_sales f
+JOIN dim_products p ON f.product_key = p.product_key
+JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY p.product_line, p.category, c.country""")
+
+CUSTOMER_SEGMENTS_SQL = gold_sql("""
+SELECT gender, marital_status, age_band, order_band,
+       count(*) AS customers, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM (
+  SELECT c.gender, c.marital_status,
+         CASE WHEN c.birthdate IS NULL THEN 'unknown'
+              WHEN age >= 65 THEN '65+' WHEN age >= 55 THEN '55-64' WHEN age >= 45 THEN '45-54'
+              WHEN age >= 35 THEN '35-44' WHEN age >= 25 THEN '25-34' ELSE '<25' END AS age_band,
+         CASE WHEN coalesce(o.orders, 0) >= 5 THEN '5+' WHEN coalesce(o.orders, 0) >= 2 THEN '2-4'
+              WHEN coalesce(o.orders, 0) = 1 THEN '1' ELSE '0' END AS order_band,
+         coalesce(o.revenue, 0) AS revenue
+  FROM (SELECT *, year(DATE '2025-01-01') - year(birthdate)
+                  - CASE WHEN strftime(birthdate, '%m%d') > '0101' THEN 1 ELSE 0 END AS age
+        FROM dim_customers) c
+  LEFT JOIN (SELECT customer_key, count(DISTINCT order_number) AS orders,
+                    sum(sales_amount) AS revenue
+             FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) o
+    ON c.customer_key = o.customer_key) b
+GROUP BY gender, marital_status, age_band, order_band""")
+
+SALES_PERFORMANCE_SQL = gold_sql("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS period,
+       count(DISTINCT order_number) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(sales_amount) AS BIGINT) AS revenue, avg(price) AS avg_price
+FROM fact_sales GROUP BY 1""")
+
+NAMESAKE_CUSTOMERS_SQL = gold_sql("""
+SELECT first_name, last_name, country, count(DISTINCT customer_id) AS customers
+FROM dim_customers GROUP BY first_name, last_name, country
+HAVING count(DISTINCT customer_id) > 1""")
+
+GOLD_CUSTOMER_KEY_UNIQUE_SQL = gold_sql("""
+SELECT customer_key, count(*) AS duplicate_count FROM dim_customers
+GROUP BY customer_key HAVING count(*) > 1""")
+
+GOLD_PRODUCT_KEY_UNIQUE_SQL = gold_sql("""
+SELECT product_key, count(*) AS duplicate_count FROM dim_products
+GROUP BY product_key HAVING count(*) > 1""")
+
+DIM_CUSTOMER_ID_DUPLICATES_SQL = gold_sql("""
+SELECT customer_id, count(*) AS duplicate_count FROM dim_customers
+GROUP BY customer_id HAVING count(*) > 1""")
+
+DIM_PRODUCT_NUMBER_DUPLICATES_SQL = gold_sql("""
+SELECT product_number, count(*) AS duplicate_count FROM dim_products
+GROUP BY product_number HAVING count(*) > 1""")
+
+FACT_GRAIN_CHECK_SQL = gold_sql("""
+SELECT order_number, product_key, count(*) AS duplicate_count FROM fact_sales
+GROUP BY order_number, product_key HAVING count(*) > 1""")
+
+FACT_REFERENTIAL_INTEGRITY_SQL = gold_sql("""
+SELECT f.* FROM fact_sales f
+WHERE f.product_key IS NULL OR f.customer_key IS NULL
+   OR NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key)
+   OR NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)""")

@@ -196,3 +196,92 @@ def build_silver(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF
         "erp_loc_a101": silver_locations(feeds["erp_loc_a101"], as_of),
         "erp_px_cat_g1v2": silver_categories(feeds["erp_px_cat_g1v2"], as_of),
     }
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------
+
+def _silver_cte_sql():
+    from strata.plans.sqltext import (
+        AS_OF_SQL, sql_code, sql_compact_date, sql_country, sql_int, sql_iso_date, sql_strip_nas,
+    )
+    tiebreak = ", ".join(f"{c} ASC NULLS FIRST" for c in CUSTOMER_TIEBREAK)
+    customers = f"""
+  SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+         trim(cst_lastname, ' ') AS cst_lastname,
+         {sql_code('cst_marital_status', MARITAL_STATUS)} AS cst_marital_status,
+         {sql_code('cst_gndr', CRM_GENDER)} AS cst_gndr,
+         cst_create_date, {AS_OF_SQL} AS dwh_create_date
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY cst_id
+      ORDER BY {sql_iso_date('cst_create_date')} DESC NULLS LAST, {tiebreak}) AS rn
+    FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
+  WHERE rn = 1"""
+    products = f"""
+  SELECT prd_id, replace(substr(raw_key, 1, 5), '-', '_') AS cat_id,
+         substr(raw_key, 7) AS prd_key, prd_nm,
+         CASE WHEN prd_cost IS NULL THEN 0 ELSE {sql_int('prd_cost')} END AS prd_cost,
+         {sql_code('prd_line', PRODUCT_LINE)} AS prd_line,
+         prd_start_dt,
+         CAST(lead(prd_start_dt) OVER (PARTITION BY raw_key
+              ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC) - INTERVAL 1 DAY AS DATE)
+           AS prd_end_dt,
+         {AS_OF_SQL} AS dwh_create_date
+  FROM (SELECT prd_id, prd_key AS raw_key, prd_nm, prd_cost, prd_line,
+               {sql_iso_date('prd_start_dt')} AS prd_start_dt FROM crm_prd_info) typed"""
+    sales = f"""
+  SELECT sls_ord_num, sls_prd_key, {sql_int('sls_cust_id')} AS sls_cust_id,
+         {sql_compact_date('sls_order_dt')} AS sls_order_dt,
+         {sql_compact_date('sls_ship_dt')} AS sls_ship_dt,
+         {sql_compact_date('sls_due_dt')} AS sls_due_dt,
+         TRY_CAST(CASE WHEN a IS NULL OR a <= 0 OR a <> q * abs(p) THEN q * abs(p) ELSE a END
+                  AS INTEGER) AS sls_sales,
+         CAST(q AS INTEGER) AS sls_quantity,
+         TRY_CAST(CASE WHEN p IS NULL OR p <= 0
+                       THEN (CASE WHEN q <> 0 THEN abs(a) // q END) ELSE p END AS INTEGER)
+           AS sls_price,
+         {AS_OF_SQL} AS dwh_create_date
+  FROM (SELECT *, {sql_int('sls_sales', 'BIGINT')} AS a, {sql_int('sls_quantity', 'BIGINT')} AS q,
+               {sql_int('sls_price', 'BIGINT')} AS p FROM crm_sales_details) s"""
+    bdate = sql_iso_date('bdate')
+    demographics = f"""
+  SELECT {sql_strip_nas('cid')} AS cid,
+         CASE WHEN CAST({bdate} AS TIMESTAMP) >= {AS_OF_SQL} - INTERVAL {MAX_AGE_YEARS} YEAR
+               AND CAST({bdate} AS TIMESTAMP) <= {AS_OF_SQL} THEN {bdate} END AS bdate,
+         {sql_code('gen', ERP_GENDER)} AS gen, {AS_OF_SQL} AS dwh_create_date
+  FROM erp_cust_az12"""
+    locations = f"""
+  SELECT replace(cid, '-', '') AS cid, {sql_country('cntry')} AS cntry,
+         {AS_OF_SQL} AS dwh_create_date
+  FROM erp_loc_a101"""
+    categories = f"""
+  SELECT id, cat, subcat, maintenance, {AS_OF_SQL} AS dwh_create_date FROM erp_px_cat_g1v2"""
+    return {
+        "silver_customers": customers, "silver_products": products, "silver_sales": sales,
+        "silver_demographics": demographics, "silver_locations": locations,
+        "silver_categories": categories,
+    }
+
+
+# Common table expressions defining the six silver tables, for composed statements.
+SILVER_CTES = _silver_cte_sql()
+
+SILVER_CUSTOMERS_SQL = SILVER_CTES["silver_customers"]
+SILVER_PRODUCTS_SQL = SILVER_CTES["silver_products"]
+SILVER_SALES_SQL = SILVER_CTES["silver_sales"]
+SILVER_DEMOGRAPHICS_SQL = SILVER_CTES["silver_demographics"]
+SILVER_LOCATIONS_SQL = SILVER_CTES["silver_locations"]
+SILVER_CATEGORIES_SQL = SILVER_CTES["silver_categories"]
+
+# Dry run of customer deduplication: surviving row, names trimmed, codes raw.
+CUSTOMER_DEDUP_PREVIEW_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY cst_id
+    ORDER BY (CASE WHEN regexp_full_match(cst_create_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   THEN TRY_CAST(cst_create_date AS DATE) END) DESC NULLS LAST,
+             {", ".join(f"{c} ASC NULLS FIRST" for c in CUSTOMER_TIEBREAK)}) AS rn
+  FROM crm_cust_info WHERE cst_id IS NOT NULL)
+SELECT cst_id, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+       cst_marital_status, cst_gndr, cst_create_date
+FROM ranked WHERE rn = 1"""

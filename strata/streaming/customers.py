@@ -60,3 +60,15 @@ def stream_latest_customers(spark: SparkSession, source_dir: str,
              .start())
     query.awaitTermination()
     return read_upserted(spark, paths.data)
+
+
+# Reference SQL (DuckDB): the upserted sink equals silver customers without the load stamp.
+def _stream_sql() -> str:
+    from strata.plans.silver import SILVER_CTES
+    from strata.plans.sqltext import with_ctes
+    return with_ctes({"silver_customers": SILVER_CTES["silver_customers"]}, """
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
+FROM silver_customers""")
+
+
+CUSTOMER_LATEST_STREAM_SQL = _stream_sql()

@@ -71,3 +71,21 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str,
              .start())
     query.awaitTermination()
     return latest_batch(spark, paths.data).select("month", "revenue", "lines")
+
+
+# Reference SQL (DuckDB): the sink equals silver sales without the load stamp.
+def _stream_sql() -> tuple[str, str]:
+    from strata.plans.silver import SILVER_CTES
+    from strata.plans.sqltext import with_ctes
+    cols = ("sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, "
+            "sls_sales, sls_quantity, sls_price")
+    cleanse = with_ctes({"silver_sales": SILVER_CTES["silver_sales"]},
+                        f"SELECT {cols} FROM silver_sales")
+    monthly = with_ctes({"silver_sales": SILVER_CTES["silver_sales"]}, """
+SELECT strftime(sls_order_dt, '%Y-%m') AS month, CAST(sum(sls_sales) AS BIGINT) AS revenue,
+       count(*) AS lines
+FROM silver_sales GROUP BY 1""")
+    return cleanse, monthly
+
+
+SALES_STREAM_CLEANSE_SQL, MONTHLY_REVENUE_STREAM_SQL = _stream_sql()
