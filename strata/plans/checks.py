@@ -274,8 +274,8 @@ WHERE {_cd('sls_order_dt')} > {_cd('sls_ship_dt')} OR {_cd('sls_order_dt')} > {_
 _INCONSISTENT = f"""
   s IS NULL OR q IS NULL OR p IS NULL OR s <= 0 OR q <= 0 OR p <= 0 OR s <> q * p"""
 _TYPED_SALES = f"""
-  SELECT *, {_int('sls_sales', 'BIGINT')} AS s, {_int('sls_quantity', 'BIGINT')} AS q,
-         {_int('sls_price', 'BIGINT')} AS p FROM crm_sales_details"""
+  SELECT *, CAST({_int('sls_sales')} AS BIGINT) AS s, CAST({_int('sls_quantity')} AS BIGINT) AS q,
+         CAST({_int('sls_price')} AS BIGINT) AS p FROM crm_sales_details"""
 
 SALES_AMOUNT_CONSISTENCY_SQL = f"""
 SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM ({_TYPED_SALES}) t

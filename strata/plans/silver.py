@@ -241,8 +241,8 @@ def _silver_cte_sql():
                        THEN (CASE WHEN q <> 0 THEN abs(a) // q END) ELSE p END AS INTEGER)
            AS sls_price,
          {AS_OF_SQL} AS dwh_create_date
-  FROM (SELECT *, {sql_int('sls_sales', 'BIGINT')} AS a, {sql_int('sls_quantity', 'BIGINT')} AS q,
-               {sql_int('sls_price', 'BIGINT')} AS p FROM crm_sales_details) s"""
+  FROM (SELECT *, CAST({sql_int('sls_sales')} AS BIGINT) AS a, CAST({sql_int('sls_quantity')} AS BIGINT) AS q,
+               CAST({sql_int('sls_price')} AS BIGINT) AS p FROM crm_sales_details) s"""
     bdate = sql_iso_date('bdate')
     demographics = f"""
   SELECT {sql_strip_nas('cid')} AS cid,
