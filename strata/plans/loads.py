@@ -11,6 +11,7 @@ wall time per table as a small DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,29 @@ def _report(spark: SparkSession, results: list[LoadResult], rows_name: str) -> D
     return spark.createDataFrame(data, LOAD_REPORT).withColumnRenamed("rows", rows_name)
 
 
+def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id: str,
+                max_parallel: int = 4) -> list[LoadResult]:
+    """Refresh independent tables of one layer, several Spark jobs at a time.
+
+    The tables do not depend on each other, so their jobs are submitted from a
+    few driver threads and share the cluster; results keep the input order.
+    Every table still goes through the safe ``replace``; if one fails, the
+    error is raised after the others have finished, and the failed table keeps
+    its previous rows.
+    """
+    wh.ensure_layer(layer)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = [pool.submit(wh.replace, layer, name, df, run_id) for name, df in tables.items()]
+        return [f.result() for f in futures]
+
+
 def bronze_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                 run_id: str | None = None) -> DataFrame:
     """Copy the six feeds unchanged into bronze tables; report rows loaded and seconds per table."""
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
-    results = [wh.replace("bronze", name, read_feed(spark, source_dir, name), run_id)
-               for name in FEEDS]
-    return _report(spark, results, "rows_loaded")
+    feeds = {name: read_feed(spark, source_dir, name, spread_scan=True) for name in FEEDS}
+    return _report(spark, replace_all(wh, "bronze", feeds, run_id), "rows_loaded")
 
 
 def bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -65,8 +81,8 @@ def silver_load(spark: SparkSession, warehouse: Warehouse | None = None,
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
     silver = build_silver(bronze_tables(wh), as_of)
-    results = [wh.replace("silver", name, silver[name], run_id) for name in FEEDS]
-    return _report(spark, results, "rows_written")
+    return _report(spark, replace_all(wh, "silver", {n: silver[n] for n in FEEDS}, run_id),
+                   "rows_written")
 
 
 @dataclass(frozen=True)
@@ -87,7 +103,7 @@ def gold_build(spark: SparkSession, warehouse: Warehouse | None = None,
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
     star = build_star(silver_tables(wh), num_partitions)
-    results = [wh.replace("gold", name, df, run_id) for name, df in star.objects().items()]
+    results = replace_all(wh, "gold", star.objects(), run_id)
     written = {name: wh.table("gold", name) for name in GOLD_OBJECTS}
     publish(written)
     published = Star(written["dim_customers"], written["dim_products"], written["fact_sales"],

@@ -27,6 +27,7 @@ from strata.functions.parsing import parse_compact_date, parse_int, parse_iso_da
 from strata.functions.text import remove_separator, strip_prefix, trim_spaces
 from strata.operators.dedup import keep_first, newest_first, smallest_first
 from strata.operators.ordering import asc, next_in_order
+from strata.sources.feeds import spread
 
 # Load time used by the reproducible warehouse runs.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -132,8 +133,12 @@ def _truncated_div(n: Column, d: Column) -> Column:
 
 
 def silver_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Typed sales lines: parsed dates, repaired amount and price, quantity as delivered."""
-    return cleanse_sales(raw).select("*", stamp(as_of))
+    """Typed sales lines: parsed dates, repaired amount and price, quantity as delivered.
+
+    Every column is parsed, so an under-split batch input is first spread over
+    the cores (see ``spread``).
+    """
+    return cleanse_sales(spread(raw)).select("*", stamp(as_of))
 
 
 def cleanse_sales(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.schemas import BRONZE, FEEDS
 
@@ -30,13 +31,35 @@ def feed_glob(source_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw feed with its declared schema."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash the rows over at least ``min_partitions`` tasks when the scan has fewer.
+
+    A Parquet file is split by row group, so a feed written as one large row
+    group is scanned by one task and every expression applied to it runs
+    serially. Spreading costs one shuffle and lets parsing, cleansing and
+    writing run on every core. Rows are placed by a hash of all their values:
+    deterministic (a retried task sends every row to the same place, with no
+    sort), and even, except that exact copies of a row stay together. Use it
+    where the whole row is needed anyway; it reads every column. A scan that
+    already has enough splits (the normal case for large, well-written input)
+    and a streaming input are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
+def read_feed(spark: SparkSession, source_dir: str, name: str, *, spread_scan: bool = False) -> DataFrame:
+    """One raw feed with its declared schema; ``spread_scan`` spreads an under-split scan."""
     if name not in BRONZE:
         raise KeyError(f"unknown feed {name!r}; expected one of {', '.join(FEEDS)}")
-    return spark.read.schema(BRONZE[name]).parquet(feed_path(source_dir, name))
+    df = spark.read.schema(BRONZE[name]).parquet(feed_path(source_dir, name))
+    return spread(df) if spread_scan else df
 
 
-def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, source_dir: str, *, spread_scan: bool = False) -> dict[str, DataFrame]:
     """All six raw feeds, keyed by feed name."""
-    return {name: read_feed(spark, source_dir, name) for name in FEEDS}
+    return {name: read_feed(spark, source_dir, name, spread_scan=spread_scan) for name in FEEDS}
