@@ -298,6 +298,17 @@ def customer_feed_ingest(spark, source_dir):
     return loads.ingest_customer_lines(spark, lines, Warehouse(spark)).parsed
 
 
+def customer_feed_file_counts(spark, source_dir):
+    lines = spark.read.parquet(os.path.join(source_dir, "cust_info_lines.parquet"))
+    return loads.ingest_customer_lines(spark, lines, Warehouse(spark)).per_file
+
+
+def sales_by_product_version(spark, source_dir):
+    return reports.sales_by_product_version(
+        silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")),
+        silver.silver_products(_feed(spark, source_dir, "crm_prd_info")))
+
+
 # Streams -------------------------------------------------------------------
 
 def sales_stream_cleanse(spark, source_dir):

@@ -232,10 +232,7 @@ def ingest_customer_lines(spark: SparkSession, lines: DataFrame,
         "line_id", "file_name", "line_no", "line", "reason")
     acc = wh.replace("bronze", "crm_cust_info_extract", accepted, run_id)
     rej = wh.replace("bronze", "crm_cust_info_quarantine", rejected_lines, run_id)
-    per_file = parsed.groupBy("file_name").agg(
-        F.count_if(F.col("status") == OK).alias("accepted"),
-        F.count_if(F.col("status") == REJECTED).alias("rejected"))
-    return IngestResult(parsed, per_file, acc, rej)
+    return IngestResult(parsed, ingest_file_counts(parsed), acc, rej)
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------
@@ -313,3 +310,16 @@ SELECT line_id, file_name, line_no,
        CASE WHEN reason IS NULL THEN TRY_CAST(nullif(parts[1], '') AS BIGINT) END AS cst_id,
        {_FIELDS}
 FROM judged"""
+
+
+def ingest_file_counts(parsed: DataFrame) -> DataFrame:
+    """Accepted and rejected delivered lines per source file."""
+    return parsed.groupBy("file_name").agg(
+        F.count_if(F.col("status") == OK).alias("accepted"),
+        F.count_if(F.col("status") == REJECTED).alias("rejected"))
+
+
+CUSTOMER_FEED_FILE_COUNTS_SQL = f"""
+SELECT file_name, count(*) FILTER (WHERE status = 'ok') AS accepted,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected
+FROM ({CUSTOMER_FEED_INGEST_SQL}) parsed GROUP BY file_name"""

@@ -310,3 +310,49 @@ SELECT f.* FROM fact_sales f
 WHERE f.product_key IS NULL OR f.customer_key IS NULL
    OR NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key)
    OR NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)""")
+
+
+# Product history --------------------------------------------------------------
+
+def sales_by_product_version(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Revenue and lines per product version valid on the order date.
+
+    The fact links every sale to the current version of its product; this
+    report instead finds, for each sale, the version whose validity period
+    (start date through end date, an open end meaning still valid) contains
+    the order date: an as-of lookup. It is an equi-join on the product number
+    followed by a range filter, so each sale meets only the few versions of its
+    own product; a popular product is a hot join key that adaptive execution
+    splits. Sales without an order date or without a valid version are not
+    counted. A product number listed under two category prefixes has two
+    histories, so such a sale counts once in each.
+    """
+    versions = silver_products.select(
+        "prd_id", "cat_id", F.col("prd_key").alias("v_key"), "prd_start_dt", "prd_end_dt")
+    sales = silver_sales.filter(F.col("sls_order_dt").isNotNull()).select(
+        "sls_prd_key", "sls_order_dt", "sls_sales")
+    in_period = ((F.col("sls_order_dt") >= F.col("prd_start_dt"))
+                 & (F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt"))))
+    joined = sales.join(versions, (sales["sls_prd_key"] == versions["v_key"]) & in_period, "inner")
+    return joined.groupBy("prd_id", "cat_id", F.col("v_key").alias("prd_key"), "prd_start_dt",
+                          "prd_end_dt").agg(
+        F.sum(F.col("sls_sales").cast("long")).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def _product_version_sql() -> str:
+    from strata.plans.silver import SILVER_CTES
+    from strata.plans.sqltext import with_ctes
+    return with_ctes({"silver_sales": SILVER_CTES["silver_sales"],
+                      "silver_products": SILVER_CTES["silver_products"]}, """
+SELECT p.prd_id, p.cat_id, p.prd_key, p.prd_start_dt, p.prd_end_dt,
+       CAST(sum(s.sls_sales) AS BIGINT) AS revenue, count(*) AS lines
+FROM silver_sales s
+JOIN silver_products p
+  ON s.sls_prd_key = p.prd_key AND s.sls_order_dt >= p.prd_start_dt
+ AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
+WHERE s.sls_order_dt IS NOT NULL
+GROUP BY p.prd_id, p.cat_id, p.prd_key, p.prd_start_dt, p.prd_end_dt""")
+
+
+SALES_BY_PRODUCT_VERSION_SQL = _product_version_sql()
