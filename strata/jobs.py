@@ -26,7 +26,8 @@ def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def star_from_feeds(spark: SparkSession, source_dir: str) -> Star:
     """The star schema built in memory (dimensions checkpointed) from the raw feeds."""
-    return build_star(silver.build_silver(read_feeds(spark, source_dir), DEFAULT_AS_OF))
+    return build_star(silver.build_silver(read_feeds(spark, source_dir), DEFAULT_AS_OF,
+                                          materialize=False))
 
 
 # Raw checks ----------------------------------------------------------------
@@ -153,7 +154,7 @@ def silver_products(spark, source_dir):
 
 
 def silver_sales(spark, source_dir):
-    return silver.silver_sales(_feed(spark, source_dir, "crm_sales_details"))
+    return silver.silver_sales(_feed(spark, source_dir, "crm_sales_details"), spread_input=False)
 
 
 def silver_demographics(spark, source_dir):
@@ -172,7 +173,7 @@ def silver_categories(spark, source_dir):
 
 def dim_customers(spark, source_dir):
     feeds = read_feeds(spark, source_dir)
-    s = silver.build_silver(feeds)
+    s = silver.build_silver(feeds, materialize=False)
     from strata.plans.gold import dim_customers as build
     return build(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]).df
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.codes import ERP_GENDER, map_codes, normalize_country
 from strata.functions.parsing import parse_compact_date, parse_int, parse_iso_date
 from strata.functions.text import remove_separator, strip_prefix
+from strata.operators.cleanse import preview_changes
 from strata.operators.ordering import asc, desc, rank_within
 from strata.operators.quality import distinct_values, duplicate_keys, orphans, padded_rows
 from strata.plans.silver import CUSTOMER_TIEBREAK, DEFAULT_AS_OF, repaired_sales
@@ -148,13 +149,10 @@ def sales_repair_preview(sales: DataFrame) -> DataFrame:
     """Every inconsistent line: raw amount and price beside the repaired values."""
     s, q, p, bad = _inconsistent_sales()
     amount, price = repaired_sales(s, q, p)
-    return sales.filter(bad).select(
-        F.col("sls_sales").alias("old_sls_sales"),
-        "sls_quantity",
-        F.col("sls_price").alias("old_sls_price"),
-        amount.alias("sls_sales"),
-        price.alias("sls_price"),
-    )
+    preview = preview_changes(sales, {"sls_sales": amount, "sls_price": price}, where=bad,
+                              keep=["sls_quantity"])
+    return preview.select("old_sls_sales", "sls_quantity", "old_sls_price", "sls_sales",
+                          "sls_price")
 
 
 # ERP customers -------------------------------------------------------------
@@ -189,8 +187,7 @@ def location_orphans(locations: DataFrame, silver_customers: DataFrame) -> DataF
 
 def location_country_preview(locations: DataFrame) -> DataFrame:
     """Each raw country beside its standardised name (a dry run of the rule)."""
-    return locations.select(F.col("cntry").alias("old_cntry"),
-                            normalize_country("cntry").alias("cntry"))
+    return preview_changes(locations, {"cntry": normalize_country("cntry")})
 
 
 def erp_key_duplicates(demographics: DataFrame, locations: DataFrame) -> DataFrame:

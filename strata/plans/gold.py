@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.codes import prefer_source
 from strata.functions.parsing import parse_iso_date
+from strata.operators.cleanse import current_rows
 from strata.operators.joins import lookup
 from strata.operators.ordering import Indexed, asc, surrogate_key
 
@@ -81,7 +82,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension rows before keys: current versions with their ERP category."""
-    current = products.filter(F.col("prd_end_dt").isNull())
+    current = current_rows(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("cat_key"), "cat", "subcat", "maintenance")
     joined = current.join(cats, current["cat_id"] == cats["cat_key"], "left")
     return joined.select(

@@ -117,6 +117,24 @@ def publish(objects: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def publish_gold(star: Star, materialize: bool = False, warehouse: Warehouse | None = None) -> Star:
+    """Expose the star schema by name; with ``materialize`` write it as gold tables first.
+
+    Without materialising, the views are the star's own plans (dimensions are
+    already checkpointed, the fact is recomputed per query); materialised views
+    read the written tables, which suits repeated reports.
+    """
+    if not materialize:
+        publish(star.objects())
+        return star
+    wh = warehouse or Warehouse(star.fact_sales.sparkSession)
+    replace_all(wh, "gold", star.objects(), new_run_id())
+    written = {name: wh.table("gold", name) for name in GOLD_OBJECTS}
+    publish(written)
+    return Star(written["dim_customers"], written["dim_products"], written["fact_sales"],
+                star.customer_rows, star.product_rows)
+
+
 def gold_report(spark: SparkSession, build: GoldBuild) -> DataFrame:
     """One row per published gold object: ``name`` and ``rows``."""
     return spark.createDataFrame([(r.name, r.rows) for r in build.results], "name string, rows bigint")

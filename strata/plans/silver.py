@@ -24,9 +24,16 @@ from strata.functions.codes import (
     normalize_country,
 )
 from strata.functions.parsing import parse_compact_date, parse_int, parse_iso_date, to_int32
-from strata.functions.text import remove_separator, strip_prefix, trim_spaces
+from strata.functions.text import remove_separator, strip_prefix
+from strata.operators.cleanse import (
+    audit_stamp,
+    drop_null_keys,
+    fill_defaults,
+    split_composite_key,
+    trim_columns,
+)
 from strata.operators.dedup import keep_first, newest_first, smallest_first
-from strata.operators.ordering import asc, next_in_order
+from strata.operators.history import derive_end_dates
 from strata.sources.feeds import spread
 
 # Load time used by the reproducible warehouse runs.
@@ -40,6 +47,14 @@ CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_st
 MAX_AGE_YEARS = 100
 
 
+# Name columns trimmed during cleansing.
+CUSTOMER_NAMES = ("cst_firstname", "cst_lastname")
+
+# The raw product key: characters 1-5 are the category id (with '_' for '-'),
+# characters 7 onwards the product number.
+PRODUCT_KEY_PARTS = {"cat_id": (1, 5, "->_"), "prd_key": (7, None, None)}
+
+
 def stamp(as_of: dt.datetime) -> Column:
     """The load stamp column ``dwh_create_date``."""
     return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
@@ -52,25 +67,20 @@ def customer_rank() -> list[Column]:
 
 def latest_customers(raw: DataFrame) -> DataFrame:
     """The surviving raw row per non-NULL ``cst_id`` (raw columns, unchanged)."""
-    return keep_first(raw.filter(F.col("cst_id").isNotNull()), ["cst_id"], customer_rank())
+    return keep_first(drop_null_keys(raw, ["cst_id"]), ["cst_id"], customer_rank())
 
 
 def customer_dedup_preview(raw: DataFrame) -> DataFrame:
     """Dry run of deduplication: the surviving row per id, names trimmed, codes raw."""
-    return latest_customers(raw).select(
-        "cst_id",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        "cst_marital_status", "cst_gndr", "cst_create_date",
-    )
+    return trim_columns(latest_customers(raw), CUSTOMER_NAMES).select(
+        "cst_id", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
+        "cst_create_date")
 
 
 def cleanse_customers(latest: DataFrame) -> DataFrame:
     """Trim names and spell out codes of already de-duplicated customer rows."""
-    return latest.select(
-        "cst_id", "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
+    return trim_columns(latest, CUSTOMER_NAMES).select(
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname",
         map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         map_codes("cst_gndr", CRM_GENDER).alias("cst_gndr"),
         "cst_create_date",
@@ -79,7 +89,7 @@ def cleanse_customers(latest: DataFrame) -> DataFrame:
 
 def silver_customers(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per customer id: newest version, trimmed names, spelled-out codes."""
-    return cleanse_customers(latest_customers(raw)).select("*", stamp(as_of))
+    return audit_stamp(cleanse_customers(latest_customers(raw)), as_of)
 
 
 def silver_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -87,26 +97,22 @@ def silver_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
 
     A version ends the day before the next version of the same full raw key
     starts (versions ordered by start date, NULL first, then ``prd_id``); the
-    last version stays open. The feed's own end date is not trusted.
+    last version stays open. The feed's own end date is not trusted. The key is
+    split after the history is derived, so a product number listed under two
+    category prefixes keeps two histories.
     """
     typed = raw.select(
         "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
         parse_iso_date("prd_start_dt").alias("prd_start_dt"),
     )
-    with_next = next_in_order(
-        typed, ["prd_key"], [asc("prd_start_dt"), asc("prd_id")],
-        {"prd_start_dt": "next_start"},
-    )
-    return with_next.select(
-        "prd_id",
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring("prd_key", 7, 2_147_483_647).alias("prd_key"),
-        "prd_nm",
-        F.when(F.col("prd_cost").isNull(), F.lit(0))
-        .otherwise(parse_int("prd_cost")).alias("prd_cost"),
+    history = derive_end_dates(typed, ["prd_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
+    split = split_composite_key(history, "prd_key", PRODUCT_KEY_PARTS)
+    filled = fill_defaults(split, {"prd_cost": "0"})
+    return filled.select(
+        "prd_id", "cat_id", "prd_key", "prd_nm",
+        parse_int("prd_cost").alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
-        "prd_start_dt",
-        F.date_sub("next_start", 1).alias("prd_end_dt"),
+        "prd_start_dt", "prd_end_dt",
         stamp(as_of),
     )
 
@@ -132,13 +138,17 @@ def _truncated_div(n: Column, d: Column) -> Column:
     return F.call_function("div", n, d)
 
 
-def silver_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, *,
+                 spread_input: bool = True) -> DataFrame:
     """Typed sales lines: parsed dates, repaired amount and price, quantity as delivered.
 
-    Every column is parsed, so an under-split batch input is first spread over
-    the cores (see ``spread``).
+    When the whole table is materialised every column is parsed, so an
+    under-split batch input is first spread over the cores (see ``spread``).
+    Pass ``spread_input=False`` when the result feeds a query that reads only a
+    few columns, so that column pruning reaches the scan.
     """
-    return cleanse_sales(spread(raw)).select("*", stamp(as_of))
+    source = spread(raw) if spread_input else raw
+    return cleanse_sales(source).select("*", stamp(as_of))
 
 
 def cleanse_sales(raw: DataFrame) -> DataFrame:
@@ -191,12 +201,18 @@ def silver_categories(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Dat
     return raw.select("id", "cat", "subcat", "maintenance", stamp(as_of))
 
 
-def build_silver(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All six silver tables from the raw feeds, keyed by table name."""
+def build_silver(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF, *,
+                 materialize: bool = True) -> dict[str, DataFrame]:
+    """All six silver tables from the raw feeds, keyed by table name.
+
+    ``materialize=False`` builds them for direct querying rather than for
+    writing, leaving the sales scan prunable (see ``silver_sales``).
+    """
     return {
         "crm_cust_info": silver_customers(feeds["crm_cust_info"], as_of),
         "crm_prd_info": silver_products(feeds["crm_prd_info"], as_of),
-        "crm_sales_details": silver_sales(feeds["crm_sales_details"], as_of),
+        "crm_sales_details": silver_sales(feeds["crm_sales_details"], as_of,
+                                          spread_input=materialize),
         "erp_cust_az12": silver_demographics(feeds["erp_cust_az12"], as_of),
         "erp_loc_a101": silver_locations(feeds["erp_loc_a101"], as_of),
         "erp_px_cat_g1v2": silver_categories(feeds["erp_px_cat_g1v2"], as_of),

@@ -117,3 +117,13 @@ def test_ingest_writes_accepted_and_quarantine(spark, warehouse):
     assert warehouse.table("bronze", "crm_cust_info_quarantine").count() == counts.get("rejected", 0)
     per_file = result.per_file.agg(F.sum("accepted"), F.sum("rejected")).first()
     assert (per_file[0], per_file[1]) == (counts.get("ok", 0), counts.get("rejected", 0))
+
+
+def test_publish_gold_by_name(spark, warehouse):
+    from strata import jobs
+    star = jobs.star_from_feeds(spark, data_dir("sf0.001"))
+    loads.publish_gold(star)
+    assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == star.fact_sales.count()
+    written = loads.publish_gold(star, materialize=True, warehouse=warehouse)
+    assert spark.sql("SELECT count(*) FROM dim_products").first()[0] == star.product_rows
+    assert written.dim_customers.count() == star.customer_rows

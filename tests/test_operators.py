@@ -126,3 +126,47 @@ def test_missing_references(spark):
     got = sorted((tuple(r) for r in missing_references(
         fact, [("p", dim_p, "p", 3), ("c", dim_c, "c", None)]).collect()), key=sort_key)
     assert got == sorted([(2, None), (3, 1), (None, 2)], key=sort_key)
+
+
+def test_split_composite_key_and_defaults(spark):
+    from strata.operators.cleanse import fill_defaults, split_composite_key
+    from strata.plans.silver import PRODUCT_KEY_PARTS
+    df = spark.createDataFrame([("CO-RF-FR-R92B", None), ("AB", -5)], "prd_key string, cost int")
+    out = fill_defaults(split_composite_key(df, "prd_key", PRODUCT_KEY_PARTS), {"cost": 0})
+    assert [tuple(r) for r in out.select("cat_id", "prd_key", "cost").collect()] == [
+        ("CO_RF", "FR-R92B", 0), ("AB", "", -5)]
+
+
+def test_derive_end_dates(spark):
+    import datetime as dt
+
+    from strata.operators.history import derive_end_dates
+    d = dt.date
+    rows = [("K", 1, d(2011, 7, 1), d(2000, 1, 1)), ("K", 2, d(2012, 7, 1), None),
+            ("K", 3, d(2013, 7, 1), None), ("L", 4, d(2013, 1, 1), None), ("L", 5, d(2013, 1, 1), None)]
+    df = spark.createDataFrame(rows, "k string, id int, start date, end date")
+    out = {r.id: r.end for r in derive_end_dates(df, ["k"], "start", ["id"], "end").collect()}
+    assert out == {1: d(2012, 6, 30), 2: d(2013, 6, 30), 3: None, 4: d(2012, 12, 31), 5: None}
+
+
+def test_conform_schema_lenient_and_strict(spark):
+    from pyspark.sql import types as T
+
+    from strata.operators.cleanse import conform_schema
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("d", T.DateType()),
+                           T.StructField("s", T.StringType())])
+    df = spark.createDataFrame([(" 7 ", "2020-01-02", "ok"), ("x", "2020/01/02", "y" * 60)],
+                               "n string, d string, s string")
+    rows = [tuple(r) for r in conform_schema(df, schema).collect()]
+    assert rows[0][:2] == (7, __import__("datetime").date(2020, 1, 2))
+    assert rows[1][:2] == (None, None)
+    with pytest.raises(Exception):
+        conform_schema(df, schema, strict=True).collect()
+
+
+def test_preview_changes_shows_old_beside_new(spark):
+    from strata.functions import normalize_country
+    from strata.operators.cleanse import preview_changes
+    df = spark.createDataFrame([(" de",), ("UK",), (None,)], "cntry string")
+    got = [tuple(r) for r in preview_changes(df, {"cntry": normalize_country("cntry")}).collect()]
+    assert got == [(" de", "Germany"), ("UK", "UK"), (None, "n/a")]
