@@ -8,6 +8,8 @@ the parsed and raw columns (see ``strata.operators.conform``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,16 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the given wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a naive ``datetime`` passed to ``lit`` would be read as
+    local time).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def to_int32(c: Column | str) -> Column:
     """Narrow a 64-bit result to 32 bits, NULL when it does not fit."""
     return col_of(c).try_cast("int")

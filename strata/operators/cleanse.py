@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.parsing import parse_int, parse_iso_date
+from strata.functions.parsing import ntz_literal, parse_int, parse_iso_date
 from strata.functions.text import trim_spaces, width_exceeded
 from strata.schemas import TEXT_WIDTH
 
@@ -73,7 +73,7 @@ def current_rows(df: DataFrame, end_col: str) -> DataFrame:
 
 def audit_stamp(df: DataFrame, as_of: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
     """Append the load time as a ``timestamp_ntz`` column."""
-    return df.select("*", F.lit(as_of).cast("timestamp_ntz").alias(name))
+    return df.select("*", ntz_literal(as_of).alias(name))
 
 
 def conform_schema(df: DataFrame, schema: T.StructType, *, strict: bool = False,

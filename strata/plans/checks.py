@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.codes import ERP_GENDER, map_codes, normalize_country
-from strata.functions.parsing import parse_compact_date, parse_int, parse_iso_date
+from strata.functions.parsing import ntz_literal, parse_compact_date, parse_int, parse_iso_date
 from strata.functions.text import remove_separator, strip_prefix
 from strata.operators.cleanse import preview_changes
 from strata.operators.ordering import asc, desc, rank_within
@@ -169,7 +169,7 @@ def demographics_birthdate_range(demographics: DataFrame,
                                  earliest: dt.date = EARLIEST_BIRTHDATE) -> DataFrame:
     """Rows with a readable birthdate before ``earliest`` or after ``as_of``."""
     b = parse_iso_date("bdate")
-    out = (b < F.lit(earliest)) | (b.cast("timestamp_ntz") > F.lit(as_of).cast("timestamp_ntz"))
+    out = (b < F.lit(earliest)) | (b.cast("timestamp_ntz") > ntz_literal(as_of))
     return demographics.filter(out).select("cid", "bdate", "gen")
 
 

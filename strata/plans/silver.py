@@ -23,7 +23,13 @@ from strata.functions.codes import (
     map_codes,
     normalize_country,
 )
-from strata.functions.parsing import parse_compact_date, parse_int, parse_iso_date, to_int32
+from strata.functions.parsing import (
+    ntz_literal,
+    parse_compact_date,
+    parse_int,
+    parse_iso_date,
+    to_int32,
+)
 from strata.functions.text import remove_separator, strip_prefix
 from strata.operators.cleanse import (
     audit_stamp,
@@ -57,7 +63,7 @@ PRODUCT_KEY_PARTS = {"cat_id": (1, 5, "->_"), "prd_key": (7, None, None)}
 
 def stamp(as_of: dt.datetime) -> Column:
     """The load stamp column ``dwh_create_date``."""
-    return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
+    return ntz_literal(as_of).alias("dwh_create_date")
 
 
 def customer_rank() -> list[Column]:
@@ -171,7 +177,7 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
 
 def plausible_birthdate(bdate: Column, as_of: dt.datetime, max_years: int = MAX_AGE_YEARS) -> Column:
     """The date if it lies between ``as_of`` minus ``max_years`` and ``as_of``, else NULL."""
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz_literal(as_of)
     ts = bdate.cast("timestamp_ntz")
     earliest = now - F.make_ym_interval(F.lit(max_years), F.lit(0))
     return F.when((ts >= earliest) & (ts <= now), bdate)

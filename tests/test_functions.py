@@ -91,3 +91,17 @@ def test_sales_repair_reads_original_values(spark):
     amount, price = repaired_sales(F.col("a"), F.col("q"), F.col("p"))
     got = [(r[0], r[1]) for r in df.select(amount, price).collect()]
     assert got == [want for _, want in SALES_REPAIR_CASES]
+
+
+def test_load_stamp_ignores_time_zones(spark):
+    from strata.operators.cleanse import audit_stamp
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = audit_stamp(spark.createDataFrame([(1,)], "x int"), AS_OF)
+        assert df.first().dwh_create_date == AS_OF
+        born = spark.createDataFrame([(dt.date(1925, 1, 1),), (dt.date(1925, 1, 2),)], "b date")
+        kept = [r[0] for r in born.select(plausible_birthdate(F.col("b"), AS_OF)).collect()]
+        assert kept == [None, dt.date(1925, 1, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
