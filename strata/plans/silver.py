@@ -144,16 +144,20 @@ def _truncated_div(n: Column, d: Column) -> Column:
     return F.call_function("div", n, d)
 
 
+# Sales columns every fact query reads (the two lookup keys).
+SALES_LOOKUP_KEYS = ("sls_prd_key", "sls_cust_id")
+
+
 def silver_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, *,
-                 spread_input: bool = True) -> DataFrame:
+                 spread_input: bool = True, spread_by: tuple[str, ...] | None = None) -> DataFrame:
     """Typed sales lines: parsed dates, repaired amount and price, quantity as delivered.
 
-    When the whole table is materialised every column is parsed, so an
-    under-split batch input is first spread over the cores (see ``spread``).
-    Pass ``spread_input=False`` when the result feeds a query that reads only a
-    few columns, so that column pruning reaches the scan.
+    An under-split batch input is first spread over the cores (see
+    ``spread``): by all columns when the whole table is materialised, or by
+    ``spread_by`` when the result feeds queries that read only some columns,
+    so that column pruning still reaches the scan.
     """
-    source = spread(raw) if spread_input else raw
+    source = spread(raw, by=spread_by) if spread_input else raw
     return cleanse_sales(source).select("*", stamp(as_of))
 
 
@@ -217,8 +221,9 @@ def build_silver(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF
     return {
         "crm_cust_info": silver_customers(feeds["crm_cust_info"], as_of),
         "crm_prd_info": silver_products(feeds["crm_prd_info"], as_of),
-        "crm_sales_details": silver_sales(feeds["crm_sales_details"], as_of,
-                                          spread_input=materialize),
+        "crm_sales_details": silver_sales(
+            feeds["crm_sales_details"], as_of,
+            spread_by=None if materialize else SALES_LOOKUP_KEYS),
         "erp_cust_az12": silver_demographics(feeds["erp_cust_az12"], as_of),
         "erp_loc_a101": silver_locations(feeds["erp_loc_a101"], as_of),
         "erp_px_cat_g1v2": silver_categories(feeds["erp_px_cat_g1v2"], as_of),

@@ -9,6 +9,7 @@ columns reads two columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def feed_glob(source_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None,
+           by: Sequence[str] | None = None) -> DataFrame:
     """Hash the rows over at least ``min_partitions`` tasks when the scan has fewer.
 
     A Parquet file is split by row group, so a feed written as one large row
@@ -39,17 +41,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     serially. Spreading costs one shuffle and lets parsing, cleansing and
     writing run on every core. Rows are placed by a hash of all their values:
     deterministic (a retried task sends every row to the same place, with no
-    sort), and even, except that exact copies of a row stay together. Use it
-    where the whole row is needed anyway; it reads every column. A scan that
-    already has enough splits (the normal case for large, well-written input)
-    and a streaming input are returned unchanged.
+    sort), and even, except that exact copies of a row stay together. Hashing
+    all columns reads every column, so where a query needs only some columns,
+    pass ``by``: columns every such query reads, so pruning still reaches the
+    scan. Even a hot value of ``by`` leaves no task larger than the unspread
+    scan. A scan that already has enough splits (the normal case for large,
+    well-written input) and a streaming input are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    cols = list(by) if by else df.columns
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, *, spread_scan: bool = False) -> DataFrame:
