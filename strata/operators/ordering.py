@@ -37,6 +37,7 @@ _PID = "__strata_pid"
 _MID = "__strata_mid"
 _IDX = "__strata_idx"
 _FIRST = "__strata_first"
+_OFFSET = "__strata_offset"
 
 # Bits Spark's monotonically_increasing_id gives the row number inside a partition.
 _ROW_BITS = 33
@@ -88,20 +89,16 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str,
     counts = sorted(
         (r[0], r[1]) for r in located.groupBy(_PID).count().collect()
     )
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for pid, n in counts:
-        offsets[pid] = running
+        offsets.append((pid, running))
         running += n
-    offset_of = F.lit(0).cast("long")
-    if offsets:
-        offset_of = F.element_at(
-            F.array(*[F.lit(offsets.get(p, 0)).cast("long") for p in range(max(offsets) + 1)]),
-            F.col(_PID) + 1,
-        )
+    # One row per partition: a size bound fixed by ``parts``, so it may be broadcast.
+    offset_table = F.broadcast(spark.createDataFrame(offsets, f"{_PID} int, {_OFFSET} long"))
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), _ROW_BITS)
-    out = located.select(
+    out = located.join(offset_table, _PID, "inner").select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (offset_of + local + 1).alias(name),
+        (F.col(_OFFSET) + local + 1).alias(name),
     )
     return Indexed(out, running)
 
