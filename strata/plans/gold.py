@@ -52,7 +52,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customer dimension rows before keys: CRM customers enriched from both ERP feeds.
 
     Left joins keep every customer; a repeated ERP key multiplies the customer,
-    as the dimension's contract allows (the ``dim_customer_id_duplicates`` check
+    as the dimension is defined (the ``dim_customer_id_duplicates`` check
     reports it).
     """
     c = customers.alias("c")

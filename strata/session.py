@@ -67,4 +67,5 @@ def broadcast_row_limit(spark: SparkSession) -> int:
 
 def source_tag(source: str) -> str:
     """A short stable tag for a source location, used to keep per-source state apart."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    location = source if "://" in source or source.startswith("file:") else os.path.abspath(source)
+    return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
