@@ -38,6 +38,7 @@ _MID = "__strata_mid"
 _IDX = "__strata_idx"
 _FIRST = "__strata_first"
 _OFFSET = "__strata_offset"
+_SALT = "__strata_salt"
 
 # Bits Spark's monotonically_increasing_id gives the row number inside a partition.
 _ROW_BITS = 33
@@ -78,9 +79,15 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str,
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Rows equal in every sort column are interchangeable; a per-row salt as the
+    # last sort column spreads a large group of them over several range
+    # partitions instead of one.
+    salted = df.select("*", F.xxhash64(F.spark_partition_id(),
+                                       F.monotonically_increasing_id()).alias(_SALT))
+    full_order = list(order) + [F.col(_SALT)]
+    ranged = salted.repartitionByRange(parts, *full_order).sortWithinPartitions(*full_order)
     # Fix the range partitioning and the in-partition order on reliable storage.
-    fixed = ranged.checkpoint(eager=True)
+    fixed = ranged.drop(_SALT).checkpoint(eager=True)
     located = fixed.select(
         "*",
         F.spark_partition_id().alias(_PID),

@@ -170,3 +170,12 @@ def test_preview_changes_shows_old_beside_new(spark):
     df = spark.createDataFrame([(" de",), ("UK",), (None,)], "cntry string")
     got = [tuple(r) for r in preview_changes(df, {"cntry": normalize_country("cntry")}).collect()]
     assert got == [(" de", "Germany"), ("UK", "UK"), (None, "n/a")]
+
+
+def test_dense_index_spreads_a_group_of_copies(spark):
+    rows = [("same", 1)] * 3000 + [(f"k{i:04d}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    indexed = dense_index(df, [asc("k"), asc("v")], "idx", num_partitions=8)
+    sizes = [r["count"] for r in indexed.df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(r.idx for r in indexed.df.collect()) == list(range(1, len(rows) + 1))
+    assert max(sizes) < 3000
