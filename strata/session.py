@@ -19,12 +19,15 @@ BROADCAST_ROWS_CONF = "spark.strata.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # Settings a caller should have for the warehouse jobs: adaptive execution
-# (runtime join selection, partition coalescing, skew-join splitting) and UTC.
+# (runtime join selection, partition coalescing, skew-join splitting), UTC, and
+# RocksDB for streaming state, which keeps large per-customer state off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
