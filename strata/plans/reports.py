@@ -33,18 +33,33 @@ def _dim(star: Star, name: str) -> tuple[DataFrame, int]:
     return star.dim_products, star.product_rows
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, rows) else df
+def _with_attributes(fact: DataFrame, key: str, dim: DataFrame, rows: int, attrs: list[str],
+                     measures: dict[str, F.Column]) -> DataFrame:
+    """Fact measures joined to dimension attributes, ready to be grouped by those attributes.
+
+    When the dimension's exact row count is within the broadcast bound, the fact
+    joins the broadcast attributes directly and every later aggregate combines
+    on the map side, so the fact is never shuffled. Otherwise the fact is first
+    reduced to one row per surrogate key (map-side combined, so hot keys
+    collapse) and only those rows meet the dimension in a shuffled join.
+    ``measures`` are expressions over fact rows; the result holds them summed
+    per key (pre-aggregated path) or per row (broadcast path), under the same
+    names, so the caller sums them again.
+    """
+    side = dim.select(key, *attrs)
+    facts = fact.filter(F.col(key).isNotNull())
+    if fits_broadcast(dim, rows):
+        rows_out = facts.select(key, *[e.alias(n) for n, e in measures.items()])
+        return rows_out.join(F.broadcast(side), key, "inner")
+    per_key = facts.groupBy(key).agg(*[F.sum(e).alias(n) for n, e in measures.items()])
+    return per_key.join(side, key, "inner")
 
 
 def revenue_by_category(star: Star) -> DataFrame:
     """Total revenue per product category (NULL category is a group), highest first."""
-    per_product = (star.fact_sales.filter(F.col("product_key").isNotNull())
-                   .groupBy("product_key")
-                   .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue")))
     products, rows = _dim(star, "products")
-    cats = _maybe_broadcast(products.select("product_key", "category"), rows)
-    joined = per_product.join(cats, "product_key", "inner")
+    joined = _with_attributes(star.fact_sales, "product_key", products, rows, ["category"],
+                              {"revenue": F.col("sales_amount").cast("long")})
     return (joined.groupBy("category").agg(F.sum("revenue").alias("total_revenue"))
             .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_first()))
 
@@ -55,14 +70,11 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
     Groups are by name and country, not by key, so namesakes in one country
     merge. Ties go to the group columns ascending; a NULL total ranks last.
     """
-    per_customer = (star.fact_sales.filter(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key")
-                    .agg(F.sum(F.col("sales_amount").cast("long")).alias("value")))
     customers, rows = _dim(star, "customers")
-    names = _maybe_broadcast(customers.select("customer_key", "first_name", "last_name", "country"),
-                             rows)
-    groups = (per_customer.join(names, "customer_key", "inner")
-              .groupBy("first_name", "last_name", "country")
+    joined = _with_attributes(star.fact_sales, "customer_key", customers, rows,
+                              ["first_name", "last_name", "country"],
+                              {"value": F.col("sales_amount").cast("long")})
+    groups = (joined.groupBy("first_name", "last_name", "country")
               .agg(F.sum("value").alias("lifetime_value")))
     return groups.orderBy(F.col("lifetime_value").desc_nulls_last(),
                           F.col("first_name").asc_nulls_first(),
@@ -80,19 +92,26 @@ def monthly_sales(fact: DataFrame) -> DataFrame:
 def revenue_by_dimensions(star: Star) -> DataFrame:
     """Revenue and line count by product line, category and customer country.
 
-    The fact is first reduced to one row per (product, customer) pair, so the
-    two dimension joins move pairs rather than sales lines.
+    With both dimensions within the broadcast bound the fact joins them in
+    place and is aggregated once. Otherwise it is first reduced to one row per
+    (product, customer) pair, so the shuffled joins move pairs, not lines.
     """
-    pairs = (star.fact_sales
-             .filter(F.col("product_key").isNotNull() & F.col("customer_key").isNotNull())
-             .groupBy("product_key", "customer_key")
-             .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"),
-                  F.count(F.lit(1)).alias("lines")))
     products, prow = _dim(star, "products")
     customers, crow = _dim(star, "customers")
-    p = _maybe_broadcast(products.select("product_key", "product_line", "category"), prow)
-    c = _maybe_broadcast(customers.select("customer_key", "country"), crow)
-    joined = pairs.join(p, "product_key", "inner").join(c, "customer_key", "inner")
+    p = products.select("product_key", "product_line", "category")
+    c = customers.select("customer_key", "country")
+    facts = star.fact_sales.filter(F.col("product_key").isNotNull()
+                                   & F.col("customer_key").isNotNull())
+    amount = F.col("sales_amount").cast("long")
+    if fits_broadcast(products, prow) and fits_broadcast(customers, crow):
+        joined = (facts.select("product_key", "customer_key", amount.alias("revenue"),
+                               F.lit(1).cast("long").alias("lines"))
+                  .join(F.broadcast(p), "product_key", "inner")
+                  .join(F.broadcast(c), "customer_key", "inner"))
+    else:
+        pairs = facts.groupBy("product_key", "customer_key").agg(
+            F.sum(amount).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        joined = pairs.join(p, "product_key", "inner").join(c, "customer_key", "inner")
     return joined.groupBy("product_line", "category", "country").agg(
         F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
 
