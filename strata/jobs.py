@@ -13,7 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.conform import conform_report
 from strata.plans import checks, loads, reports, segments, silver
+from strata.plans import gold
 from strata.plans.gold import Star, build_star
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources.feeds import read_feed, read_feeds
@@ -98,12 +100,8 @@ def sales_repair_preview(spark, source_dir):
 
 
 def sales_conform(spark, source_dir):
-    from strata.operators.conform import conform_report
-    kinds = {"sls_ord_num": "text", "sls_prd_key": "text", "sls_cust_id": "int",
-             "sls_order_dt": "compact_date", "sls_ship_dt": "compact_date",
-             "sls_due_dt": "compact_date", "sls_sales": "int", "sls_quantity": "int",
-             "sls_price": "int"}
-    return conform_report(_feed(spark, source_dir, "crm_sales_details"), kinds)
+    return conform_report(_feed(spark, source_dir, "crm_sales_details"),
+                          checks.SALES_CONFORM_KINDS)
 
 
 def demographics_orphans(spark, source_dir):
@@ -172,16 +170,16 @@ def silver_categories(spark, source_dir):
 # Gold objects and checks ---------------------------------------------------
 
 def dim_customers(spark, source_dir):
-    feeds = read_feeds(spark, source_dir)
-    s = silver.build_silver(feeds, materialize=False)
-    from strata.plans.gold import dim_customers as build
-    return build(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]).df
+    return gold.dim_customers(
+        silver.silver_customers(_feed(spark, source_dir, "crm_cust_info")),
+        silver.silver_demographics(_feed(spark, source_dir, "erp_cust_az12")),
+        silver.silver_locations(_feed(spark, source_dir, "erp_loc_a101"))).df
 
 
 def dim_products(spark, source_dir):
-    from strata.plans.gold import dim_products as build
-    return build(silver.silver_products(_feed(spark, source_dir, "crm_prd_info")),
-                 silver.silver_categories(_feed(spark, source_dir, "erp_px_cat_g1v2"))).df
+    return gold.dim_products(
+        silver.silver_products(_feed(spark, source_dir, "crm_prd_info")),
+        silver.silver_categories(_feed(spark, source_dir, "erp_px_cat_g1v2"))).df
 
 
 def fact_sales(spark, source_dir):
