@@ -117,12 +117,16 @@ def revenue_by_dimensions(star: Star) -> DataFrame:
 
 
 def sales_performance(fact: DataFrame) -> DataFrame:
-    """Distinct orders, units, revenue and average unit price per order month."""
+    """Distinct orders, units, revenue and average unit price per order month.
+
+    The average is an exact 64-bit sum divided by the count of prices, so it
+    does not depend on the order in which partial sums are combined.
+    """
     return fact.groupBy(F.trunc("order_date", "month").alias("period")).agg(
         F.countDistinct("order_number").alias("orders"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.sum(F.col("sales_amount").cast("long")).alias("revenue"),
-        F.avg("price").alias("avg_price"),
+        (F.sum(F.col("price").cast("long")).cast("double") / F.count("price")).alias("avg_price"),
     )
 
 
@@ -296,7 +300,8 @@ GROUP BY gender, marital_status, age_band, order_band""")
 SALES_PERFORMANCE_SQL = gold_sql("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS period,
        count(DISTINCT order_number) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
-       CAST(sum(sales_amount) AS BIGINT) AS revenue, avg(price) AS avg_price
+       CAST(sum(sales_amount) AS BIGINT) AS revenue,
+       CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
 FROM fact_sales GROUP BY 1""")
 
 NAMESAKE_CUSTOMERS_SQL = gold_sql("""
