@@ -5,9 +5,9 @@ preferred version with a streaming ``min_by`` aggregate: the aggregation state
 holds one row per customer, so an older version arriving later can never
 replace a newer one. In update mode each micro-batch emits only the customers
 whose survivor changed; they are cleansed and written to a folder named after
-the batch id (a replayed batch rewrites its own folder). Reading the sink takes,
-per customer, the row of the highest batch id, again with an aggregate, so the
-result is the upserted table.
+the batch id (a replayed batch writes another attempt with the same rows).
+Reading the sink takes, per customer, the row of the highest batch id, again
+with an aggregate, so the result is the upserted table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from strata.operators.dedup import keep_first
 from strata.plans.silver import cleanse_customers, customer_rank
 from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
-from strata.streaming.state import StreamPaths, stream_paths
+from strata.streaming.state import StreamPaths, batch_path, stream_paths
 
 
 def read_customer_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,8 +38,8 @@ def latest_versions(customers: DataFrame) -> DataFrame:
 def read_upserted(spark: SparkSession, data: str) -> DataFrame:
     """The upserted table: per customer, the row written by the highest batch."""
     log = spark.read.parquet(data)
-    newest = keep_first(log, ["cst_id"], [-F.col("batch_id")])
-    return newest.drop("batch_id")
+    newest = keep_first(log, ["cst_id"], [-F.col("batch_id"), F.col("attempt")])
+    return newest.drop("batch_id", "attempt")
 
 
 def stream_latest_customers(spark: SparkSession, source_dir: str,
@@ -48,9 +48,7 @@ def stream_latest_customers(spark: SparkSession, source_dir: str,
     paths = paths or stream_paths(spark, "customers_latest", source_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (cleanse_customers(batch)
-         .write.mode("overwrite")
-         .parquet(os.path.join(paths.data, f"batch_id={batch_id}")))
+        cleanse_customers(batch).write.mode("errorifexists").parquet(batch_path(paths.data, batch_id))
 
     query = (latest_versions(read_customer_stream(spark, source_dir))
              .writeStream.outputMode("update")

@@ -9,21 +9,20 @@ restart neither loses nor repeats a line.
 ``stream_monthly_revenue`` keeps running revenue and line counts per order month
 in the aggregation state (no watermark, so a late line still counts in its own
 month). Each micro-batch writes the complete, small per-month table to a folder
-named after its batch id; a replayed batch overwrites its own folder with the
-same rows, and the sink's current contents are the highest batch id.
+named after its batch id; a replayed batch writes another attempt with the
+same rows, and the sink's current contents are one attempt of the highest
+batch id.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.silver import cleanse_sales
 from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
-from strata.streaming.state import StreamPaths, latest_batch, stream_paths
+from strata.streaming.state import StreamPaths, batch_path, latest_batch, stream_paths
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -61,7 +60,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str,
     paths = paths or stream_paths(spark, "monthly_revenue", source_dir)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(paths.data, f"batch_id={batch_id}"))
+        batch.write.mode("errorifexists").parquet(batch_path(paths.data, batch_id))
 
     query = (monthly_totals(cleanse_sales(read_sales_stream(spark, source_dir)))
              .writeStream.outputMode("complete")

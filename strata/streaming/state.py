@@ -9,6 +9,7 @@ storage, so a restart on any machine finds them.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,19 @@ def stream_paths(spark: SparkSession, name: str, source: str, root: str | None =
     return StreamPaths(os.path.join(base, "data"), os.path.join(base, "checkpoint"))
 
 
+def batch_path(data: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at writing micro-batch ``batch_id``.
+
+    A micro-batch replayed after a restart writes a new attempt folder instead
+    of replacing an earlier one; attempts of one batch hold the same rows, and
+    readers use exactly one of them. A failed attempt publishes no data files.
+    """
+    # A leading letter keeps partition discovery from reading the id as a number.
+    return os.path.join(data, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}")
+
+
 def latest_batch(spark: SparkSession, data: str) -> DataFrame:
-    """Rows of the highest ``batch_id`` folder of a snapshot sink."""
+    """Rows of one attempt of the highest batch of a snapshot sink."""
     df = spark.read.parquet(data)
-    top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(F.broadcast(top), "batch_id", "inner")
+    top = df.agg(F.max(F.struct("batch_id", "attempt")).alias("top")).select("top.*")
+    return df.join(F.broadcast(top), ["batch_id", "attempt"], "inner").drop("attempt")
