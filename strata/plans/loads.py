@@ -11,6 +11,7 @@ wall time per table as a small DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from strata.plans import checks, reports
 from strata.plans.gold import Star, build_star, gold_sql
 from strata.plans.silver import DEFAULT_AS_OF, build_silver, silver_customers
 from strata.schemas import BRONZE, FEEDS
-from strata.sources.delimited import OK, REJECTED, parse_feed_lines
+from strata.sources.delimited import CORRUPT, OK, REJECTED, parse_feed_lines, read_csv_feed
 from strata.sources.feeds import read_feed
 from strata.sources.warehouse import LoadResult, Warehouse, new_run_id
 
@@ -58,14 +59,50 @@ def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id:
 
 
 def bronze_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                run_id: str | None = None) -> DataFrame:
-    """Copy the six feeds unchanged into bronze tables; report rows loaded and seconds per table."""
+                run_id: str | None = None, feed_format: str = "parquet") -> DataFrame:
+    """Copy the six feeds unchanged into bronze tables; report rows loaded and seconds per table.
+
+    ``feed_format="csv"`` reads ``<feed>.csv`` files (header line, unquoted,
+    matched by position) instead of Parquet; see ``bronze_load_csv``.
+    """
+    if feed_format == "csv":
+        return bronze_load_csv(spark, source_dir, warehouse, run_id)
+    if feed_format != "parquet":
+        raise ValueError("feed_format must be 'parquet' or 'csv'")
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
     feeds = {name: read_feed(spark, source_dir, name, spread_scan=True) for name in FEEDS}
     return _report(spark, replace_all(wh, "bronze", feeds, run_id), "rows_loaded")
 
 
+def bronze_load_csv(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Load the six feeds from comma-separated files; malformed lines go to ``<feed>_rejects``.
+
+    Each ``<source_dir>/<feed>.csv`` (a file or a folder of files) is parsed
+    with the declared schema. Lines that do not fit it (wrong field count, an id
+    that is not an integer) are kept verbatim, beside their partly parsed
+    fields, in ``bronze.<feed>_rejects`` rather than silently dropped, and
+    counted in ``rows_rejected``.
+    """
+    wh = warehouse or Warehouse(spark)
+    run_id = run_id or new_run_id()
+    good, rejects = {}, {}
+    for name in FEEDS:
+        parsed = read_csv_feed(spark, os.path.join(source_dir, f"{name}.csv"), BRONZE[name])
+        cols = BRONZE[name].fieldNames()
+        good[name] = parsed.filter(F.col(CORRUPT).isNull()).select(*cols)
+        # The partly parsed fields stay beside the raw line: useful for review,
+        # and Spark refuses a query that reads nothing but the raw-line column.
+        rejects[f"{name}_rejects"] = (parsed.filter(F.col(CORRUPT).isNotNull())
+                                      .select(*cols, F.col(CORRUPT).alias("line")))
+    loaded = replace_all(wh, "bronze", good, run_id)
+    rejected = {r.name: r.rows for r in replace_all(wh, "bronze", rejects, run_id)}
+    rows = [(r.name, r.rows, rejected[f"{r.name}_rejects"], float(r.seconds)) for r in loaded]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_loaded bigint, rows_rejected bigint, load_seconds double")
+
+
 def bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """The bronze tables, read back with their declared column order."""
     return {name: wh.table("bronze", name).select(*BRONZE[name].fieldNames()) for name in FEEDS}

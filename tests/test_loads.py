@@ -127,3 +127,26 @@ def test_publish_gold_by_name(spark, warehouse):
     written = loads.publish_gold(star, materialize=True, warehouse=warehouse)
     assert spark.sql("SELECT count(*) FROM dim_products").first()[0] == star.product_rows
     assert written.dim_customers.count() == star.customer_rows
+
+
+def test_bronze_load_from_csv_counts_rejects(spark, warehouse, tmp_path):
+    source = data_dir("sf0.001")
+    folder = tmp_path / "csv"
+    for name in FEEDS:
+        df = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        (df.write.option("header", True).option("quote", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(folder / f"{name}.csv")))
+    # Made-up malformed line: a non-numeric id and a missing field.
+    (folder / "crm_cust_info.csv" / "extra.csv").write_text(
+        "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\n"
+        "x9,AW9,Zed,Q,S,M\n")
+    report = {r.table_name: r for r in loads.bronze_load(spark, str(folder), warehouse,
+                                                         feed_format="csv").collect()}
+    assert report["crm_cust_info"].rows_rejected >= 1
+    assert warehouse.table("bronze", "crm_cust_info_rejects").filter(F.col("line").startswith("x9,")).count() == 1
+    for name in ("crm_prd_info", "erp_cust_az12", "erp_px_cat_g1v2"):
+        src = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        loaded = warehouse.table("bronze", name)
+        assert report[name].rows_loaded + report[name].rows_rejected == src.count()
+        assert loaded.columns == BRONZE[name].fieldNames()
