@@ -66,3 +66,19 @@ def test_parse_compact_date_matches_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(parse_compact_date("v")).collect()]
     assert got == [python_compact_date(t) for t in texts]
+
+
+def test_product_validity_periods_do_not_overlap(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from strata import jobs
+    versions = jobs.silver_products(spark, data_dir("odd")).filter(F.col("prd_start_dt").isNotNull())
+    a = versions.alias("a")
+    b = versions.alias("b")
+    overlapping = a.join(b, (F.col("a.cat_id") == F.col("b.cat_id"))
+                         & (F.col("a.prd_key") == F.col("b.prd_key"))
+                         & (F.col("a.prd_start_dt") < F.col("b.prd_start_dt"))
+                         & (F.col("a.prd_end_dt").isNull()
+                            | (F.col("a.prd_end_dt") >= F.col("b.prd_start_dt"))))
+    assert overlapping.count() == 0
