@@ -15,6 +15,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +54,10 @@ def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id:
     its previous rows.
     """
     wh.ensure_layer(layer)
+    # Job groups and other local properties of the caller follow into the threads.
+    replace = inheritable_thread_target(wh.replace)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
-        futures = [pool.submit(wh.replace, layer, name, df, run_id) for name, df in tables.items()]
+        futures = [pool.submit(replace, layer, name, df, run_id) for name, df in tables.items()]
         return [f.result() for f in futures]
 
 
