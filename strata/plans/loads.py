@@ -55,7 +55,7 @@ def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id:
     """
     wh.ensure_layer(layer)
     # Job groups and other local properties of the caller follow into the threads.
-    replace = inheritable_thread_target(wh.replace)
+    replace = inheritable_thread_target(wh.spark)(wh.replace)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
         futures = [pool.submit(replace, layer, name, df, run_id) for name, df in tables.items()]
         return [f.result() for f in futures]
