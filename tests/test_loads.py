@@ -150,3 +150,20 @@ def test_bronze_load_from_csv_counts_rejects(spark, warehouse, tmp_path):
         loaded = warehouse.table("bronze", name)
         assert report[name].rows_loaded + report[name].rows_rejected == src.count()
         assert loaded.columns == BRONZE[name].fieldNames()
+
+
+def test_silver_load_writes_exactly_the_silver_builds(spark, warehouse):
+    from collections import Counter
+
+    from conftest import rows_of
+    from strata.plans.silver import build_silver
+    from strata.sources.feeds import read_feeds
+    folder = data_dir("odd")
+    loads.bronze_load(spark, folder, warehouse).collect()
+    report = {r.table_name: r for r in loads.silver_load(spark, warehouse).collect()}
+    expected = build_silver(read_feeds(spark, folder))
+    for name, df in expected.items():
+        table = warehouse.table("silver", name)
+        assert table.columns == df.columns
+        assert report[name].rows_written == table.count()
+        assert Counter(rows_of(table)) == Counter(rows_of(df))
