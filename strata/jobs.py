@@ -244,6 +244,10 @@ def customer_clusters(spark, source_dir):
     return segments.customer_clusters(star_from_feeds(spark, source_dir))
 
 
+def customer_cluster_profiles(spark, source_dir):
+    return segments.cluster_profiles(star_from_feeds(spark, source_dir))
+
+
 def approx_monthly_customers(spark, source_dir):
     return reports.approx_monthly_customers(
         silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")))

@@ -84,3 +84,12 @@ def test_customer_clusters_cover_every_dimension_row(spark):
     assert out.select("customer_key").distinct().count() == dims.count()
     bad = out.filter((F.col("cluster") < 0) | (F.col("cluster") >= 5) | F.col("cluster").isNull())
     assert bad.count() == 0
+
+
+def test_cluster_profiles_add_up_to_the_dimension(spark):
+    folder = data_dir("sf0.001")
+    profiles = jobs.customer_cluster_profiles(spark, folder).collect()
+    dims = jobs.dim_customers(spark, folder).count()
+    assert sum(r.customers for r in profiles) == dims
+    assert len({r.cluster for r in profiles}) == len(profiles)
+    assert all(-1.0 <= r.silhouette <= 1.0 for r in profiles)
