@@ -62,30 +62,31 @@ def desc(c: Column | str) -> Column:
     return col_of(c).desc_nulls_last()
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def dense_index(df: DataFrame, order: Sequence[Column], name: str,
                 num_partitions: int | None = None) -> Indexed:
     """Add ``name`` = 1..N (bigint) following ``order``; ties keep an arbitrary order.
 
-    Make ``order`` total (include every column that can differ) when the
+    ``num_partitions`` fixes the number of ranges; by default it is
+    ``spark.sql.shuffle.partitions``, coalesced by adaptive execution. Make ``order`` total (include every column that can differ) when the
     numbering must be reproducible; rows that tie in every column are
     interchangeable, so any order among them gives the same result set.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    parts = _partitions(df, num_partitions)
     # Rows equal in every sort column are interchangeable; a per-row salt as the
     # last sort column spreads a large group of them over several range
     # partitions instead of one.
     salted = df.select("*", F.xxhash64(F.spark_partition_id(),
                                        F.monotonically_increasing_id()).alias(_SALT))
     full_order = list(order) + [F.col(_SALT)]
-    ranged = salted.repartitionByRange(parts, *full_order).sortWithinPartitions(*full_order)
+    if num_partitions:
+        ranged = salted.repartitionByRange(num_partitions, *full_order)
+    else:
+        # Without a fixed count, adaptive execution may merge neighbouring small
+        # ranges (order is kept), so a small table does not become hundreds of
+        # near-empty partitions and checkpoint files.
+        ranged = salted.repartitionByRange(*full_order)
+    ranged = ranged.sortWithinPartitions(*full_order)
     # Fix the range partitioning and the in-partition order on reliable storage.
     fixed = ranged.drop(_SALT).checkpoint(eager=True)
     located = fixed.select(

@@ -179,3 +179,19 @@ def test_dense_index_spreads_a_group_of_copies(spark):
     sizes = [r["count"] for r in indexed.df.groupBy(F.spark_partition_id()).count().collect()]
     assert sorted(r.idx for r in indexed.df.collect()) == list(range(1, len(rows) + 1))
     assert max(sizes) < 3000
+
+
+def test_dense_index_with_coalesced_ranges(spark):
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        rows = make_rows(900, seed=9)
+        df = spark.createDataFrame(rows, SCHEMA).repartition(7)
+        indexed = dense_index(df, [asc("k"), desc("v"), asc("t"), asc("w")], "idx")
+        got = indexed.df.orderBy("idx").collect()
+        parts = indexed.df.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    assert [r.idx for r in got] == list(range(1, len(rows) + 1))
+    assert [py_order(tuple(r)[:4]) for r in got] == sorted(py_order(r) for r in rows)
+    assert parts < 200
