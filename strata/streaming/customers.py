@@ -21,7 +21,12 @@ from strata.operators.dedup import keep_first
 from strata.plans.silver import cleanse_customers, customer_rank
 from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
-from strata.streaming.state import StreamPaths, batch_path, stream_paths
+from strata.streaming.state import (
+    StreamPaths,
+    batch_path,
+    start_with_state_partitions,
+    stream_paths,
+)
 
 
 def read_customer_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,19 +48,25 @@ def read_upserted(spark: SparkSession, data: str) -> DataFrame:
 
 
 def stream_latest_customers(spark: SparkSession, source_dir: str,
-                            paths: StreamPaths | None = None) -> DataFrame:
-    """Run the upsert stream over all available input, then return the upserted table."""
+                            paths: StreamPaths | None = None,
+                            state_partitions: int | None = None) -> DataFrame:
+    """Run the upsert stream over all available input, then return the upserted table.
+
+    The state holds one row per customer, so it grows with the customer
+    master; ``state_partitions`` (fixed at the first run) defaults to the
+    session's shuffle partitions.
+    """
     paths = paths or stream_paths(spark, "customers_latest", source_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         cleanse_customers(batch).write.mode("errorifexists").parquet(batch_path(paths.data, batch_id))
 
-    query = (latest_versions(read_customer_stream(spark, source_dir))
-             .writeStream.outputMode("update")
-             .foreachBatch(upsert)
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (latest_versions(read_customer_stream(spark, source_dir))
+              .writeStream.outputMode("update")
+              .foreachBatch(upsert)
+              .option("checkpointLocation", paths.checkpoint)
+              .trigger(availableNow=True))
+    query = start_with_state_partitions(spark, writer, state_partitions)
     query.awaitTermination()
     return read_upserted(spark, paths.data)
 

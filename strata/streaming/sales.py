@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from strata.plans.silver import cleanse_sales
 from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
-from strata.streaming.state import StreamPaths, batch_path, latest_batch, stream_paths
+from strata.streaming.state import (
+    StreamPaths,
+    batch_path,
+    latest_batch,
+    start_with_state_partitions,
+    stream_paths,
+)
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -54,20 +60,26 @@ def monthly_totals(cleansed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+# State partitions of the monthly totals: the state holds one row per month, so
+# a few partitions suffice at any input size (partial aggregates feed them).
+MONTHLY_STATE_PARTITIONS = 16
+
+
 def stream_monthly_revenue(spark: SparkSession, source_dir: str,
-                           paths: StreamPaths | None = None) -> DataFrame:
+                           paths: StreamPaths | None = None,
+                           state_partitions: int | None = MONTHLY_STATE_PARTITIONS) -> DataFrame:
     """Run the running-totals stream over all available input, then return the current totals."""
     paths = paths or stream_paths(spark, "monthly_revenue", source_dir)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(batch_path(paths.data, batch_id))
 
-    query = (monthly_totals(cleanse_sales(read_sales_stream(spark, source_dir)))
-             .writeStream.outputMode("complete")
-             .foreachBatch(write_snapshot)
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (monthly_totals(cleanse_sales(read_sales_stream(spark, source_dir)))
+              .writeStream.outputMode("complete")
+              .foreachBatch(write_snapshot)
+              .option("checkpointLocation", paths.checkpoint)
+              .trigger(availableNow=True))
+    query = start_with_state_partitions(spark, writer, state_partitions)
     query.awaitTermination()
     return latest_batch(spark, paths.data).select("month", "revenue", "lines")
 

@@ -45,3 +45,22 @@ def latest_batch(spark: SparkSession, data: str) -> DataFrame:
     df = spark.read.parquet(data)
     top = df.agg(F.max(F.struct("batch_id", "attempt")).alias("top")).select("top.*")
     return df.join(F.broadcast(top), ["batch_id", "attempt"], "inner").drop("attempt")
+
+
+def start_with_state_partitions(spark: SparkSession, writer, partitions: int | None):
+    """Start a streaming query whose state gets ``partitions`` partitions on its first run.
+
+    The count of state partitions is fixed in the checkpoint when a stateful
+    query first starts; later restarts keep it. ``None`` uses the session's
+    ``spark.sql.shuffle.partitions``. The session setting is restored at once:
+    the query takes its own copy of the settings when it starts.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, saved)
