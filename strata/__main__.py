@@ -13,14 +13,21 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from strata import jobs
 from strata.session import build_session
 
 
 def job_names() -> list[str]:
-    return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                  if fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"])
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        sig = inspect.signature(fn)
+        if (fn.__module__ == jobs.__name__ and not name.startswith("_")
+                and list(sig.parameters) == ["spark", "source_dir"]
+                and sig.return_annotation in ("DataFrame", DataFrame)):
+            names.append(name)
+    return sorted(names)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -34,279 +34,279 @@ def star_from_feeds(spark: SparkSession, source_dir: str) -> Star:
 
 # Raw checks ----------------------------------------------------------------
 
-def customer_key_check(spark, source_dir):
+def customer_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.customer_key_check(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def customer_superseded_rows(spark, source_dir):
+def customer_superseded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.customer_superseded_rows(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def customer_name_whitespace(spark, source_dir):
+def customer_name_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.customer_name_whitespace(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def customer_gender_domain(spark, source_dir):
+def customer_gender_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.customer_gender_domain(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def customer_marital_domain(spark, source_dir):
+def customer_marital_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.customer_marital_domain(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def customer_dedup_preview(spark, source_dir):
+def customer_dedup_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_dedup_preview(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def product_key_check(spark, source_dir):
+def product_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_key_check(_feed(spark, source_dir, "crm_prd_info"))
 
 
-def product_name_whitespace(spark, source_dir):
+def product_name_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_name_whitespace(_feed(spark, source_dir, "crm_prd_info"))
 
 
-def product_cost_check(spark, source_dir):
+def product_cost_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_cost_check(_feed(spark, source_dir, "crm_prd_info"))
 
 
-def product_line_domain(spark, source_dir):
+def product_line_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_line_domain(_feed(spark, source_dir, "crm_prd_info"))
 
 
-def product_date_order(spark, source_dir):
+def product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_date_order(_feed(spark, source_dir, "crm_prd_info"))
 
 
-def product_version_overlaps(spark, source_dir):
+def product_version_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_version_overlaps(
         silver.silver_products(_feed(spark, source_dir, "crm_prd_info")))
 
 
-def sales_compact_date_check(spark, source_dir):
+def sales_compact_date_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.sales_compact_date_check(_feed(spark, source_dir, "crm_sales_details"))
 
 
-def sales_date_order(spark, source_dir):
+def sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.sales_date_order(_feed(spark, source_dir, "crm_sales_details"))
 
 
-def sales_amount_consistency(spark, source_dir):
+def sales_amount_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.sales_amount_consistency(_feed(spark, source_dir, "crm_sales_details"))
 
 
-def sales_repair_preview(spark, source_dir):
+def sales_repair_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.sales_repair_preview(_feed(spark, source_dir, "crm_sales_details"))
 
 
-def sales_conform(spark, source_dir):
+def sales_conform(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform_report(_feed(spark, source_dir, "crm_sales_details"),
                           checks.SALES_CONFORM_KINDS)
 
 
-def demographics_orphans(spark, source_dir):
+def demographics_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.demographics_orphans(
         _feed(spark, source_dir, "erp_cust_az12"),
         silver.silver_customers(_feed(spark, source_dir, "crm_cust_info")))
 
 
-def demographics_birthdate_range(spark, source_dir):
+def demographics_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.demographics_birthdate_range(_feed(spark, source_dir, "erp_cust_az12"))
 
 
-def demographics_gender_domain(spark, source_dir):
+def demographics_gender_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.demographics_gender_domain(_feed(spark, source_dir, "erp_cust_az12"))
 
 
-def location_orphans(spark, source_dir):
+def location_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.location_orphans(
         _feed(spark, source_dir, "erp_loc_a101"),
         silver.silver_customers(_feed(spark, source_dir, "crm_cust_info")))
 
 
-def location_country_preview(spark, source_dir):
+def location_country_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.location_country_preview(_feed(spark, source_dir, "erp_loc_a101"))
 
 
-def erp_key_duplicates(spark, source_dir):
+def erp_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.erp_key_duplicates(_feed(spark, source_dir, "erp_cust_az12"),
                                      _feed(spark, source_dir, "erp_loc_a101"))
 
 
-def category_whitespace(spark, source_dir):
+def category_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.category_whitespace(_feed(spark, source_dir, "erp_px_cat_g1v2"))
 
 
-def category_domains(spark, source_dir):
+def category_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.category_domains(_feed(spark, source_dir, "erp_px_cat_g1v2"))
 
 
 # Silver tables -------------------------------------------------------------
 
-def silver_customers(spark, source_dir):
+def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_customers(_feed(spark, source_dir, "crm_cust_info"))
 
 
-def silver_products(spark, source_dir):
+def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_products(_feed(spark, source_dir, "crm_prd_info"))
 
 
-def silver_sales(spark, source_dir):
+def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_sales(_feed(spark, source_dir, "crm_sales_details"), spread_input=False)
 
 
-def silver_demographics(spark, source_dir):
+def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_demographics(_feed(spark, source_dir, "erp_cust_az12"))
 
 
-def silver_locations(spark, source_dir):
+def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_locations(_feed(spark, source_dir, "erp_loc_a101"))
 
 
-def silver_categories(spark, source_dir):
+def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_categories(_feed(spark, source_dir, "erp_px_cat_g1v2"))
 
 
 # Gold objects and checks ---------------------------------------------------
 
-def dim_customers(spark, source_dir):
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_customers(
         silver.silver_customers(_feed(spark, source_dir, "crm_cust_info")),
         silver.silver_demographics(_feed(spark, source_dir, "erp_cust_az12")),
         silver.silver_locations(_feed(spark, source_dir, "erp_loc_a101"))).df
 
 
-def dim_products(spark, source_dir):
+def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_products(
         silver.silver_products(_feed(spark, source_dir, "crm_prd_info")),
         silver.silver_categories(_feed(spark, source_dir, "erp_px_cat_g1v2"))).df
 
 
-def fact_sales(spark, source_dir):
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_from_feeds(spark, source_dir).fact_sales
 
 
-def gold_customer_key_unique(spark, source_dir):
+def gold_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.gold_customer_key_unique(dim_customers(spark, source_dir))
 
 
-def gold_product_key_unique(spark, source_dir):
+def gold_product_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.gold_product_key_unique(dim_products(spark, source_dir))
 
 
-def dim_customer_id_duplicates(spark, source_dir):
+def dim_customer_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dim_customer_id_duplicates(dim_customers(spark, source_dir))
 
 
-def dim_product_number_duplicates(spark, source_dir):
+def dim_product_number_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dim_product_number_duplicates(dim_products(spark, source_dir))
 
 
-def fact_grain_check(spark, source_dir):
+def fact_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.fact_grain_check(star_from_feeds(spark, source_dir).fact_sales)
 
 
-def fact_referential_integrity(spark, source_dir):
+def fact_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.fact_referential_integrity(star_from_feeds(spark, source_dir))
 
 
-def namesake_customers(spark, source_dir):
+def namesake_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.namesake_customers(dim_customers(spark, source_dir))
 
 
 # Reports -------------------------------------------------------------------
 
-def revenue_by_category(spark, source_dir):
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_category(star_from_feeds(spark, source_dir))
 
 
-def top_customers(spark, source_dir):
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_customers(star_from_feeds(spark, source_dir))
 
 
-def monthly_sales(spark, source_dir):
+def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_sales(star_from_feeds(spark, source_dir).fact_sales)
 
 
-def revenue_by_dimensions(spark, source_dir):
+def revenue_by_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_dimensions(star_from_feeds(spark, source_dir))
 
 
-def customer_segments(spark, source_dir):
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_segments(star_from_feeds(spark, source_dir))
 
 
-def sales_performance(spark, source_dir):
+def sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_performance(star_from_feeds(spark, source_dir).fact_sales)
 
 
-def customer_clusters(spark, source_dir):
+def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.customer_clusters(star_from_feeds(spark, source_dir))
 
 
-def customer_cluster_profiles(spark, source_dir):
+def customer_cluster_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.cluster_profiles(star_from_feeds(spark, source_dir))
 
 
-def approx_monthly_customers(spark, source_dir):
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_monthly_customers(
         silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")))
 
 
-def approx_sales_amount_quantiles(spark, source_dir):
+def approx_sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_sales_amount_quantiles(
         silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")))
 
 
-def approx_top_products(spark, source_dir):
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_products(_feed(spark, source_dir, "crm_sales_details"))
 
 
 # Loads and audits ----------------------------------------------------------
 
-def bronze_load(spark, source_dir):
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.bronze_load(spark, source_dir, Warehouse(spark))
 
 
-def silver_load(spark, source_dir):
+def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     loads.bronze_load(spark, source_dir, wh).collect()
     return loads.silver_load(spark, wh)
 
 
-def gold_build(spark, source_dir):
+def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     loads.bronze_load(spark, source_dir, wh).collect()
     loads.silver_load(spark, wh).collect()
     return loads.gold_report(spark, loads.gold_build(spark, wh))
 
 
-def warehouse_refresh(spark, source_dir):
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.warehouse_refresh(spark, source_dir, Warehouse(spark))
 
 
-def silver_audit(spark, source_dir):
+def silver_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.silver_audit(read_feeds(spark, source_dir))
 
 
-def gold_audit(spark, source_dir):
+def gold_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     loads.bronze_load(spark, source_dir, wh).collect()
     loads.silver_load(spark, wh).collect()
     return loads.gold_audit(loads.gold_build(spark, wh).star)
 
 
-def customer_feed_ingest(spark, source_dir):
+def customer_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = spark.read.parquet(os.path.join(source_dir, "cust_info_lines.parquet"))
     return loads.ingest_customer_lines(spark, lines, Warehouse(spark)).parsed
 
 
-def customer_feed_file_counts(spark, source_dir):
+def customer_feed_file_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = spark.read.parquet(os.path.join(source_dir, "cust_info_lines.parquet"))
     return loads.ingest_customer_lines(spark, lines, Warehouse(spark)).per_file
 
 
-def sales_by_product_version(spark, source_dir):
+def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_product_version(
         silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")),
         silver.silver_products(_feed(spark, source_dir, "crm_prd_info")))
@@ -314,16 +314,16 @@ def sales_by_product_version(spark, source_dir):
 
 # Streams -------------------------------------------------------------------
 
-def sales_stream_cleanse(spark, source_dir):
+def sales_stream_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.streaming.sales import stream_cleansed_sales
     return stream_cleansed_sales(spark, source_dir)
 
 
-def monthly_revenue_stream(spark, source_dir):
+def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.streaming.sales import stream_monthly_revenue
     return stream_monthly_revenue(spark, source_dir)
 
 
-def customer_latest_stream(spark, source_dir):
+def customer_latest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.streaming.customers import stream_latest_customers
     return stream_latest_customers(spark, source_dir)
