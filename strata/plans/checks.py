@@ -132,25 +132,30 @@ def sales_date_order(sales: DataFrame) -> DataFrame:
     return sales.filter(late).select(*SALES_COLUMNS)
 
 
-def _inconsistent_sales():
-    s, q, p = parse_int("sls_sales"), parse_int("sls_quantity"), parse_int("sls_price")
-    bad = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-           | (s.cast("long") != q.cast("long") * p.cast("long")))
-    return s, q, p, bad
+def _typed_sales(sales: DataFrame) -> DataFrame:
+    """The raw sales rows plus amount, quantity and price parsed once (``__s``, ``__q``, ``__p``)."""
+    return sales.select("*", parse_int("sls_sales").alias("__s"),
+                        parse_int("sls_quantity").alias("__q"),
+                        parse_int("sls_price").alias("__p"))
+
+
+def _inconsistent():
+    s, q, p = F.col("__s"), F.col("__q"), F.col("__p")
+    return (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+            | (s.cast("long") != q.cast("long") * p.cast("long")))
 
 
 def sales_amount_consistency(sales: DataFrame) -> DataFrame:
     """Distinct raw (amount, quantity, price) texts that break amount = quantity * price."""
-    _, _, _, bad = _inconsistent_sales()
-    return sales.filter(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
+    return (_typed_sales(sales).filter(_inconsistent())
+            .select("sls_sales", "sls_quantity", "sls_price").distinct())
 
 
 def sales_repair_preview(sales: DataFrame) -> DataFrame:
     """Every inconsistent line: raw amount and price beside the repaired values."""
-    s, q, p, bad = _inconsistent_sales()
-    amount, price = repaired_sales(s, q, p)
-    preview = preview_changes(sales, {"sls_sales": amount, "sls_price": price}, where=bad,
-                              keep=["sls_quantity"])
+    amount, price = repaired_sales(F.col("__s"), F.col("__q"), F.col("__p"))
+    preview = preview_changes(_typed_sales(sales), {"sls_sales": amount, "sls_price": price},
+                              where=_inconsistent(), keep=["sls_quantity"])
     return preview.select("old_sls_sales", "sls_quantity", "old_sls_price", "sls_sales",
                           "sls_price")
 

@@ -162,19 +162,27 @@ def silver_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, *,
 
 
 def cleanse_sales(raw: DataFrame) -> DataFrame:
-    """Silver sales columns without the load stamp (one projection, no shuffle)."""
-    a = parse_int("sls_sales")
-    q = parse_int("sls_quantity")
-    p = parse_int("sls_price")
-    amount, price = repaired_sales(a, q, p)
-    return raw.select(
+    """Silver sales columns without the load stamp (two projections, no shuffle).
+
+    The texts are parsed once in a first projection and the repairs read the
+    parsed values, so each regex runs once per value and the plan stays small
+    (the optimizer does not inline an expensive expression used several times).
+    """
+    parsed = raw.select(
         "sls_ord_num", "sls_prd_key",
         parse_int("sls_cust_id").alias("sls_cust_id"),
         parse_compact_date("sls_order_dt").alias("sls_order_dt"),
         parse_compact_date("sls_ship_dt").alias("sls_ship_dt"),
         parse_compact_date("sls_due_dt").alias("sls_due_dt"),
+        parse_int("sls_sales").alias("__a"),
+        parse_int("sls_quantity").alias("sls_quantity"),
+        parse_int("sls_price").alias("__p"),
+    )
+    amount, price = repaired_sales(F.col("__a"), F.col("sls_quantity"), F.col("__p"))
+    return parsed.select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         to_int32(amount).alias("sls_sales"),
-        q.alias("sls_quantity"),
+        "sls_quantity",
         to_int32(price).alias("sls_price"),
     )
 
