@@ -66,14 +66,26 @@ def stamp(as_of: dt.datetime) -> Column:
     return ntz_literal(as_of).alias("dwh_create_date")
 
 
+_RANK_DATE = "__cst_date"
+
+
 def customer_rank() -> list[Column]:
-    """Preference among versions of a customer id: newest readable date, then smallest text."""
-    return newest_first(parse_iso_date("cst_create_date")) + smallest_first(CUSTOMER_TIEBREAK)
+    """Preference among versions of a customer id: newest readable date, then smallest text.
+
+    Reads the parsed date column added by ``latest_customers``.
+    """
+    return newest_first(F.col(_RANK_DATE)) + smallest_first(CUSTOMER_TIEBREAK)
 
 
 def latest_customers(raw: DataFrame) -> DataFrame:
-    """The surviving raw row per non-NULL ``cst_id`` (raw columns, unchanged)."""
-    return keep_first(drop_null_keys(raw, ["cst_id"]), ["cst_id"], customer_rank())
+    """The surviving raw row per non-NULL ``cst_id`` (raw columns, unchanged).
+
+    Valid on batch and streaming input. The date is parsed once per row into a
+    helper column that the rank reads and the result drops.
+    """
+    typed = drop_null_keys(raw, ["cst_id"]).withColumn(
+        _RANK_DATE, parse_iso_date("cst_create_date"))
+    return keep_first(typed, ["cst_id"], customer_rank()).drop(_RANK_DATE)
 
 
 def customer_dedup_preview(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import keep_first
-from strata.plans.silver import cleanse_customers, customer_rank
+from strata.plans.silver import cleanse_customers, latest_customers
 from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
 from strata.streaming.state import (
@@ -37,7 +37,7 @@ def read_customer_stream(spark: SparkSession, source_dir: str, files_per_batch:
 
 def latest_versions(customers: DataFrame) -> DataFrame:
     """Preferred raw version per non-NULL id; valid on batch and streaming input."""
-    return keep_first(customers.filter(F.col("cst_id").isNotNull()), ["cst_id"], customer_rank())
+    return latest_customers(customers)
 
 
 def read_upserted(spark: SparkSession, data: str) -> DataFrame:
