@@ -2,10 +2,10 @@
 
 Each builder takes the raw (bronze) DataFrame and the load time ``as_of`` and
 returns the silver table with its declared column order. Only customers and
-products move rows between tasks: customers keep one survivor per id (a map-side
+products need a shuffle: customers keep one survivor per id (a map-side
 combined aggregate), products derive end dates from the next version (a global
-index and an even equi-join). Sales and the three ERP tables are single
-projections with no shuffle.
+index and an even equi-join). Sales and the three ERP tables are projections;
+sales input that arrives in fewer splits than cores is spread first.
 """
 
 from __future__ import annotations
