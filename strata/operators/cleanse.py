@@ -123,3 +123,20 @@ def preview_changes(df: DataFrame, rules: Mapping[str, Column], *, where: Column
     for name, rule in rules.items():
         out += [F.col(f"`{name}`").alias(f"old_{name}"), rule.alias(name)]
     return rows.select(*out)
+
+
+def enforce_width(df: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
+    """Fail the job on any text value longer than ``width`` characters.
+
+    For loads that must refuse to store values a declared ``varchar(width)``
+    column could not hold, instead of keeping them.
+    """
+    out = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            msg = F.concat(F.lit(f"{field.name} longer than {width} characters: "), c)
+            c = F.when(F.coalesce(width_exceeded(c, width), F.lit(False)),
+                       F.raise_error(msg).cast("string")).otherwise(c)
+        out.append(c.alias(field.name))
+    return df.select(*out)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.cleanse import enforce_width
 from strata.operators.quality import row_count
 from strata.plans import checks, reports
 from strata.plans.gold import Star, build_star, gold_sql
@@ -116,11 +117,18 @@ def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def silver_load(spark: SparkSession, warehouse: Warehouse | None = None,
-                as_of: dt.datetime = DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
-    """Rebuild the six silver tables from bronze; report rows written and seconds per table."""
+                as_of: dt.datetime = DEFAULT_AS_OF, run_id: str | None = None,
+                strict: bool = False) -> DataFrame:
+    """Rebuild the six silver tables from bronze; report rows written and seconds per table.
+
+    With ``strict`` a text value over the declared 50-character width fails
+    the load of its table (which keeps its previous rows) instead of being kept.
+    """
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
     silver = build_silver(bronze_tables(wh), as_of)
+    if strict:
+        silver = {name: enforce_width(df) for name, df in silver.items()}
     return _report(spark, replace_all(wh, "silver", {n: silver[n] for n in FEEDS}, run_id),
                    "rows_written")
 

@@ -167,3 +167,16 @@ def test_silver_load_writes_exactly_the_silver_builds(spark, warehouse):
         assert table.columns == df.columns
         assert report[name].rows_written == table.count()
         assert Counter(rows_of(table)) == Counter(rows_of(df))
+
+
+def test_strict_silver_load_fails_on_wide_text_and_keeps_tables(spark, warehouse):
+    folder = data_dir("sf0.01")
+    loads.bronze_load(spark, folder, warehouse).collect()
+    loads.silver_load(spark, warehouse).collect()
+    before = table_rows(warehouse.table("silver", "crm_cust_info"))
+    wide = warehouse.table("bronze", "crm_cust_info").filter(
+        (F.length("cst_firstname") > 50) | (F.length("cst_lastname") > 50)).count()
+    assert wide > 0
+    with pytest.raises(Exception):
+        loads.silver_load(spark, warehouse, strict=True).collect()
+    assert table_rows(warehouse.table("silver", "crm_cust_info")) == before
