@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, duck_for
@@ -12,8 +13,9 @@ from strata.plans.segments import FEATURES, fit_clusters
 from strata.plans.silver import SILVER_SALES_SQL
 
 
-def test_approx_monthly_customers_within_five_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_monthly_customers_within_five_percent(spark, dataset):
+    folder = data_dir(dataset)
     got = {r.month: r.customers for r in jobs.approx_monthly_customers(spark, folder).collect()}
     exact = dict(duck_for(folder).execute(f"""
         SELECT strftime(sls_order_dt, '%Y-%m'), count(DISTINCT sls_cust_id)
@@ -24,8 +26,9 @@ def test_approx_monthly_customers_within_five_percent(spark):
         assert abs(got[month] - n) <= 0.05 * n
 
 
-def test_approx_quantiles_within_one_percent_of_rank(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_quantiles_within_one_percent_of_rank(spark, dataset):
+    folder = data_dir(dataset)
     got = {r.q: r.amount for r in jobs.approx_sales_amount_quantiles(spark, folder).collect()}
     values = sorted(v for (v,) in duck_for(folder).execute(
         f"SELECT sls_sales FROM ({SILVER_SALES_SQL}) s WHERE sls_sales IS NOT NULL").fetchall())
@@ -36,15 +39,17 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
 
 
-def test_approx_top_products_meets_tolerance(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_top_products_meets_tolerance(spark, dataset):
+    folder = data_dir(dataset)
     got = {r.sls_prd_key: r.line_count for r in jobs.approx_top_products(spark, folder).collect()}
     counts = dict(duck_for(folder).execute(
         "SELECT sls_prd_key, count(*) FROM crm_sales_details WHERE sls_prd_key IS NOT NULL "
         "GROUP BY 1").fetchall())
     total = sum(counts.values())
-    twentieth = sorted(counts.values(), reverse=True)[19]
-    assert len(got) == 20
+    ranked = sorted(counts.values(), reverse=True)
+    twentieth = ranked[min(19, len(ranked) - 1)]
+    assert len(got) == min(20, len(counts))
     for key, c in got.items():
         assert abs(c - counts[key]) <= 0.001 * total
         assert counts[key] >= twentieth - 0.002 * total
