@@ -180,3 +180,26 @@ def test_strict_silver_load_fails_on_wide_text_and_keeps_tables(spark, warehouse
     with pytest.raises(Exception):
         loads.silver_load(spark, warehouse, strict=True).collect()
     assert table_rows(warehouse.table("silver", "crm_cust_info")) == before
+
+
+def test_spread_only_touches_under_split_scans(spark):
+    from collections import Counter
+
+    from conftest import rows_of
+    from strata.sources.feeds import spread
+    one = spark.createDataFrame([(i, f"v{i % 5}") for i in range(500)], "id int, v string").coalesce(1)
+    spread_out = spread(one, min_partitions=4)
+    assert spread_out.rdd.getNumPartitions() == 4
+    assert Counter(rows_of(spread_out)) == Counter(rows_of(one))
+    many = one.repartition(6)
+    assert spread(many, min_partitions=4) is many
+    by_key = spread(one, min_partitions=4, by=["v"])
+    assert Counter(rows_of(by_key)) == Counter(rows_of(one))
+
+
+def test_replace_with_a_new_schema_recreates_the_table(spark, warehouse):
+    warehouse.replace("silver", "shape", spark.createDataFrame([(1,)], "a long"))
+    warehouse.replace("silver", "shape", spark.createDataFrame([(1, "x")], "a long, b string"))
+    table = warehouse.table("silver", "shape")
+    assert table.columns == ["a", "b"]
+    assert table_rows(table) == [(1, "x")]
