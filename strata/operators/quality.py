@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import has_padding
-from strata.operators.joins import fits_broadcast
+from strata.operators.joins import distinct_keys, fits_broadcast
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], *, report_null: bool = True,
@@ -64,9 +64,7 @@ def orphans(child: DataFrame, child_key: Column, parent: DataFrame, parent_key:
     IN``). The result has the child's columns plus ``key_name``.
     """
     keyed = child.withColumn(key_name, child_key).filter(F.col(key_name).isNotNull())
-    parents = (parent.select(F.col(parent_key).alias(key_name))
-               .filter(F.col(key_name).isNotNull()).distinct())
-    return keyed.join(parents, key_name, "left_anti")
+    return keyed.join(distinct_keys(parent, parent_key, key_name), key_name, "left_anti")
 
 
 def missing_references(fact: DataFrame,

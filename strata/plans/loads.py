@@ -274,11 +274,6 @@ class IngestResult:
     rejected: LoadResult
 
 
-def parse_customer_lines(lines: DataFrame) -> DataFrame:
-    """Parse delivered customer lines into typed rows labelled ``ok`` or ``rejected``."""
-    return parse_feed_lines(lines, CUSTOMER_COLUMNS, id_column="cst_id")
-
-
 def ingest_customer_lines(spark: SparkSession, lines: DataFrame,
                           warehouse: Warehouse | None = None) -> IngestResult:
     """Load accepted customer lines into bronze and quarantine the rejected ones.
