@@ -82,3 +82,44 @@ def test_product_validity_periods_do_not_overlap(spark):
                          & (F.col("a.prd_end_dt").isNull()
                             | (F.col("a.prd_end_dt") >= F.col("b.prd_start_dt"))))
     assert overlapping.count() == 0
+
+
+def test_fact_keeps_every_sale_once_when_lookup_keys_are_unique(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.plans.gold import build_star
+    d = dt.date(2013, 1, 1)
+    ts = dt.datetime(2025, 1, 1, 12)
+    customers = spark.createDataFrame(
+        [(1, "AW1", "A", "B", "Single", "Male", "2013-01-01", ts),
+         (2, "AW2", "C", "D", "n/a", "n/a", None, ts)],
+        "cst_id long, cst_key string, cst_firstname string, cst_lastname string, "
+        "cst_marital_status string, cst_gndr string, cst_create_date string, dwh_create_date timestamp_ntz")
+    demographics = spark.createDataFrame([("AW1", d, "Female", ts)],
+                                         "cid string, bdate date, gen string, dwh_create_date timestamp_ntz")
+    locations = spark.createDataFrame([("AW2", "Germany", ts)],
+                                      "cid string, cntry string, dwh_create_date timestamp_ntz")
+    products = spark.createDataFrame(
+        [(10, "AB_CD", "P1", "one", 5, "Road", d, None, ts),
+         (11, "AB_CD", "P2", "two", 0, "n/a", None, None, ts)],
+        "prd_id long, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+        "prd_start_dt date, prd_end_dt date, dwh_create_date timestamp_ntz")
+    categories = spark.createDataFrame([("AB_CD", "Cat", "Sub", "Yes", ts)],
+                                       "id string, cat string, subcat string, maintenance string, "
+                                       "dwh_create_date timestamp_ntz")
+    sales = spark.createDataFrame(
+        [("SO1", "P1", 1, d, d, d, 10, 1, 10, ts), ("SO1", "P1", 1, d, d, d, 10, 1, 10, ts),
+         ("SO2", "P2", None, None, None, None, None, None, None, ts),
+         ("SO3", "ZZ", 9, d, d, d, 5, 1, 5, ts)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt date, "
+        "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, "
+        "dwh_create_date timestamp_ntz")
+    star = build_star({"crm_cust_info": customers, "erp_cust_az12": demographics,
+                       "erp_loc_a101": locations, "crm_prd_info": products,
+                       "erp_px_cat_g1v2": categories, "crm_sales_details": sales})
+    fact = star.fact_sales
+    assert fact.count() == sales.count()
+    assert fact.filter(F.col("product_key").isNull()).count() == 1
+    assert fact.filter(F.col("customer_key").isNull()).count() == 2
