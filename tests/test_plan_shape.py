@@ -27,7 +27,9 @@ def full_table_single_partition(plan: str) -> list[str]:
 @pytest.mark.parametrize("name", [
     "silver_customers", "silver_products", "silver_sales", "dim_customers", "dim_products",
     "fact_sales", "revenue_by_category", "top_customers", "customer_superseded_rows",
-    "sales_conform", "customer_feed_ingest", "customer_segments",
+    "sales_conform", "customer_feed_ingest", "customer_segments", "revenue_by_dimensions",
+    "sales_by_product_version", "fact_referential_integrity", "demographics_orphans",
+    "approx_top_products", "approx_monthly_customers",
 ])
 def test_no_python_evaluation_and_no_single_partition(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
