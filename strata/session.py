@@ -41,18 +41,15 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of this session, registering the configured one if needed."""
+    """The reliable checkpoint folder of this session.
+
+    It is the one that ``spark.checkpoint.dir`` names; where that is unset, a folder under the warehouse.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder so that "
-            "checkpointed stages survive the loss of an executor")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or os.path.join(warehouse_root(spark), "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:
