@@ -38,8 +38,8 @@ SPLIT = regex.compile(
 #: No piece of the split spans the space between two words, so texts are cut there into blocks.
 BETWEEN_WORDS = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 BLOCK = 1 << 16
-#: Encoded pieces remembered by a Python worker, at most; then it forgets them all.
-REMEMBERED = 400_000
+#: Encoded units remembered by a Python worker, at most; then it forgets them all.
+REMEMBERED = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -62,7 +62,9 @@ class _Units(dict):
 
     def __missing__(self, unit: str) -> list[int] | None:
         ids = None
-        if unit and not unit[0].isspace() and not unit[-1].isspace():
+        if unit.isalpha():  # letters only are one piece
+            ids = self._model.encode_piece(" " + unit)
+        elif unit and not unit[0].isspace() and not unit[-1].isspace():
             ids = self._model.pieces(" " + unit)
         if len(unit) <= 64:
             if len(self) >= REMEMBERED:
@@ -98,7 +100,6 @@ class ByteTransducer:
         self._special_split = regex.compile(
             "(" + "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")"
         ) if self.special else None
-        self._known: dict[str, list[int]] = {}
         self._units = _Units(self)
         self._pairs: dict[tuple[int, int], bool] = {}
 
@@ -190,20 +191,16 @@ class ByteTransducer:
                 start, before = options[-1][0], found[-1] if found else -1
         return found
 
-    def _piece(self, piece: str) -> list[int]:
-        known = self._known.get(piece)
-        if known is None:
-            raw = piece.encode("utf-8", "replace")
-            known = self._search(raw) if len(raw) <= self.lookahead else list(self.transduce(raw))
-            if len(piece) <= 64:
-                if len(self._known) >= REMEMBERED:
-                    self._known.clear()
-                self._known[piece] = known
-        return known
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of one piece of the split."""
+        raw = piece.encode("utf-8", "replace")
+        return self._search(raw) if len(raw) <= self.lookahead else list(self.transduce(raw))
 
     def pieces(self, text: str) -> list[int]:
         """Ids of a text that is split as a whole."""
-        return [i for piece in SPLIT.findall(text) for i in self._piece(piece)]
+        units = self._units
+        return [i for piece in SPLIT.findall(text)
+                for i in (units[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self.encode_piece(piece))]
 
     def _plain(self, text: str) -> Iterator[np.ndarray]:
         start = 0

@@ -8,8 +8,9 @@ candidates, and the weighted Jaccard similarity of their texts decides.
 
 Groups of copies are folded first: equal word sequences are one node, however many rows have them.
 Inside a bucket no pairs are emitted. Its most central node (the one with the most company over all
-bands) becomes the hub and is compared with the others; what stays unlinked goes on with a new hub,
-until each node is linked to a hub or has been one. Links form classes by star contraction.
+bands) becomes the hub and is compared with the others. Links form classes by star contraction, and
+buckets that still hold several classes go on with another hub, until a round links nothing new.
+Similar documents share about half of the bands, so a link has several buckets to be found in.
 
 Document frequencies are counted in ``FREQUENCY_SLOTS`` hashed slots over the whole corpus. Rare
 shingles share a slot with about as many others in any corpus, relative to its size, so frequencies
@@ -22,6 +23,7 @@ and a class of such rows only has the class id null; an empty table gives an emp
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,11 +37,13 @@ from strata.llm.common import HashFilter, append_columns, fixed, folded
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4
+BANDS, ROWS = 12, 3
 SAMPLES = BANDS * ROWS
 FREQUENCY_SLOTS = 1 << 18
-#: Share of equal samples below which texts aren't compared: six standard deviations under SIMILARITY.
+#: Share of equal samples below which texts aren't compared: 4.5 standard deviations under SIMILARITY.
 LEAST_AGREEMENT = 0.5
+#: Largest set of nodes to broadcast, at 16 bytes each; beyond it the join shuffles.
+BROADCAST_NODES = 200_000
 #: Shingles sampled at a time, which bounds memory for long texts.
 BLOCK = 2048
 
@@ -115,9 +119,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         slots, rows = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                hashes = np.unique(shingle_hashes(folded(text)))
-                slots += 0 if not len(hashes) else np.bincount(
-                    (hashes & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64), minlength=FREQUENCY_SLOTS)
+                hashes = shingle_hashes(folded(text)) & np.uint64(FREQUENCY_SLOTS - 1)
+                slots[hashes.astype(np.int64)] += 1  # a slot that comes up several times counts once
                 rows += 1
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_arrays(
@@ -144,26 +147,31 @@ def _bucket_key():
         F.xxhash64(F.lit(b), *[samples[b * ROWS + i] for i in range(ROWS)]) for b in range(BANDS)])).alias("bucket")
 
 
+def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """``pairs`` with ``value`` of both nodes; only the rows of ``table`` that pairs need are shuffled."""
+    needed = fixed(pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
+    rows = table.join(F.broadcast(needed) if needed.count() <= BROADCAST_NODES else needed, "node", "left_semi")
+    of = lambda name: rows.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
+    return pairs.join(of("node"), "node").join(of("hub"), "hub")
+
+
 def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """The (node, hub) pairs whose texts have a weighted Jaccard similarity of SIMILARITY at least."""
-    def side(df: DataFrame, name: str, value: str) -> DataFrame:
-        return df.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
-
     agree = F.aggregate(F.zip_with("node_samples", "hub_samples", lambda a, b: (a == b).cast("int")),
                         F.lit(0), lambda a, b: a + b)
-    near = (pairs.join(side(signatures, "node", "samples"), "node").join(side(signatures, "hub", "samples"), "hub")
-            .where(agree >= LEAST_AGREEMENT * SAMPLES).select("node", "hub"))
-    both = near.join(side(texts, "node", "words"), "node").join(side(texts, "hub", "words"), "hub")
+    near = fixed(_with_both(fixed(pairs), signatures, "samples")
+                 .where(agree >= LEAST_AGREEMENT * SAMPLES).select("node", "hub"))
 
     def build(nodes: pa.Array, hubs: pa.Array) -> list[pa.Array]:
         similar, last, weighted = [], None, None
         for node, hub in zip(nodes.to_pylist(), hubs.to_pylist()):
             if hub != last:
-                last, weighted = hub, weighted_shingles(hub, idf.value)
-            similar.append(weighted_jaccard(*weighted_shingles(node, idf.value), *weighted) >= SIMILARITY)
+                last, weighted = hub, weighted_shingles(zlib.decompress(hub), idf.value)
+            similar.append(weighted_jaccard(*weighted_shingles(zlib.decompress(node), idf.value), *weighted) >= SIMILARITY)
         return [pa.array(similar, pa.bool_())]
 
-    return append_columns(both, "similar boolean", build, "node_words", "hub_words").where("similar").select("node", "hub")
+    return (append_columns(_with_both(near, texts, "words"), "similar boolean", build, "node_words", "hub_words")
+            .where("similar").select("node", "hub"))
 
 
 def weighted_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weights: np.ndarray) -> float:
@@ -194,27 +202,31 @@ def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
         digests = [_node(t, w) for t, w in zip(texts.to_pylist(), words)]
         keep = only.passes(hashed(digests)) if digests else []
         return [pa.array([d if k else None for d, k in zip(digests, keep)], pa.binary()),
-                pa.array([w if k else None for w, k in zip(words, keep)], pa.binary())]
+                pa.array([zlib.compress(w, 1) if k else None for w, k in zip(words, keep)], pa.binary())]
 
     texts = fixed(append_columns(docs.select("text"), "node binary, words binary", build, "text")
                   .where("node is not null").groupBy("node").agg(F.first("words").alias("words"))
                   .join(wanted, "node", "left_semi"))
 
-    links, unlinked = None, members
+    members = members.withColumn("root", F.col("node"))
+    links, rounds = None, 0
     while True:
-        hubs = unlinked.groupBy("bucket").agg(F.max_by("node", F.struct("central", "node")).alias("hub"))
-        paired = members.join(hubs, "bucket").where("node != hub").select("bucket", "node", "hub")
-        found = fixed(_verified(paired.select("node", "hub").distinct(), signatures, texts, idf))
-        links = found if links is None else links.union(found)
-        # Former hubs have met everyone in their bucket, so they take no further part in it.
-        members = fixed(members.join(hubs, "bucket").where("node != hub").drop("hub"))
-        linked = paired.join(found, ["node", "hub"], "left_semi").select("bucket", "node")
-        unlinked = fixed(unlinked.join(hubs, "bucket").where("node != hub").drop("hub")
-                         .join(linked, ["bucket", "node"], "left_anti")
-                         .join(members.groupBy("bucket").agg(F.count("*").alias("left")).where("left > 1").drop("left"),
-                               "bucket", "left_semi"))
-        if unlinked.isEmpty():
+        order = F.struct("central", "node") if not rounds else F.struct(F.xxhash64("node", F.lit(rounds)), "node")
+        hubs = (members.groupBy("bucket").agg(F.max_by(F.struct("node", "root"), order).alias("h"))
+                .select("bucket", F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root")))
+        met = members.join(hubs, "bucket").where("node != hub")
+        pairs = met.where("root != hub_root").select("node", "hub").distinct()
+        found = fixed(_verified(pairs, signatures, texts, idf))
+        if found.isEmpty():
             return links
+        links = fixed(found if links is None else links.union(found))
+        roots = contract(links)
+        # A former hub has met everyone in its bucket and leaves it; buckets of one class are settled.
+        labelled = (met.select("bucket", "node", "central").join(roots, "node", "left")
+                    .withColumn("root", F.coalesce("root", "node")))
+        mixed = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+        members = fixed(labelled.join(mixed.select("bucket"), "bucket", "left_semi"))
+        rounds += 1
 
 
 def contract(links: DataFrame) -> DataFrame:
@@ -253,7 +265,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     nodes = fixed(rows.groupBy("node").agg(F.min("doc_id").alias("lowest"), F.first("samples").alias("samples")))
     links = _links(nodes, docs, idf)
     lowest = nodes.select("node", "lowest")
-    if links is not None and not links.isEmpty():
+    if links is not None:
         rooted = lowest.join(contract(links), "node", "left").select("node", "lowest", F.coalesce("root", "node").alias("root"))
         lowest = (rooted.select("node", "root")
                   .join(rooted.groupBy("root").agg(F.min("lowest").alias("lowest")), "root").select("node", "lowest"))
