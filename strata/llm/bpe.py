@@ -39,7 +39,7 @@ SPLIT = regex.compile(
 BETWEEN_WORDS = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 BLOCK = 1 << 16
 #: Encoded units remembered by a Python worker, at most; then it forgets them all.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
