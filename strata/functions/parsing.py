@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import col_of, trim_spaces
 
+# ``\z`` is the very end of the text; ``$`` would also match before a final line break.
 # Integer text: optional minus sign, then ASCII digits only.
-INT_TEXT_PATTERN = r"^-?[0-9]+$"
+INT_TEXT_PATTERN = r"^-?[0-9]+\z"
 # Compact date text: exactly eight ASCII digits, yyyyMMdd.
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 # ISO date text: yyyy-MM-dd with two-digit month and day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_int_text(c: Column | str) -> Column:

@@ -45,21 +45,25 @@ def _report(spark: SparkSession, results: list[LoadResult], rows_name: str) -> D
 
 
 def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id: str,
-                max_parallel: int = 4) -> list[LoadResult]:
-    """Refresh independent tables of one layer, several Spark jobs at a time.
+                max_parallel: int = 4, together: bool = False) -> list[LoadResult]:
+    """Refresh the tables of one layer, several Spark jobs at a time.
 
     The tables do not depend on each other, so their jobs are submitted from a
     few driver threads and share the cluster; results keep the input order.
-    Every table still goes through the safe ``replace``; if one fails, the
-    error is raised after the others have finished, and the failed table keeps
-    its previous rows.
+    If one fails, the error is raised after the others have finished, and the
+    failed table keeps its previous rows. With ``together`` all tables keep them:
+    readers see the new versions only once every one of them is written.
     """
     wh.ensure_layer(layer)
     # Job groups and other local properties of the caller follow into the threads.
-    replace = inheritable_thread_target(wh.spark)(wh.replace)
+    replace = inheritable_thread_target(wh.spark)(wh.write if together else wh.replace)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
         futures = [pool.submit(replace, layer, name, df, run_id) for name, df in tables.items()]
-        return [f.result() for f in futures]
+        results = [f.result() for f in futures]
+    if together:
+        for result in results:
+            wh.show(result)
+    return results
 
 
 def bronze_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
@@ -151,7 +155,7 @@ def gold_build(spark: SparkSession, warehouse: Warehouse | None = None,
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
     star = build_star(silver_tables(wh), num_partitions)
-    results = replace_all(wh, "gold", star.objects(), run_id)
+    results = replace_all(wh, "gold", star.objects(), run_id, together=True)
     written = {name: wh.table("gold", name) for name in GOLD_OBJECTS}
     publish(written)
     published = Star(written["dim_customers"], written["dim_products"], written["fact_sales"],
@@ -176,7 +180,7 @@ def publish_gold(star: Star, materialize: bool = False, warehouse: Warehouse | N
         publish(star.objects())
         return star
     wh = warehouse or Warehouse(star.fact_sales.sparkSession)
-    replace_all(wh, "gold", star.objects(), new_run_id())
+    replace_all(wh, "gold", star.objects(), new_run_id(), together=True)
     written = {name: wh.table("gold", name) for name in GOLD_OBJECTS}
     publish(written)
     return Star(written["dim_customers"], written["dim_products"], written["fact_sales"],

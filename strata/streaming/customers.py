@@ -23,16 +23,18 @@ from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
 from strata.streaming.state import (
     StreamPaths,
-    batch_path,
+    finished_attempts,
     start_with_state_partitions,
     stream_paths,
+    write_batch,
 )
 
 
-def read_customer_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(BRONZE["crm_cust_info"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(feed_glob(source_dir, "crm_cust_info")))
+def read_customer_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(BRONZE["crm_cust_info"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed_glob(source_dir, "crm_cust_info"))
 
 
 def latest_versions(customers: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def latest_versions(customers: DataFrame) -> DataFrame:
 
 def read_upserted(spark: SparkSession, data: str) -> DataFrame:
     """The upserted table: per customer, the row written by the highest batch."""
-    log = spark.read.parquet(data)
+    log = spark.read.parquet(data).join(F.broadcast(finished_attempts(spark, data)), ["batch_id", "attempt"], "left_semi")
     newest = keep_first(log, ["cst_id"], [-F.col("batch_id"), F.col("attempt")])
     return newest.drop("batch_id", "attempt")
 
@@ -59,7 +61,7 @@ def stream_latest_customers(spark: SparkSession, source_dir: str,
     paths = paths or stream_paths(spark, "customers_latest", source_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        cleanse_customers(batch).write.mode("errorifexists").parquet(batch_path(paths.data, batch_id))
+        write_batch(cleanse_customers(batch), paths.data, batch_id)
 
     writer = (latest_versions(read_customer_stream(spark, source_dir))
               .writeStream.outputMode("update")

@@ -24,18 +24,19 @@ from strata.schemas import BRONZE
 from strata.sources.feeds import feed_glob
 from strata.streaming.state import (
     StreamPaths,
-    batch_path,
     latest_batch,
     start_with_state_partitions,
     stream_paths,
+    write_batch,
 )
 
 
-def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The sales feed as a streaming DataFrame with its declared schema."""
-    return (spark.readStream.schema(BRONZE["crm_sales_details"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(feed_glob(source_dir, "crm_sales_details")))
+def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The sales feed as a streaming DataFrame; a micro-batch takes all new files unless ``files_per_batch`` limits it."""
+    reader = spark.readStream.schema(BRONZE["crm_sales_details"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed_glob(source_dir, "crm_sales_details"))
 
 
 def stream_cleansed_sales(spark: SparkSession, source_dir: str,
@@ -72,7 +73,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str,
     paths = paths or stream_paths(spark, "monthly_revenue", source_dir)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(batch_path(paths.data, batch_id))
+        write_batch(batch, paths.data, batch_id)
 
     writer = (monthly_totals(cleanse_sales(read_sales_stream(spark, source_dir)))
               .writeStream.outputMode("complete")

@@ -29,22 +29,34 @@ def stream_paths(spark: SparkSession, name: str, source: str, root: str | None =
     return StreamPaths(os.path.join(base, "data"), os.path.join(base, "checkpoint"))
 
 
-def batch_path(data: str, batch_id: int) -> str:
-    """A fresh folder for one attempt at writing micro-batch ``batch_id``.
+def _finished(data: str) -> str:
+    return f"{data.rstrip('/')}_finished"
 
-    A micro-batch replayed after a restart writes a new attempt folder instead
-    of replacing an earlier one; attempts of one batch hold the same rows, and
-    readers use exactly one of them. A failed attempt publishes no data files.
+
+def write_batch(batch: DataFrame, data: str, batch_id: int) -> None:
+    """Write one attempt at micro-batch ``batch_id`` to a folder of its own, then record that it is complete.
+
+    A micro-batch replayed after a restart writes a new attempt; attempts of one
+    batch hold the same rows. Readers use recorded attempts only, so what a
+    stopped attempt left behind is never read.
     """
     # A leading letter keeps partition discovery from reading the id as a number.
-    return os.path.join(data, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}")
+    attempt = f"a{uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(os.path.join(data, f"batch_id={batch_id}", f"attempt={attempt}"))
+    (batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+     .coalesce(1).write.mode("append").parquet(_finished(data)))
+
+
+def finished_attempts(spark: SparkSession, data: str) -> DataFrame:
+    """One complete attempt per micro-batch: batch_id, attempt."""
+    return spark.read.parquet(_finished(data)).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
 def latest_batch(spark: SparkSession, data: str) -> DataFrame:
-    """Rows of one attempt of the highest batch of a snapshot sink."""
-    df = spark.read.parquet(data)
-    top = df.agg(F.max(F.struct("batch_id", "attempt")).alias("top")).select("top.*")
-    return df.join(F.broadcast(top), ["batch_id", "attempt"], "inner").drop("attempt")
+    """Rows of a complete attempt of the highest batch of a snapshot sink; reads that batch's folder only."""
+    top = finished_attempts(spark, data).orderBy(F.desc("batch_id")).first()
+    rows = spark.read.parquet(os.path.join(data, f"batch_id={top['batch_id']}", f"attempt={top['attempt']}"))
+    return rows.withColumn("batch_id", F.lit(top["batch_id"]))
 
 
 def start_with_state_partitions(spark: SparkSession, writer, partitions: int | None):

@@ -21,6 +21,12 @@ def one_column(spark, values, expr, typ="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+def test_a_line_break_is_no_part_of_a_value(spark):
+    assert one_column(spark, ["12\n"], parse_int) == [None]
+    assert one_column(spark, ["20140131\n"], parse_compact_date) == [None]
+    assert one_column(spark, ["2014-01-31\n"], parse_iso_date) == [None]
+
+
 def test_parse_int_accepts_padded_digits_only(spark):
     values = [" 12 ", "-7", "0", "12.50", "n/a", "1e3", "2,325", "+5", "2147483648", "-2147483648", None, ""]
     assert one_column(spark, values, parse_int) == [12, -7, 0, None, None, None, None, None, None,

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir, rows_of
 from strata.plans.silver import cleanse_customers, cleanse_sales, latest_customers
 from strata.sources.feeds import read_feed
 from strata.streaming.customers import stream_latest_customers
-from strata.streaming.sales import monthly_totals, stream_cleansed_sales, stream_monthly_revenue
-from strata.streaming.state import stream_paths
+from strata.streaming.sales import monthly_totals, read_sales_stream, stream_cleansed_sales, stream_monthly_revenue
+from strata.streaming.state import latest_batch, stream_paths, write_batch
 
 
 def split_feed(spark, source, target, name, parts):
@@ -72,3 +74,27 @@ def test_customer_stream_upserts_newest_version(spark, tmp_path):
     got = stream_latest_customers(spark, target, paths)
     want = cleanse_customers(latest_customers(read_feed(spark, source, "crm_cust_info")))
     assert Counter(rows_of(got)) == Counter(rows_of(want))
+
+
+def test_unfinished_attempts_are_not_read(spark, tmp_path):
+    data = str(tmp_path / "data")
+    write_batch(spark.range(3), data, 0)
+    # What a stopped attempt leaves behind, with the highest possible name.
+    spark.range(1).write.parquet(f"{data}/batch_id=0/attempt=azzz")
+    assert latest_batch(spark, data).count() == 3
+    write_batch(spark.range(4), data, 1)
+    assert latest_batch(spark, data).count() == 4
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    from strata.schemas import BRONZE
+    source = tmp_path / "feeds"
+    spark.createDataFrame([], BRONZE["crm_sales_details"]).repartition(1).write.parquet(str(source / "crm_sales_details.parquet"))
+    for i in range(12):
+        (spark.range(2).select(*[F.lit(str(i)).alias(f.name) for f in BRONZE["crm_sales_details"].fields])
+         .coalesce(1).write.mode("append").parquet(str(source / "crm_sales_details.parquet")))
+    batches = []
+    query = (read_sales_stream(spark, str(source)).writeStream.foreachBatch(lambda df, n: batches.append(df.count()))
+             .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert batches == [24]
