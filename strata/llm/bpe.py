@@ -20,7 +20,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -39,7 +39,7 @@ SPLIT = regex.compile(
 BETWEEN_WORDS = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 BLOCK = 1 << 16
 #: Encoded units remembered by a Python worker, at most; then it forgets them all.
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -81,16 +81,8 @@ class ByteTransducer:
         raw = lambda token: bytes(letters[c] for c in token)
         self.token_id = {raw(t): i for t, i in spec["model"]["vocab"].items()}
         self.token_bytes = {i: t for t, i in self.token_id.items()}
-        self._rank: dict[tuple[int, int], int] = {}
-        self._halves: dict[int, tuple[int, int, int]] = {}  # token: rank of the merge that makes it, and its two parts
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            left, right = map(raw, merge.split(" ") if isinstance(merge, str) else merge)
-            pair = (self.token_id[left], self.token_id[right])
-            self._rank[pair] = rank
-            self._halves.setdefault(self.token_id[left + right], (rank, *pair))
         self.lookahead = max(map(len, self.token_id))
-        #: Every beginning of a token, with its id or, if it is none itself, -1.
-        self._begun = {t[:n]: -1 for t in self.token_id for n in range(1, len(t))} | self.token_id
+        self._merges = [[raw(part) for part in (m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         tokens = [self.token_bytes.get(i, b"") for i in range(max(self.token_bytes) + 1)]
@@ -103,6 +95,24 @@ class ByteTransducer:
         self._units = _Units(self)
         self._pairs: dict[tuple[int, int], bool] = {}
 
+    @cached_property
+    def _rank(self) -> dict[tuple[int, int], int]:
+        """Pairs of tokens that merge, with the rank of the merge. Only encoding needs this and the next two."""
+        return {(self.token_id[left], self.token_id[right]): rank for rank, (left, right) in enumerate(self._merges)}
+
+    @cached_property
+    def _halves(self) -> dict[int, tuple[int, int, int]]:
+        """For each token the rank of the merge that makes it, and its two parts."""
+        made: dict[int, tuple[int, int, int]] = {}
+        for rank, (left, right) in enumerate(self._merges):
+            made.setdefault(self.token_id[left + right], (rank, self.token_id[left], self.token_id[right]))
+        return made
+
+    @cached_property
+    def _begun(self) -> dict[bytes, int]:
+        """Every beginning of a token, with its id or, if it is none itself, -1."""
+        return {t[:n]: -1 for t in self.token_id for n in range(1, len(t))} | self.token_id
+
     def _fits(self, left: int, right: int) -> bool:
         """Whether two tokens side by side are the encoding of their joined bytes.
 
