@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.conform import conform_report
-from strata.plans import checks, loads, reports, segments, silver
+from strata.operators.cleanse import current_rows
+from strata.plans import checks, customers_and_baskets, deliveries, loads, reports, segments, silver, stored_silver
 from strata.plans import gold
 from strata.plans.gold import Star, build_star
 from strata.plans.silver import DEFAULT_AS_OF
@@ -26,6 +27,12 @@ def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_feed(spark, source_dir, name)
 
 
+def _deliveries(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The later deliveries of the feeds that have them, ``<feed>_batches.parquet`` each."""
+    return {name: spark.read.parquet(os.path.join(source_dir, f"{name}_batches.parquet"))
+            for name in deliveries.RECORD_DATES}
+
+
 def star_from_feeds(spark: SparkSession, source_dir: str) -> Star:
     """The star schema built in memory (dimensions checkpointed) from the raw feeds."""
     return build_star(silver.build_silver(read_feeds(spark, source_dir), DEFAULT_AS_OF,
@@ -262,6 +269,25 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_products(_feed(spark, source_dir, "crm_sales_details"))
 
 
+def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer report, published as gold table ``report_customers``."""
+    wh = Warehouse(spark)
+    wh.replace("gold", "report_customers", customers_and_baskets.report_customers(star_from_feeds(spark, source_dir)))
+    return wh.table("gold", "report_customers")
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_and_baskets.customer_retention(
+        silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")),
+        _feed(spark, source_dir, "crm_cust_info"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_and_baskets.products_bought_together(
+        silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")),
+        current_rows(silver.silver_products(_feed(spark, source_dir, "crm_prd_info")), "prd_end_dt"))
+
+
 # Loads and audits ----------------------------------------------------------
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,7 +308,37 @@ def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loads.warehouse_refresh(spark, source_dir, Warehouse(spark))
+    return loads.warehouse_refresh(spark, source_dir, Warehouse(spark), DEFAULT_AS_OF)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse from the feeds, then brought up to date from the later CRM deliveries."""
+    wh = Warehouse(spark)
+    loads.warehouse_refresh(spark, source_dir, wh, DEFAULT_AS_OF)
+    return loads.incremental_refresh(spark, _deliveries(spark, source_dir), wh, DEFAULT_AS_OF)
+
+
+def csv_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse from the delivered CSV files under ``source_dir``, stamped with the current time."""
+    return loads.warehouse_refresh(spark, source_dir, Warehouse(spark), feed_format="csv")
+
+
+def silver_strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark)
+    loads.bronze_load(spark, source_dir, wh).collect()
+    return loads.silver_strict_load(spark, wh, DEFAULT_AS_OF)
+
+
+def silver_verify(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark)
+    loads.bronze_load(spark, source_dir, wh).collect()
+    loads.silver_load(spark, wh).collect()
+    return stored_silver.verify_silver(loads.silver_tables(wh))
+
+
+def stale_feed_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = {name: _feed(spark, source_dir, name) for name in deliveries.RECORD_DATES}
+    return deliveries.stale_deliveries(feeds, _deliveries(spark, source_dir))
 
 
 def silver_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import has_padding
-from strata.operators.joins import distinct_keys, fits_broadcast
+from strata.operators.joins import distinct_keys, fits_broadcast, left_match
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], *, report_null: bool = True,
@@ -76,26 +76,14 @@ def missing_references(fact: DataFrame,
     dimension is reduced to its distinct keys first, so a repeated key cannot
     multiply fact rows; every fact row appears at most once, repeats included.
     """
-    any_null: Column | None = None
-    for fk, _, _, _ in refs:
-        c = F.col(fk).isNull()
-        any_null = c if any_null is None else (any_null | c)
     cols = [F.col(f"`{c}`") for c in fact.columns]
-    # A NULL key is missing by definition; those rows skip the joins, so they
-    # never pile into the single shuffle partition that NULL hashes to.
-    with_null = fact.filter(any_null).select(*cols)
-    out = fact.filter(~any_null)
-    missing: Column | None = None
+    out, missing = fact, F.lit(False)
     for i, (fk, dim, dk, rows) in enumerate(refs):
-        flag = f"__strata_found_{i}"
-        keys = (dim.select(F.col(dk).alias(flag), F.lit(True).alias(f"{flag}_hit"))
-                .filter(F.col(flag).isNotNull()).distinct())
-        if fits_broadcast(dim, rows):
-            keys = F.broadcast(keys)
-        out = out.join(keys, out[fk] == keys[flag], "left")
-        cond = F.col(f"{flag}_hit").isNull()
-        missing = cond if missing is None else (missing | cond)
-    return out.filter(missing).select(*cols).unionByName(with_null)
+        key, hit = f"__strata_key_{i}", f"__strata_found_{i}"
+        keys = distinct_keys(dim, dk, key).withColumn(hit, F.lit(True))
+        out = left_match(out, keys, fk, key, broadcast=fits_broadcast(dim, rows), spread_by=fact.columns)
+        missing = missing | F.col(hit).isNull()
+    return out.filter(missing).select(*cols)
 
 
 def row_count(df: DataFrame, name: str, extra: dict[str, str] | None = None) -> DataFrame:

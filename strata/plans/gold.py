@@ -121,9 +121,9 @@ def fact_sales(sales: DataFrame, products: Indexed, customers: Indexed) -> DataF
     within the limit; otherwise the join shuffles.
     """
     with_product = lookup(sales, products.df, "sls_prd_key", "product_number", ["product_key"],
-                          side_rows=products.rows)
+                          side_rows=products.rows, spread_by=["sls_ord_num"])
     with_customer = lookup(with_product, customers.df, "sls_cust_id", "customer_id",
-                           ["customer_key"], side_rows=customers.rows)
+                           ["customer_key"], side_rows=customers.rows, spread_by=["sls_ord_num"])
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

@@ -14,6 +14,7 @@ import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,10 @@ from pyspark.sql import types as T
 from strata.operators.cleanse import enforce_width
 from strata.operators.quality import row_count
 from strata.plans import checks, reports
+from strata.plans.deliveries import new_rows
 from strata.plans.gold import Star, build_star, gold_sql
 from strata.plans.silver import DEFAULT_AS_OF, build_silver, silver_customers
+from strata.plans.stored_silver import bad_rows
 from strata.schemas import BRONZE, FEEDS
 from strata.sources.delimited import CORRUPT, OK, REJECTED, parse_feed_lines, read_csv_feed
 from strata.sources.feeds import read_feed
@@ -36,6 +39,16 @@ LOAD_REPORT = T.StructType([
     T.StructField("load_seconds", T.DoubleType()),
 ])
 
+# Where the source systems deliver each feed as comma-separated text, below the delivery folder.
+DELIVERED_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/CUST_AZ12.csv",
+    "erp_loc_a101": "source_erp/LOC_A101.csv",
+    "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
+}
+
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
 
@@ -66,11 +79,16 @@ def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id:
     return results
 
 
+def utc_now() -> dt.datetime:
+    """The current time in UTC, as loads stamp it."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 def bronze_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                 run_id: str | None = None, feed_format: str = "parquet") -> DataFrame:
     """Copy the six feeds unchanged into bronze tables; report rows loaded and seconds per table.
 
-    ``feed_format="csv"`` reads ``<feed>.csv`` files (header line, unquoted,
+    ``feed_format="csv"`` reads the delivered text files (header line, unquoted,
     matched by position) instead of Parquet; see ``bronze_load_csv``.
     """
     if feed_format == "csv":
@@ -87,7 +105,7 @@ def bronze_load_csv(spark: SparkSession, source_dir: str, warehouse: Warehouse |
                     run_id: str | None = None) -> DataFrame:
     """Load the six feeds from comma-separated files; malformed lines go to ``<feed>_rejects``.
 
-    Each ``<source_dir>/<feed>.csv`` (a file or a folder of files) is parsed
+    Each of the ``DELIVERED_FILES`` (a file or a folder of files) is parsed
     with the declared schema. Lines that do not fit it (wrong field count, an id
     that is not an integer) are kept verbatim, beside their partly parsed
     fields, in ``bronze.<feed>_rejects`` rather than silently dropped, and
@@ -97,7 +115,7 @@ def bronze_load_csv(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     run_id = run_id or new_run_id()
     good, rejects = {}, {}
     for name in FEEDS:
-        parsed = read_csv_feed(spark, os.path.join(source_dir, f"{name}.csv"), BRONZE[name])
+        parsed = read_csv_feed(spark, os.path.join(source_dir, DELIVERED_FILES[name]), BRONZE[name])
         cols = BRONZE[name].fieldNames()
         good[name] = parsed.filter(F.col(CORRUPT).isNull()).select(*cols)
         # The partly parsed fields stay beside the raw line: useful for review,
@@ -137,6 +155,24 @@ def silver_load(spark: SparkSession, warehouse: Warehouse | None = None,
                    "rows_written")
 
 
+def silver_strict_load(spark: SparkSession, warehouse: Warehouse | None = None,
+                       as_of: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
+    """Load each silver table only if no row of it loses a value; report bad rows and rows written.
+
+    A table with rows that ``bad_rows`` finds is refused and keeps its previous contents; the others
+    are replaced and stamped with ``as_of`` (default: now).
+    """
+    wh = warehouse or Warehouse(spark)
+    bronze = bronze_tables(wh)
+    counts = reduce(DataFrame.unionByName, [row_count(bad_rows(n, bronze[n]), n) for n in FEEDS])
+    bad = {r.check_name: r.rows for r in counts.collect()}
+    silver = build_silver(bronze, as_of or utc_now())
+    good = {n: silver[n] for n in FEEDS if not bad[n]}
+    written = {r.name: r.rows for r in replace_all(wh, "silver", good, run_id or new_run_id())} if good else {}
+    rows = [(n, "loaded" if n in written else "refused", bad[n], written.get(n, 0)) for n in FEEDS]
+    return spark.createDataFrame(rows, "table_name string, status string, bad_rows bigint, rows_written bigint")
+
+
 @dataclass(frozen=True)
 class GoldBuild:
     star: Star
@@ -193,19 +229,50 @@ def gold_report(spark: SparkSession, build: GoldBuild) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Bronze, silver and gold in order; one row per table or view produced (15 in all)."""
+                      as_of: dt.datetime | None = None, feed_format: str = "parquet") -> DataFrame:
+    """Bronze, silver and gold in order; one row per table or view produced (15 in all).
+
+    Silver rows are stamped with ``as_of`` (default: now). From ``feed_format="csv"`` the report also
+    counts each bronze table's ``rejected`` lines.
+    """
     wh = warehouse or Warehouse(spark)
     run_id = new_run_id()
-    bronze = bronze_load(spark, source_dir, wh, run_id).collect()
-    silver = silver_load(spark, wh, as_of, run_id).collect()
-    gold = gold_build(spark, wh, run_id)
-    rows = [("bronze", r.table_name, r.rows_loaded) for r in bronze]
-    rows += [("silver", r.table_name, r.rows_written) for r in silver]
-    rows += [("gold", r.name, r.rows) for r in gold.results]
+    bronze = bronze_load(spark, source_dir, wh, run_id, feed_format).collect()
+    rejected = {r.table_name: r.rows_rejected for r in bronze} if feed_format == "csv" else {}
+    rows = [("bronze", r.table_name, r.rows_loaded) for r in bronze] + refresh_from_bronze(spark, wh, as_of, run_id)
+    if feed_format == "csv":
+        return spark.createDataFrame([(*r, rejected.get(r[1], 0) if r[0] == "bronze" else 0) for r in rows],
+                                     "layer string, name string, rows bigint, rejected bigint")
     return spark.createDataFrame(rows, "layer string, name string, rows bigint")
 
 
+def refresh_from_bronze(spark: SparkSession, wh: Warehouse, as_of: dt.datetime | None,
+                        run_id: str) -> list[tuple[str, str, int]]:
+    """Rebuild silver and gold; (layer, table, rows) of each table."""
+    silver = silver_load(spark, wh, as_of or utc_now(), run_id).collect()
+    gold = gold_build(spark, wh, run_id)
+    return ([("silver", r.table_name, r.rows_written) for r in silver]
+            + [("gold", r.name, r.rows) for r in gold.results])
+
+
+def incremental_refresh(spark: SparkSession, deliveries: dict[str, DataFrame], warehouse: Warehouse | None = None,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """Add what later ``deliveries`` (by feed name) bring to bronze, then rebuild silver and gold.
+
+    Rows sent again are left out, so applying a delivery twice changes nothing, and a stopped run is
+    completed by running it again. Reports the rows of all 15 tables.
+    """
+    wh = warehouse or Warehouse(spark)
+    run_id = new_run_id()
+    bronze = bronze_tables(wh)
+    grown = {name: bronze[name].unionByName(new_rows(bronze[name], sent, BRONZE[name].fieldNames()))
+             for name, sent in deliveries.items()}
+    counts = {r.name: r.rows for r in replace_all(wh, "bronze", grown, run_id)}
+    rows = [("bronze", n, counts[n] if n in counts else bronze[n].count()) for n in FEEDS]
+    return spark.createDataFrame(rows + refresh_from_bronze(spark, wh, as_of, run_id),
+                                 "layer string, name string, rows bigint")
+
+
 # Audits --------------------------------------------------------------------
 
 def silver_audit(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -284,20 +351,26 @@ def ingest_customer_lines(spark: SparkSession, lines: DataFrame,
 
     Accepted rows go to ``bronze.crm_cust_info_extract`` with their line
     provenance; rejected lines go, verbatim with their reason, to
-    ``bronze.crm_cust_info_quarantine``. ``per_file`` counts both per file.
+    ``bronze.crm_cust_info_quarantine``. Counts of both per file go to
+    ``bronze.crm_cust_info_file_counts``. The result reads these tables, so no
+    later use parses the text again.
     """
     wh = warehouse or Warehouse(spark)
     run_id = new_run_id()
     with_line = parse_feed_lines(lines, CUSTOMER_COLUMNS, id_column="cst_id",
                                  keep=("line_id", "file_name", "line_no", "line"))
-    parsed = with_line.drop("line")
     accepted = with_line.filter(F.col("status") == OK).select(
         "line_id", "file_name", "line_no", *CUSTOMER_COLUMNS)
     rejected_lines = with_line.filter(F.col("status") == REJECTED).select(
         "line_id", "file_name", "line_no", "line", "reason")
     acc = wh.replace("bronze", "crm_cust_info_extract", accepted, run_id)
     rej = wh.replace("bronze", "crm_cust_info_quarantine", rejected_lines, run_id)
-    return IngestResult(parsed, ingest_file_counts(parsed), acc, rej)
+    stored = (wh.table("bronze", "crm_cust_info_extract").withColumn("status", F.lit(OK))
+              .unionByName(wh.table("bronze", "crm_cust_info_quarantine").drop("line")
+                           .withColumn("status", F.lit(REJECTED)), allowMissingColumns=True))
+    parsed = stored.select("line_id", "file_name", "line_no", "status", "reason", *CUSTOMER_COLUMNS)
+    wh.replace("bronze", "crm_cust_info_file_counts", ingest_file_counts(parsed), run_id)
+    return IngestResult(parsed, wh.table("bronze", "crm_cust_info_file_counts"), acc, rej)
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 FEEDS = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-         "erp_px_cat_g1v2", "cust_info_lines")
+         "erp_px_cat_g1v2", "cust_info_lines", "crm_cust_info_batches", "crm_prd_info_batches",
+         "crm_sales_details_batches")
 
 
 def data_dir(name: str) -> str:

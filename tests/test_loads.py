@@ -136,9 +136,9 @@ def test_bronze_load_from_csv_counts_rejects(spark, warehouse, tmp_path):
         df = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
         (df.write.option("header", True).option("quote", "")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(str(folder / f"{name}.csv")))
+         .csv(str(folder / loads.DELIVERED_FILES[name])))
     # Made-up malformed line: a non-numeric id and a missing field.
-    (folder / "crm_cust_info.csv" / "extra.csv").write_text(
+    (folder / loads.DELIVERED_FILES["crm_cust_info"] / "extra.csv").write_text(
         "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\n"
         "x9,AW9,Zed,Q,S,M\n")
     report = {r.table_name: r for r in loads.bronze_load(spark, str(folder), warehouse,
@@ -212,3 +212,60 @@ def test_gold_tables_change_together(spark, warehouse):
     with pytest.raises(Exception, match="made to fail"):
         loads.replace_all(warehouse, "gold", {"left_side": second, "right_side": broken}, "two", together=True)
     assert [warehouse.table("gold", t).count() for t in ("left_side", "right_side")] == [3, 3]
+
+
+def test_strict_load_refuses_tables_that_would_lose_values(spark, warehouse):
+    # Made-up rows. Good sales dates are a date, NULL, zero and a number of the wrong length.
+    sales = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
+    good_sale = ("SO1", "P", "1", "20130105", "0", "2013", "10", "1", "10")
+    feeds = {
+        "crm_cust_info": [(1, "AW1", "Ann", "Lee", "S", "F", "2020/01/01"), (1, "AW1", "Ann", "Lee", "S", "F", "2020-01-02")],
+        "crm_prd_info": [(1, "AB-CD-X", "Bike", "12.50", "M", "2020-01-01", "never"),
+                         (2, "AB-CD-Y", "n" * 51, "12", "M", "2020-01-01", None)],
+        "crm_sales_details": [good_sale, good_sale[:3] + (None,) + good_sale[4:]],
+        "erp_cust_az12": [("NAS" + "A" * 50, "1800-01-01", "F")],
+        "erp_loc_a101": [("AW-1", "c" * 51)],
+        "erp_px_cat_g1v2": [("AB_CD", "Bikes", "Road", "Yes")],
+    }
+    assert BRONZE["crm_sales_details"].fieldNames() == sales.split(",")
+
+    def load():
+        for name, rows in feeds.items():
+            warehouse.replace("bronze", name, spark.createDataFrame(rows, BRONZE[name]))
+        return {r.table_name: (r.status, r.bad_rows, r.rows_written)
+                for r in loads.silver_strict_load(spark, warehouse).collect()}
+
+    loads_before = load()
+    assert loads_before == {
+        "crm_cust_info": ("loaded", 0, 1), "crm_prd_info": ("refused", 2, 0),
+        "crm_sales_details": ("loaded", 0, 2), "erp_cust_az12": ("loaded", 0, 1),
+        "erp_loc_a101": ("refused", 1, 0), "erp_px_cat_g1v2": ("loaded", 0, 1)}
+    # An impossible date, an unreadable price and an amount beyond 32 bits.
+    feeds["crm_sales_details"] = [good_sale[:3] + ("20130231",) + good_sale[4:], good_sale[:8] + ("1e3",),
+                                  good_sale[:6] + (None, "100000", "100000")]
+    assert load()["crm_sales_details"] == ("refused", 3, 0)
+    assert warehouse.table("silver", "crm_sales_details").count() == 2
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_incremental_refresh_equals_a_refresh_of_all_rows(spark, warehouse, dataset):
+    from collections import Counter
+
+    from strata.plans.deliveries import RECORD_DATES
+    folder = data_dir(dataset)
+    sent = {n: spark.read.parquet(os.path.join(folder, f"{n}_batches.parquet")) for n in RECORD_DATES}
+    loads.bronze_load(spark, folder, warehouse).collect()
+    first = loads.incremental_refresh(spark, sent, warehouse).collect()
+    for name, deliveries in sent.items():
+        columns = BRONZE[name].fieldNames()
+        expected = [tuple(r) for r in spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(columns).collect()]
+        known = set(expected)
+        by_batch = {}
+        for r in deliveries.select("batch_no", *columns).collect():
+            by_batch.setdefault(r[0], []).append(tuple(r[1:]))
+        for _, rows in sorted(by_batch.items()):
+            fresh = [r for r in rows if r not in known]
+            expected += fresh
+            known.update(fresh)
+        assert Counter(map(tuple, warehouse.table("bronze", name).collect())) == Counter(expected)
+    assert loads.incremental_refresh(spark, sent, warehouse).collect() == first
