@@ -44,3 +44,23 @@ def test_raw_checks_prune_columns_at_the_scan(spark):
     df = jobs.product_cost_check(spark, data_dir("sf0.001"))
     plan = physical_plan(df)
     assert "ReadSchema: struct<prd_id:bigint,prd_cost:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "fact_referential_integrity"])
+def test_shuffled_lookups_scan_sales_once(spark, name):
+    settings = ("spark.strata.broadcastMaxRows", "spark.sql.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        spark.conf.set(settings[0], "0")
+        spark.conf.set(settings[1], "-1")
+        plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert plan.count("crm_sales_details.parquet") == 1
+    # The second join column that spreads NULL keys must survive optimisation.
+    joins = [line for line in plan.splitlines() if "SortMergeJoin [sls_" in line]
+    assert joins and all("xxhash64" in line.split("], [")[0] for line in joins)
