@@ -1,16 +1,17 @@
 """Removal of multi-line passages that repeat across the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last line hashes says so. The cuts
-depend on the lines around them only, so a passage is cut alike wherever it stands, and text put in
-front of it shifts nothing. Lines as long as a passage are chunks of their own.
+A passage is a run of whole lines with at least ``MIN_WORDS`` words. Each text is covered with windows:
+from every line the shortest run forwards, and the shortest run backwards, that has so many words. A
+repeated passage is exactly the union of the windows inside it, so finding repeated windows finds every
+repeated passage from its first line to its last, whatever stands around it.
 
-Chunks are counted by hash; where a hash repeats, the texts themselves are compared with the first
-occurrence (lowest document id, then position), which stays. Equal neighbours make one passage, and
-passages of at least ``MIN_WORDS`` words are removed.
+Windows are compared by a 128-bit hash of their bytes. The first occurrence (lowest document id, then
+position) stays; a window that overlaps its own first occurrence is no repetition. Blank lines at the
+ends of a passage stay, which keeps paragraphs apart.
 
-What is shuffled: one narrow row per chunk, the text of repeated chunks, and each document once.
-A hash that a third of all documents share is counted with partial aggregation and joined, which
-adaptive execution can split; its texts never meet in one task.
+What is shuffled: one hash per window, the places of repeated windows, and each document once. A window
+that a third of all documents share is counted with partial aggregation and joined, which adaptive
+execution can split.
 
 Odd input: null texts stay null; empty texts stay empty; repeated rows (same id and text) count as one
 and are treated alike; null ids rank first; an empty table gives an empty result.
@@ -26,72 +27,61 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import HashFilter, append_columns, fixed, replace_text
 
-#: Lines in the rolling hash, and lines in a chunk on average and at most.
-WINDOW, AVERAGE_LINES, MAX_LINES = 2, 3, 64
 #: Shortest passage to remove, in words.
 MIN_WORDS = 50
-_FACTOR, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 _KEY = ["doc_id", "mark"]
 
 
-def cut_into_chunks(raw: bytes) -> list[tuple[int, int, int]]:
-    """(begin, end, words) of each chunk; a line break lies between one chunk and the next."""
+def windows(raw: bytes) -> list[tuple[int, int]]:
+    """(begin, end) in bytes of the shortest runs of lines with ``MIN_WORDS`` words, from and up to each line."""
     lines = raw.split(b"\n")
-    sizes = [len(x.split()) if len(x) > 1 else len(x.strip()) for x in lines]
-    chunks, begin, at, words, count, recent = [], 0, 0, 0, 0, []
-    for i, line in enumerate(lines):
-        recent = [*recent[1 - WINDOW:], xxhash.xxh3_64_intdigest(line)]
-        rolled = 0
-        for h in recent:
-            rolled = (rolled * _FACTOR + h) & _MASK
-        at += len(line)
-        words += sizes[i]
-        count += 1
-        passage_next = i + 1 < len(lines) and sizes[i + 1] >= MIN_WORDS
-        if ((rolled >> 32) % AVERAGE_LINES == 0 or count >= MAX_LINES or sizes[i] >= MIN_WORDS
-                or passage_next or i + 1 == len(lines)):
-            chunks.append((begin, at, words))
-            begin, words, count = at + 1, 0, 0
-        at += 1
-    return chunks
-
-
-def _chunks(docs: DataFrame, only: HashFilter | None = None) -> DataFrame:
-    """One row per chunk: doc_id, mark (hash of the text), at, hash; with ``only`` also end, words and the bytes."""
-    chunk = "at:int,hash:bigint" + (",end:int,words:int,chunk:binary" if only else "")
-    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()][:5 if only else 2]
-    names = [f.split(":")[0] for f in chunk.split(",")]
+    sizes = np.array([len(line.split()) for line in lines])
+    before = np.concatenate(([0], np.cumsum(sizes)))
+    if before[-1] < MIN_WORDS:
+        return []
+    starts = np.concatenate(([0], np.cumsum([len(line) + 1 for line in lines])))
+    full = np.flatnonzero(sizes)
+    last = np.searchsorted(before, before[full] + MIN_WORDS) - 1
+    first = np.searchsorted(before, before[full + 1] - MIN_WORDS, side="right") - 1
+    forwards = zip(starts[full[last < len(lines)]].tolist(), (starts[last[last < len(lines)] + 1] - 1).tolist())
+    backwards = zip(starts[first[first >= 0]].tolist(), (starts[full[first >= 0] + 1] - 1).tolist())
+    return sorted({*forwards, *backwards})
+
+
+def _windows(docs: DataFrame, only: HashFilter | None = None) -> DataFrame:
+    """One row per window: its hash; with ``only`` also doc_id, mark (hash of the text), at, end and the whole digest."""
+    window = "hash:bigint" + (",at:int,end:int,digest:binary" if only else "")
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()][:4 if only else 1]
+    names = [f.split(":")[0] for f in window.split(",")]
 
     def build(texts: pa.Array) -> list[pa.Array]:
         columns, ends = [[] for _ in kinds], [0]
         for text in texts.to_pylist():
             raw = (text or "").encode("utf-8", "replace")
-            cuts = cut_into_chunks(raw)
-            hashes = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b, _ in cuts], dtype=np.uint64).view(np.int64)
-            wanted = np.flatnonzero(only.passes(hashes)) if only else range(len(cuts))
-            for i in wanted:
-                begin, end, words = cuts[i]
-                for column, value in zip(columns, (begin, hashes[i], end, words, raw[begin:end] if only else None)):
+            found = windows(raw)
+            digests = [xxhash.xxh3_128_digest(raw[a:b]) for a, b in found]
+            hashes = np.frombuffer(b"".join(digests), dtype=np.int64)[::2]
+            for i in np.flatnonzero(only.passes(hashes)) if only else range(len(found)):
+                for column, value in zip(columns, (hashes[i], *found[i], digests[i])):
                     column.append(value)
             ends.append(len(columns[0]))
         parts = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts)]
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
-    return (append_columns(texts, f"chunks array<struct<{chunk}>>", build, "text")
-            .select(*_KEY, F.inline("chunks")))
+    return (append_columns(texts, f"windows array<struct<{window}>>", build, "text")
+            .select(*(_KEY if only else []), F.inline("windows")))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks that equal an earlier one, per document: doc_id, mark and spans (begin, end, words) in bytes."""
-    place = F.struct(*_KEY, "at")
-    repeated = fixed(_chunks(docs).groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                     .where("n > 1").select("hash", "first"))
-    found = fixed(_chunks(docs, HashFilter(repeated.select("hash"))).join(repeated, "hash")
-                  .withColumn("is_first", place.eqNullSafe(F.col("first"))).drop("first"))
-    originals = found.where("is_first").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    equal = found.where("not is_first").join(originals, "hash").where("chunk = original")
-    return equal.groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct("at", "end", "words"))).alias("spans"))
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Windows that equal an earlier one, per document: doc_id, mark and spans (at, end) in bytes."""
+    repeated = _windows(docs).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    found = fixed(_windows(docs, HashFilter(repeated)).drop("hash"))
+    place = F.struct(*_KEY, "at", "end")
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
+    later = found.join(first.drop("last"), "digest").where(~own | (F.col("at") > F.col("first.end")))
+    return later.groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct("at", "end"))).alias("spans"))
 
 
 def _without(text: str | None, spans: list[dict] | None) -> tuple[str, int]:
@@ -100,16 +90,15 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[str, int]:
         return text or "", 0
     passages: list[list[int]] = []
     for span in spans:
-        if passages and span["at"] == passages[-1][1] + 1:
-            passages[-1][1:] = [span["end"], passages[-1][2] + span["words"]]
+        if passages and span["at"] <= passages[-1][1] + 1:
+            passages[-1][1] = max(passages[-1][1], span["end"])
         else:
-            passages.append([span["at"], span["end"], span["words"]])
+            passages.append([span["at"], span["end"]])
     raw, kept, at, gone = text.encode("utf-8", "replace"), [], 0, 0
-    for begin, end, words in passages:
-        if words >= MIN_WORDS:
-            if begin > at:
-                kept.append(raw[at:begin - 1])
-            at, gone = end + 1, gone + words
+    for begin, end in passages:
+        if begin > at:
+            kept.append(raw[at:begin - 1])
+        at, gone = end + 1, gone + len(raw[begin:end].split())
     if at <= len(raw):
         kept.append(raw[at:])
     return b"\n".join(kept).decode("utf-8"), gone
@@ -117,7 +106,7 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[str, int]:
 
 def _deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` plus ``__text``, the text without repeated passages, and ``__gone``, the words removed."""
-    spans = repeated_chunks(docs).select(F.col("doc_id").alias("__id"), F.col("mark").alias("__mark"),
+    spans = repeated_windows(docs).select(F.col("doc_id").alias("__id"), F.col("mark").alias("__mark"),
                                          F.col("spans").alias("__spans"))
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__mark")), "left")
 

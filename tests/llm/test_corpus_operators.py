@@ -96,6 +96,26 @@ def test_repeated_passages_go_wherever_they_stand(spark):
     assert rows[1]["text"].startswith(prose(3, 9)) and rows[1]["text"].endswith(prose(5, 9))
 
 
+@pytest.mark.parametrize("lines, words", [(3, 40), (4, 15), (8, 12), (2, 25), (1, 50)])
+def test_short_repeated_passages_go_from_first_line_to_last(spark, lines, words):
+    texts, rest = [], []
+    for i in range(20):
+        passage = "\n".join(prose(1000 * (i // 2) + k, words) for k in range(lines))
+        before, after = f"{prose(50_000 + i, 9)}\n{prose(60_000 + i, 20)}", f"{prose(70_000 + i, 11)}\n{prose(80_000 + i, 9)}"
+        texts.append(f"{before}\n{passage}\n{after}")
+        rest.append(f"{before}\n{after}" if i % 2 else texts[-1])
+    rows = line_dedup.deduplicate_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == rest
+    assert [r["removed_words"] for r in rows] == [0, lines * words] * 10
+
+
+def test_repetition_inside_a_text_leaves_its_first_occurrence(spark):
+    line, other = prose(1, 25), prose(2, 49)
+    texts = ["\n".join([line] * 3), "\n".join([line] * 7), f"{other}\n\n{other}"]
+    rows = [line_dedup.deduplicate_lines(table(spark, [t])).first()["text"] for t in texts]
+    assert rows == [texts[0], f"{line}\n{line}", texts[2]]
+
+
 def test_leaks_match_a_search_for_every_window():
     rng = random.Random(3)
     for _ in range(1500):
