@@ -12,7 +12,8 @@ bands) becomes the hub and is compared with the others. Links form classes by st
 buckets that still hold several classes go on with another hub, until a round links nothing new.
 Similar documents share about half of the bands, so a link has several buckets to be found in.
 
-Document frequencies are counted in ``FREQUENCY_SLOTS`` hashed slots over the whole corpus. Rare
+Document frequencies are counted in ``FREQUENCY_SLOTS`` hashed slots over the distinct word sequences of
+the corpus, so that copies of a text don't make its shingles look like boilerplate. Rare
 shingles share a slot with about as many others in any corpus, relative to its size, so frequencies
 are known to about 0.2 % of the documents, which is all that telling boilerplate apart needs.
 
@@ -113,21 +114,51 @@ def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (chosen >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _node(text: str | None, words: bytes) -> bytes:
+    """Identity of a word sequence, or of the text itself if it has no words."""
+    sequence = b" ".join(words.split())
+    return xxhash.xxh3_128_digest(sequence or b"\0" + (text or "").encode("utf-8", "replace"))
+
+
+def _node_hashes(nodes: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(nodes), dtype=np.int64)[::2]
+
+
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each slot, counted over all documents; an array of 1 MB."""
+    """Inverse document frequency of each slot, counted over all distinct word sequences; an array of 1 MB.
+
+    Only texts that may have copies are shuffled, one of each per task.
+    """
+    def identify(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(_node_hashes([_node(t, folded(t)) for t in texts.to_pylist()]), pa.int64())]
+
+    hashes = append_columns(docs.select("text"), "hash bigint", identify, "text")
+    copied = HashFilter(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+
+    def part(texts: pa.Array) -> list[pa.Array]:
+        words = [folded(t) for t in texts.to_pylist()]
+        nodes = [_node(t, w) for t, w in zip(texts.to_pylist(), words)]
+        several = copied.passes(_node_hashes(nodes))
+        return [pa.array([n if c else None for n, c in zip(nodes, several)], pa.binary()),
+                pa.array([zlib.compress(w, 1) if c else w for w, c in zip(words, several)], pa.binary())]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, rows = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                hashes = shingle_hashes(folded(text)) & np.uint64(FREQUENCY_SLOTS - 1)
+            for node, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                hashes = shingle_hashes(zlib.decompress(words) if node else words) & np.uint64(FREQUENCY_SLOTS - 1)
                 slots[hashes.astype(np.int64)] += 1  # a slot that comes up several times counts once
                 rows += 1
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(slots[used], rows), pa.int64())], ["slot", "n"])
 
+    parted = append_columns(docs.select("text"), "node binary, words binary", part, "text").drop("text")
+    folded_copies = parted.where("node is not null").groupBy("node").agg(F.first("words").alias("words"))
     # One row per slot and task at most, summed before they reach the driver.
-    counted = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = (parted.where("node is null").mapInArrow(count, "slot int, n long")
+               .union(folded_copies.mapInArrow(count, "slot int, n long"))
+               .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     found = np.ones(FREQUENCY_SLOTS)
     own = counted[counted["slot"] >= 0]
     found[own["slot"]] = own["n"]
@@ -135,12 +166,6 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log1p(max(total, 1) / found).astype(np.float32)
 
 
-def _node(text: str | None, words: bytes) -> bytes:
-    """Identity of a word sequence, or of the text itself if it has no words."""
-    sequence = b" ".join(words.split())
-    return xxhash.xxh3_128_digest(sequence or b"\0" + (text or "").encode("utf-8", "replace"))
-
-
 def _bucket_key():
     samples = F.col("samples")
     return F.explode(F.array(*[

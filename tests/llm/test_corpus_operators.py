@@ -185,6 +185,15 @@ def test_near_duplicate_classes(spark):
     assert near_dup.keep_one_of_each(docs).count() == 4
 
 
+def test_edited_copy_of_a_text_with_many_copies_is_a_near_duplicate(spark):
+    copied = prose(30, 100)
+    edited = copied.split()
+    edited[50] = "edit"
+    docs = table(spark, [copied] * 150 + [" ".join(edited)] + [prose(5000 + i, 60) for i in range(300)])
+    classes = {r["doc_id"]: r["class_id"] for r in near_dup.near_duplicate_classes(docs).collect()}
+    assert all(classes[i] == 0 for i in range(151)) and len(set(classes.values())) == 301
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = tokenizer_path()
     own, library, rng = bpe.ByteTransducer(bpe.json.loads(bpe.load_spec(path))), Tokenizer.from_file(path), random.Random(1)
