@@ -10,7 +10,8 @@ Groups of copies are folded first: equal word sequences are one node, however ma
 Inside a bucket no pairs are emitted. Its most central node (the one with the most company over all
 bands) becomes the hub and is compared with the others. Links form classes by star contraction, and
 buckets that still hold several classes go on with another hub, until a round links nothing new.
-Similar documents share about half of the bands, so a link has several buckets to be found in.
+What is left then, mostly texts of one template, is settled exactly: two texts as similar as
+``SIMILARITY`` have one of their rarest shingles in common, so only those that do are compared.
 
 Document frequencies are counted in ``FREQUENCY_SLOTS`` hashed slots over the distinct word sequences of
 the corpus, so that copies of a text don't make its shingles look like boilerplate. Rare
@@ -207,6 +208,39 @@ def weighted_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weig
     return common / total if total else 0.0
 
 
+def rarest_shingles(words: bytes, idf: np.ndarray) -> tuple[np.ndarray, int, float]:
+    """The rarest shingles of a text, how many of them count towards a larger text, and the text's weight.
+
+    Texts a and b, a not heavier than b, of SIMILARITY s share at least s of b's weight and 2s / (1 + s) of
+    a's. In one order of all shingles, the first ones that leave less than that behind must then meet.
+    """
+    shingles, weights = weighted_shingles(words, idf)
+    order = np.lexsort((shingles, -idf[(shingles & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)]))
+    reached = np.cumsum(weights[order], dtype=np.float64)
+    total = float(reached[-1])
+    needed = lambda share: int(np.searchsorted(reached, (1 - share + 1e-6) * total, side="right")) + 1
+    return shingles[order][:needed(SIMILARITY)], needed(2 * SIMILARITY / (1 + SIMILARITY)), total
+
+
+def _pairs_left(members: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """All (node, hub) pairs of different roots that can be similar, among ``members`` (node and root)."""
+    def build(words: pa.Array) -> list[pa.Array]:
+        found = [rarest_shingles(zlib.decompress(w), idf.value) for w in words.to_pylist()]
+        return [pa.array([s.view(np.int64) for s, _, _ in found], pa.list_(pa.int64())),
+                pa.array([n for _, n, _ in found], pa.int32()), pa.array([w for _, _, w in found], pa.float64())]
+
+    rare = fixed(append_columns(texts.join(members, "node"), "rare array<bigint>, few int, weight double", build, "words")
+                 .select("node", "root", "few", "weight", F.posexplode("rare").alias("at", "shingle")))
+    several = rare.groupBy("shingle").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("shingle")
+    rare = fixed(rare.join(several, "shingle", "left_semi"))
+    light, heavy = rare.where("at < few").alias("light"), rare.alias("heavy")
+    return (light.join(heavy, (F.col("light.shingle") == F.col("heavy.shingle")) & (F.col("light.root") != F.col("heavy.root"))
+                       & (F.col("light.weight") <= F.col("heavy.weight") * (1 + 1e-6))
+                       & (F.col("light.weight") >= F.col("heavy.weight") * (SIMILARITY - 1e-6)))
+            .select(F.least("light.node", "heavy.node").alias("node"), F.greatest("light.node", "heavy.node").alias("hub"))
+            .distinct())
+
+
 def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
     """Verified links between different word sequences, as (node, hub)."""
     buckets = nodes.where("samples is not null").select("node", _bucket_key()).distinct()
@@ -243,7 +277,11 @@ def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
         pairs = met.where("root != hub_root").select("node", "hub").distinct()
         found = fixed(_verified(pairs, signatures, texts, idf))
         if found.isEmpty():
-            return links
+            mixed = met.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+            left = fixed(met.join(mixed, "bucket", "left_semi").select("node", "root").distinct())
+            if not left.isEmpty():
+                found = fixed(_verified(_pairs_left(left, texts, idf), signatures, texts, idf))
+            return found if links is None else links.union(found)
         links = fixed(found if links is None else links.union(found))
         roots = contract(links)
         # A former hub has met everyone in its bucket and leaves it; buckets of one class are settled.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -194,6 +195,18 @@ def test_edited_copy_of_a_text_with_many_copies_is_a_near_duplicate(spark):
     assert all(classes[i] == 0 for i in range(151)) and len(set(classes.values())) == 301
 
 
+def test_near_duplicates_among_texts_of_one_template_are_found(spark, monkeypatch):
+    # Even weights, as in a corpus so large that the template is rare in it.
+    monkeypatch.setattr(near_dup, "inverse_frequencies", lambda docs: np.ones(near_dup.FREQUENCY_SLOTS, dtype=np.float32))
+    texts = [f"{prose(28, 260)} {prose(28_000 + i, 40)}" for i in range(40)]
+    edited = texts[0].split()
+    for at in (30, 100, 200):
+        edited[at] = "edit"
+    docs = table(spark, [*texts, " ".join(edited)])
+    classes = {r["doc_id"]: r["class_id"] for r in near_dup.near_duplicate_classes(docs).collect()}
+    assert classes == {i: i for i in range(40)} | {40: 0}
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = tokenizer_path()
     own, library, rng = bpe.ByteTransducer(bpe.json.loads(bpe.load_spec(path))), Tokenizer.from_file(path), random.Random(1)
