@@ -3,7 +3,9 @@
 Fixed cutoffs suit one kind of text and fail the next: code has many symbols, tables repeat lines.
 Here every (language, source) pair gets its own fences, read from quantile sketches of its documents.
 The sketches are mergeable, so Spark builds them with partial aggregation, one small sketch per task
-and pair, and pairs with few documents borrow the merged sketches of their language.
+and pair; merged, they give the fences of each language. A document is fine where it is usual for its
+source or for its language. What is usual for a source is read from its own quartiles and those of its
+language, whose weight falls smoothly as the source grows: a handful of bad documents can't vouch for itself.
 
 Everything runs as DataFrame expressions. The texts are never shuffled: the thresholds are joined to them.
 
@@ -26,8 +28,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Items a sketch keeps: 400 give quantiles within about 0.7 % of the rank.
 SKETCH_SIZE = 400
-#: A pair with fewer documents is judged by the sketches of its whole language.
-MIN_DOCUMENTS = 200
+#: Documents that the quartiles of the language count for beside a pair's own.
+LANGUAGE_WEIGHT = 10
 #: Largest thresholds table to broadcast, in rows of about 100 bytes; beyond it the join shuffles.
 BROADCAST_PAIRS = 100_000
 
@@ -82,7 +84,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(docs: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value of each metric per (lang, source), from quantile sketches.
+    """Lowest and highest usual value of each metric per (lang, source) and, as ``all_``, per lang, from quantile sketches.
 
     Only documents of at least ``MIN_WORDS`` words count; shorter ones fail anyway.
     """
@@ -94,13 +96,17 @@ def thresholds(docs: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(m, F.lit(SKETCH_SIZE)).alias(f"all_{m}") for m in METRICS])
     paired = sketches.join(languages, F.col("lang").eqNullSafe(F.col("__lang")))
 
-    def fence(metric: str, least: float) -> Column:
-        chosen = F.when(F.col("n") >= MIN_DOCUMENTS, F.col(metric)).otherwise(F.col(f"all_{metric}"))
+    quartiles = lambda sketch: F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75)))
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+
+    def fence(values: Column, least: float) -> Column:
         reach = lambda q: REACH * F.greatest(q[1] - q[0], F.lit(least))
-        return let(F.kll_sketch_get_quantile_double(chosen, F.array(F.lit(0.25), F.lit(0.75))),
-                   lambda q: F.struct((q[0] - reach(q)).alias("low"), (q[1] + reach(q)).alias("high")))
+        return let(values, lambda q: F.struct((q[0] - reach(q)).alias("low"), (q[1] + reach(q)).alias("high")))
 
-    fences = [fence(metric, least).alias(metric) for metric, least in METRICS.items()]
+    fences = []
+    for metric, least in METRICS.items():
+        blended = F.zip_with(quartiles(metric), quartiles(f"all_{metric}"), lambda a, b: own * a + (1 - own) * b)
+        fences += [fence(blended, least).alias(metric), fence(quartiles(f"all_{metric}"), least).alias(f"all_{metric}")]
     return fixed(paired.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *fences))
 
 
@@ -108,7 +114,7 @@ def judge(docs: DataFrame) -> DataFrame:
     """``docs`` with the counts, ``__base_failed`` and ``__kept`` of each document.
 
     ``docs`` has the columns text, lang and source. A document is kept when it passes the base rule
-    (enough words, not mostly repetition) and each metric lies inside the fences of its language and source.
+    (enough words, not mostly repetition) and each metric lies inside the fences of its source or of its language.
     """
     limits = thresholds(docs)
     if limits.count() <= BROADCAST_PAIRS:
@@ -119,7 +125,9 @@ def judge(docs: DataFrame) -> DataFrame:
         100 * F.col("__n_repeat_words") > MAX_REPEATED_PERCENT * F.col("__n_words"))
     inside = F.lit(True)
     for metric in METRICS:
-        inside &= F.col(f"__{metric}").between(F.col(f"`{metric}`.low"), F.col(f"`{metric}`.high"))
+        value = F.col(f"__{metric}")
+        inside &= (value.between(F.col(f"`{metric}`.low"), F.col(f"`{metric}`.high"))
+                   | value.between(F.col(f"`all_{metric}`.low"), F.col(f"`all_{metric}`.high")))
     return judged.select("*", failed.alias("__base_failed"),
                          (~failed & F.coalesce(inside, F.lit(False))).alias("__kept"))
 

@@ -44,6 +44,12 @@ def test_quality_counts_and_verdicts(spark):
     assert kept.columns == table(spark, texts).columns and kept.where("doc_id < 30").count() == 30
 
 
+def test_small_source_of_another_kind_of_text_is_kept(spark):
+    code = lambda i: " ".join(w + "&" * (k % 2 * 2) for k, w in enumerate(prose(i, 60).split()))
+    rows = [(i, prose(i, 60), "en", "prose", 0, "x") for i in range(300)] + [(300 + i, code(i), "en", "code", 0, "x") for i in range(40)]
+    assert quality.keep_good(spark.createDataFrame(rows, SCHEMA)).count() == 340
+
+
 @pytest.mark.parametrize("texts", [ODD, []], ids=["odd rows", "no rows"])
 def test_operators_take_odd_rows(spark, texts):
     docs = table(spark, texts)
