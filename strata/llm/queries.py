@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, licenses, line_dedup, near_dup, quality, sharding, surrogates, toxicity
+from strata.llm import (bpe, decontaminate, divergence, fill_middle, licenses, line_dedup, near_dup, quality, sharding,
+                        simhash, surrogates, toxicity)
 from strata.llm.common import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -65,3 +66,21 @@ def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     return bpe.token_digests(read_table(spark, source_dir, "documents"), tokenizer_path())
+
+
+def document_source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms that set each one apart."""
+    return divergence.audit_sources(read_table(spark, source_dir, "documents"))
+
+
+def document_simhash(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of near fingerprints it belongs to."""
+    return simhash.simhash_components(read_table(spark, source_dir, "documents"))
+
+
+def document_fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document rearranged to fill in its middle, and of the text restored from that."""
+    made = fill_middle.fill_in_middle(read_table(spark, source_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"))
