@@ -130,39 +130,40 @@ def run_columns(kept: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "lang string, block long, source string, ends array<long>, counts array<long>")
 
 
-def _overlap_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For pairs of run-length columns, the sum of the differences over all their terms."""
-    for batch in batches:
-        sums = []
-        for ends, shares, other_ends, other_shares in zip(*(map(np.asarray, c.to_pylist()) for c in batch.columns[3:])):
-            cuts = np.union1d(ends, other_ends)
-            gap = np.abs(shares[np.searchsorted(ends, cuts)] - other_shares[np.searchsorted(other_ends, cuts)])
-            sums.append(int((gap * np.diff(cuts, prepend=0)).sum()))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], names=["lang", "source", "item", "value"])
+def _block_differences(block: pa.Table) -> pa.Table:
+    """For every two run-length columns of a block, the sum of the differences over all its terms."""
+    sources = block.column("source").to_pylist()
+    ends, shares = ([np.array(c, dtype=np.int64) for c in block.column(name).to_pylist()] for name in ("ends", "shares"))
+    found = []
+    for i, source in enumerate(sources):
+        for j in range(i):
+            cuts = np.union1d(ends[i], ends[j])
+            gap = np.abs(shares[i][np.searchsorted(ends[i], cuts)] - shares[j][np.searchsorted(ends[j], cuts)])
+            value = int((gap * np.diff(cuts, prepend=0)).sum())
+            found += [(source, sources[j], value), (sources[j], source, value)]
+    names, items, values = zip(*found) if found else ((), (), ())
+    return pa.table({"lang": pa.repeat(block.column("lang")[0], len(found)), "source": pa.array(names, pa.string()),
+                     "item": pa.array(items, pa.string()), "value": pa.array(values, pa.int64())})
 
 
 def source_differences(groups: DataFrame, kept: DataFrame) -> DataFrame:
     """The difference of every two sources of a language: lang, source, item (the other source) and value.
 
-    ``groups`` has lang, source, total and terms: the occurrences of kept terms, and their number.
+    ``groups`` has lang, source, total and terms: the occurrences of kept terms, and their number. A task holds
+    one block of one language at a time: BLOCK_TERMS values for each of its sources, at most.
     """
     runs = fixed(run_columns(kept))
     blocks = runs.where("source is null").select("lang", "block", F.col("ends").alias("whole"))
     # Every source has a column in every block of its language, if only one run of zeros.
-    columns = fixed(blocks.join(groups, "lang").join(runs, ["lang", "block", "source"], "left").select(
+    columns = blocks.join(groups, "lang").join(runs, ["lang", "block", "source"], "left").select(
         "lang", "block", "source", F.coalesce("ends", "whole").alias("ends"),
         F.transform(F.coalesce("counts", F.array(F.lit(0).cast("long"))),
-                    lambda n: _share(n, F.col("total"), F.col("terms"))).alias("shares")))
-    other = columns.select("lang", "block", F.col("source").alias("item"), F.col("ends").alias("other_ends"),
-                           F.col("shares").alias("other_shares"))
-    sums = (columns.join(other, ["lang", "block"]).where("source < item")
-            .select("lang", "source", "item", "ends", "shares", "other_ends", "other_shares")
-            .mapInArrow(_overlap_sums, "lang string, source string, item string, value long")
+                    lambda n: _share(n, F.col("total"), F.col("terms"))).alias("shares"))
+    sums = (columns.groupBy("lang", "block").applyInArrow(_block_differences, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
-    both = sums.union(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
     pairs = (groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang")
              .where("source != item"))
-    return pairs.join(both, ["lang", "source", "item"], "left").fillna(0, ["value"])
+    return pairs.join(sums, ["lang", "source", "item"], "left").fillna(0, ["value"])
 
 
 def distinctive_terms(groups: DataFrame, kept: DataFrame) -> DataFrame:
