@@ -9,7 +9,7 @@ candidates, and the weighted Jaccard similarity of their texts decides.
 Groups of copies are folded first: equal word sequences are one node, however many rows have them.
 Inside a bucket no pairs are emitted. Its most central node (the one with the most company over all
 bands) becomes the hub and is compared with the others. Links form classes by star contraction, and
-buckets that still hold several classes go on with another hub, until a round links nothing new.
+buckets that still hold several classes get another hub, ``HUB_ROUNDS`` in all.
 What is left then, mostly texts of one template, is settled exactly: two texts as similar as
 ``SIMILARITY`` have one of their rarest shingles in common, so only those that do are compared.
 
@@ -44,6 +44,8 @@ SAMPLES = BANDS * ROWS
 FREQUENCY_SLOTS = 1 << 18
 #: Share of equal samples below which texts aren't compared: 4.5 standard deviations under SIMILARITY.
 LEAST_AGREEMENT = 0.5
+#: Hubs that the members of a bucket are compared with, before the pairs left are searched exactly.
+HUB_ROUNDS = 2
 #: Largest set of nodes to broadcast, at 16 bytes each; beyond it the join shuffles.
 BROADCAST_NODES = 200_000
 #: Shingles sampled at a time, which bounds memory for long texts.
@@ -267,29 +269,22 @@ def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
                   .where("node is not null").groupBy("node").agg(F.first("words").alias("words"))
                   .join(wanted, "node", "left_semi"))
 
-    members = members.withColumn("root", F.col("node"))
-    links, rounds = None, 0
-    while True:
-        order = F.struct("central", "node") if not rounds else F.struct(F.xxhash64("node", F.lit(rounds)), "node")
+    members, links = members.withColumn("root", F.col("node")), None
+    for number in range(HUB_ROUNDS):
+        order = F.struct("central", "node") if not number else F.struct(F.xxhash64("node", F.lit(number)), "node")
         hubs = (members.groupBy("bucket").agg(F.max_by(F.struct("node", "root"), order).alias("h"))
                 .select("bucket", F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root")))
         met = members.join(hubs, "bucket").where("node != hub")
         pairs = met.where("root != hub_root").select("node", "hub").distinct()
-        found = fixed(_verified(pairs, signatures, texts, idf))
-        if found.isEmpty():
-            mixed = met.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-            left = fixed(met.join(mixed, "bucket", "left_semi").select("node", "root").distinct())
-            if not left.isEmpty():
-                found = fixed(_verified(_pairs_left(left, texts, idf), signatures, texts, idf))
-            return found if links is None else links.union(found)
+        found = _verified(pairs, signatures, texts, idf)
         links = fixed(found if links is None else links.union(found))
-        roots = contract(links)
-        # A former hub has met everyone in its bucket and leaves it; buckets of one class are settled.
-        labelled = (met.select("bucket", "node", "central").join(roots, "node", "left")
+        # A hub has met everyone in its bucket and leaves it; buckets of one class are settled.
+        labelled = (met.select("bucket", "node", "central").join(contract(links), "node", "left")
                     .withColumn("root", F.coalesce("root", "node")))
         mixed = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
         members = fixed(labelled.join(mixed.select("bucket"), "bucket", "left_semi"))
-        rounds += 1
+    left = fixed(members.select("node", "root").distinct())
+    return links.union(_verified(_pairs_left(left, texts, idf), signatures, texts, idf)) if not left.isEmpty() else links
 
 
 def contract(links: DataFrame) -> DataFrame:
