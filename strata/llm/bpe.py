@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import codecs
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ SPLIT = regex.compile(
 BETWEEN_WORDS = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
 BLOCK = 1 << 16
 #: Encoded units remembered by a Python worker, at most; then it forgets them all.
-REMEMBERED = 350_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -50,7 +50,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class _Units(dict):
-    """Ids of the texts between single spaces, each with the space before it.
+    """Ids (int32, as bytes) of the texts between single spaces, each with the space before it.
 
     No piece of the split crosses such a space. Where white space touches it, that isn't so, and the
     unit is None.
@@ -60,7 +60,7 @@ class _Units(dict):
         super().__init__()
         self._model = model
 
-    def __missing__(self, unit: str) -> list[int] | None:
+    def __missing__(self, unit: str) -> bytes | None:
         ids = None
         if unit.isalpha():  # letters only are one piece
             ids = self._model.encode_piece(" " + unit)
@@ -201,16 +201,16 @@ class ByteTransducer:
                 start, before = options[-1][0], found[-1] if found else -1
         return found
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Ids of one piece of the split."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of one piece of the split, as int32 in bytes."""
         raw = piece.encode("utf-8", "replace")
-        return self._search(raw) if len(raw) <= self.lookahead else list(self.transduce(raw))
+        return array("i", self._search(raw) if len(raw) <= self.lookahead else self.transduce(raw)).tobytes()
 
-    def pieces(self, text: str) -> list[int]:
-        """Ids of a text that is split as a whole."""
+    def pieces(self, text: str) -> bytes:
+        """Ids of a text that is split as a whole, as int32 in bytes."""
         units = self._units
-        return [i for piece in SPLIT.findall(text)
-                for i in (units[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self.encode_piece(piece))]
+        return b"".join([units[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self.encode_piece(piece)
+                         for piece in SPLIT.findall(text)])
 
     def _plain(self, text: str) -> Iterator[np.ndarray]:
         start = 0
@@ -221,9 +221,8 @@ class ByteTransducer:
             parts = [self.pieces(first) if first and not first[-1].isspace() else None,
                      *map(self._units.__getitem__, units)]
             if start:
-                parts[0] = []  # a later block begins with the space it was cut before
-            ids = self.pieces(text[start:end]) if None in parts else chain.from_iterable(parts)
-            yield np.fromiter(ids, dtype=np.int32)
+                parts[0] = b""  # a later block begins with the space it was cut before
+            yield np.frombuffer(self.pieces(text[start:end]) if None in parts else b"".join(parts), dtype=np.int32)
             start = end
 
     def encode(self, text: str | None, special: bool = True) -> Iterator[np.ndarray]:
