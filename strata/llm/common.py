@@ -17,6 +17,8 @@ from strata.session import checkpoint_dir
 _FOLD = bytes(c if c >= 0x80 or 48 <= c <= 57 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32
               for c in range(256))
 FILTER_BITS = 24
+#: About how much of an Arrow batch a worker turns into Python values at a time.
+SLICE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,16 +37,23 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows that take about SLICE_BYTES each; an empty batch is one run."""
+    step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+    for start in range(0, max(batch.num_rows, 1), step):
+        yield batch.slice(start, step)
+
+
 def append_columns(df: DataFrame, added: str, build: Callable[..., list[pa.Array]], *sources: str) -> DataFrame:
     """``df`` plus the columns ``added`` (DDL), which ``build`` makes of the Arrow columns ``sources``.
 
-    Works batch by batch inside Spark's tasks; the other columns pass through untouched.
+    Works slice by slice inside Spark's tasks; the other columns pass through untouched.
     """
     fields = T.StructType.fromDDL(added).fields
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             made = build(*[batch.column(batch.schema.names.index(s)) for s in sources])
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=[*batch.schema.names, *names])
 

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import HashFilter, append_columns, fixed, folded
+from strata.llm.common import HashFilter, append_columns, fixed, folded, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -147,7 +147,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, rows = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             for node, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 hashes = shingle_hashes(zlib.decompress(words) if node else words) & np.uint64(FREQUENCY_SLOTS - 1)
                 slots[hashes.astype(np.int64)] += 1  # a slot that comes up several times counts once
