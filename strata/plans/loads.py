@@ -50,6 +50,8 @@ DELIVERED_FILES = {
 }
 
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
+# The manifest that says which version of each gold object is current.
+STAR_MANIFEST = "star_versions"
 
 
 def _report(spark: SparkSession, results: list[LoadResult], rows_name: str) -> DataFrame:
@@ -58,22 +60,24 @@ def _report(spark: SparkSession, results: list[LoadResult], rows_name: str) -> D
 
 
 def replace_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_id: str,
-                max_parallel: int = 4, together: bool = False) -> list[LoadResult]:
+                max_parallel: int = 4, group: str | None = None) -> list[LoadResult]:
     """Refresh the tables of one layer, several Spark jobs at a time.
 
     The tables do not depend on each other, so their jobs are submitted from a
     few driver threads and share the cluster; results keep the input order.
-    If one fails, the error is raised after the others have finished, and the
-    failed table keeps its previous rows. With ``together`` all tables keep them:
-    readers see the new versions only once every one of them is written.
+    If one fails, the error is raised after the others have finished, and all
+    tables keep their previous rows: readers see new versions only once every one
+    of them is written. Tables of a ``group`` then change in a single step.
     """
     wh.ensure_layer(layer)
     # Job groups and other local properties of the caller follow into the threads.
-    replace = inheritable_thread_target(wh.spark)(wh.write if together else wh.replace)
+    write = inheritable_thread_target(wh.spark)(wh.write)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
-        futures = [pool.submit(replace, layer, name, df, run_id) for name, df in tables.items()]
+        futures = [pool.submit(write, layer, name, df, run_id, group is not None) for name, df in tables.items()]
         results = [f.result() for f in futures]
-    if together:
+    if group:
+        wh.show_group(group, results, run_id)
+    else:
         for result in results:
             wh.show(result)
     return results
@@ -122,9 +126,8 @@ def bronze_load_csv(spark: SparkSession, source_dir: str, warehouse: Warehouse |
         # and Spark refuses a query that reads nothing but the raw-line column.
         rejects[f"{name}_rejects"] = (parsed.filter(F.col(CORRUPT).isNotNull())
                                       .select(*cols, F.col(CORRUPT).alias("line")))
-    loaded = replace_all(wh, "bronze", good, run_id)
-    rejected = {r.name: r.rows for r in replace_all(wh, "bronze", rejects, run_id)}
-    rows = [(r.name, r.rows, rejected[f"{r.name}_rejects"], float(r.seconds)) for r in loaded]
+    loaded = {r.name: r for r in replace_all(wh, "bronze", good | rejects, run_id)}
+    rows = [(n, loaded[n].rows, loaded[f"{n}_rejects"].rows, float(loaded[n].seconds)) for n in FEEDS]
     return spark.createDataFrame(
         rows, "table_name string, rows_loaded bigint, rows_rejected bigint, load_seconds double")
 
@@ -191,14 +194,18 @@ def gold_build(spark: SparkSession, warehouse: Warehouse | None = None,
     wh = warehouse or Warehouse(spark)
     run_id = run_id or new_run_id()
     star = build_star(silver_tables(wh), num_partitions)
-    results = replace_all(wh, "gold", star.objects(), run_id, together=True)
-    written = {name: wh.table("gold", name) for name in GOLD_OBJECTS}
-    publish(written)
-    published = Star(written["dim_customers"], written["dim_products"], written["fact_sales"],
-                     results[0].rows, results[1].rows)
+    published, results = _written_star(wh, star, run_id)
     return GoldBuild(published, results)
 
 
+def _written_star(wh: Warehouse, star: Star, run_id: str) -> tuple[Star, list[LoadResult]]:
+    """``star`` written, published and read back: exactly these versions, whatever is published later."""
+    results = replace_all(wh, "gold", star.objects(), run_id, group=STAR_MANIFEST)
+    written = {r.name: wh.spark.read.parquet(r.location) for r in results}
+    publish(written)
+    return Star(*(written[name] for name in GOLD_OBJECTS), results[0].rows, results[1].rows), results
+
+
 def publish(objects: dict[str, DataFrame]) -> None:
     """Expose DataFrames under their names for SQL queries in this session."""
     for name, df in objects.items():
@@ -215,12 +222,7 @@ def publish_gold(star: Star, materialize: bool = False, warehouse: Warehouse | N
     if not materialize:
         publish(star.objects())
         return star
-    wh = warehouse or Warehouse(star.fact_sales.sparkSession)
-    replace_all(wh, "gold", star.objects(), new_run_id(), together=True)
-    written = {name: wh.table("gold", name) for name in GOLD_OBJECTS}
-    publish(written)
-    return Star(written["dim_customers"], written["dim_products"], written["fact_sales"],
-                star.customer_rows, star.product_rows)
+    return _written_star(warehouse or Warehouse(star.fact_sales.sparkSession), star, new_run_id())[0]
 
 
 def gold_report(spark: SparkSession, build: GoldBuild) -> DataFrame:
@@ -273,6 +275,25 @@ def incremental_refresh(spark: SparkSession, deliveries: dict[str, DataFrame], w
                                  "layer string, name string, rows bigint")
 
 
+def stored_rows(wh: Warehouse, layer: str, name: str) -> int:
+    """Rows in all data files stored for a table, superseded versions included."""
+    return wh.spark.read.parquet(os.path.join(wh.root, layer, name)).count()
+
+
+def refresh_and_clean(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: dt.datetime | None = None,
+                      times: int = 1) -> DataFrame:
+    """``warehouse_refresh`` as often as asked, then without the versions that these runs superseded.
+
+    Reports the rows of every table beside the rows its files still hold.
+    """
+    for _ in range(times):
+        report = warehouse_refresh(spark, source_dir, wh, as_of)
+    wh.remove_superseded()
+    rows = [(layer, name, wh.table(layer, name).count(), stored_rows(wh, layer, name))
+            for layer, name, _ in report.collect()]
+    return spark.createDataFrame(rows, "layer string, name string, rows bigint, stored_rows bigint")
+
+
 # Audits --------------------------------------------------------------------
 
 def silver_audit(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

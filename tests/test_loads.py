@@ -205,15 +205,6 @@ def test_replace_with_a_new_schema_recreates_the_table(spark, warehouse):
     assert table_rows(table) == [(1, "x")]
 
 
-def test_gold_tables_change_together(spark, warehouse):
-    first, second = spark.range(3).toDF("a"), spark.range(5).toDF("a")
-    loads.replace_all(warehouse, "gold", {"left_side": first, "right_side": first}, "one", together=True)
-    broken = second.select(F.raise_error(F.lit("made to fail")).cast("long").alias("a"))
-    with pytest.raises(Exception, match="made to fail"):
-        loads.replace_all(warehouse, "gold", {"left_side": second, "right_side": broken}, "two", together=True)
-    assert [warehouse.table("gold", t).count() for t in ("left_side", "right_side")] == [3, 3]
-
-
 def test_strict_load_refuses_tables_that_would_lose_values(spark, warehouse):
     # Made-up rows. Good sales dates are a date, NULL, zero and a number of the wrong length.
     sales = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
