@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.conform import conform_report
 from strata.operators.cleanse import current_rows
-from strata.plans import checks, customers_and_baskets, deliveries, loads, reports, segments, silver, stored_silver
+from strata.plans import (checks, customer_history as history, customers_and_baskets, deliveries, gold_changes, loads,
+                          orphan_matches, reports, segments, silver, stored_silver)
 from strata.plans import gold
 from strata.plans.gold import Star, build_star
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources.feeds import read_feed, read_feeds
-from strata.sources.warehouse import Warehouse
+from strata.session import warehouse_root
+from strata.sources.warehouse import Warehouse, new_run_id
 
 
 def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -288,6 +290,43 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
         current_rows(silver.silver_products(_feed(spark, source_dir, "crm_prd_info")), "prd_end_dt"))
 
 
+def revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_subtotals(star_from_feeds(spark, source_dir))
+
+
+def next_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_and_baskets.next_purchases(
+        silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details")),
+        current_rows(silver.silver_products(_feed(spark, source_dir, "crm_prd_info")), "prd_end_dt"),
+        _feed(spark, source_dir, "crm_cust_info"))
+
+
+def active_customers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers from gold table ``customer_months``, which holds one sketch per month."""
+    wh = Warehouse(spark)
+    wh.replace("gold", "customer_months", reports.monthly_customer_sketches(
+        silver.cleanse_sales(_feed(spark, source_dir, "crm_sales_details"))))
+    return reports.active_customers_by_period(wh.table("gold", "customer_months"))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles and their periods, from the customer master and all its later deliveries."""
+    sent = _deliveries(spark, source_dir)["crm_cust_info"].drop("delivery_id", "batch_no")
+    return history.customer_history(_feed(spark, source_dir, "crm_cust_info").unionByName(sent))
+
+
+def orphan_key_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orphan_matches.orphan_key_matches(silver.build_silver(read_feeds(spark, source_dir), materialize=False))
+
+
+def refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold_changes.refresh_changes(read_feeds(spark, source_dir), _deliveries(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold_changes.revenue_reconciliation(read_feeds(spark, source_dir))
+
+
 # Loads and audits ----------------------------------------------------------
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,6 +357,12 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.incremental_refresh(spark, _deliveries(spark, source_dir), wh, DEFAULT_AS_OF)
 
 
+def warehouse_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three refreshes of a warehouse of its own, then without the versions they superseded."""
+    wh = Warehouse(spark, os.path.join(warehouse_root(spark), f"refreshed-{new_run_id()}"))
+    return loads.refresh_and_clean(spark, source_dir, wh, DEFAULT_AS_OF, times=3)
+
+
 def csv_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole warehouse from the delivered CSV files under ``source_dir``, stamped with the current time."""
     return loads.warehouse_refresh(spark, source_dir, Warehouse(spark), feed_format="csv")
@@ -383,3 +428,8 @@ def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_latest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.streaming.customers import stream_latest_customers
     return stream_latest_customers(spark, source_dir)
+
+
+def sales_delivery_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.streaming.deliveries import stream_sales_deliveries
+    return stream_sales_deliveries(spark, source_dir)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import asc, next_in_order
@@ -28,3 +29,18 @@ def derive_end_dates(df: DataFrame, keys: Sequence[str], start_col: str, tiebrea
     with_next = next_in_order(base, list(keys), order, {start_col: _NEXT}, num_partitions)
     return with_next.select(*[F.col(f"`{c}`") for c in base.columns],
                             F.date_sub(_NEXT, 1).alias(end_col))
+
+
+def validity_periods(versions: DataFrame, key: str, values: Sequence[str], start: str, end: str) -> DataFrame:
+    """Merge the successive versions of each ``key`` that are equal in ``values`` into periods.
+
+    ``versions`` has one row per ``key`` and date ``start``. A period begins with its first version and ends
+    (``end``) the day before the next one begins; the last stays open. Values that return after others begin a
+    new period. A version without a date counts only if its key has no dated one. A key has at most one version a
+    day, so its rows fit one task however often they were delivered.
+    """
+    in_order, whole = Window.partitionBy(key).orderBy(start), Window.partitionBy(key)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in values])
+    known = versions.withColumn("__newest", F.max(start).over(whole)).where(F.col(start).isNotNull() | F.col("__newest").isNull())
+    begun = (known.withColumn("__begins", (F.row_number().over(in_order) == 1) | ~same).where("__begins"))
+    return begun.select(key, *values, start, F.date_sub(F.lead(start).over(in_order), 1).alias(end))

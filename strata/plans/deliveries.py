@@ -22,7 +22,7 @@ RECORD_DATES = {
 }
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+def same_row(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """All ``columns`` equal, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
@@ -33,8 +33,8 @@ def new_rows(feed: DataFrame, deliveries: DataFrame, columns: list[str]) -> Data
     This gives what applying the batches one by one in ascending order would add, in one pass.
     """
     first = deliveries.groupBy(*columns).agg(F.min("batch_no").alias("first_batch"))
-    fresh = first.join(feed, _same(first, feed, columns), "left_anti")
-    joined = deliveries.join(fresh, _same(deliveries, fresh, columns)
+    fresh = first.join(feed, same_row(first, feed, columns), "left_anti")
+    joined = deliveries.join(fresh, same_row(deliveries, fresh, columns)
                              & (deliveries["batch_no"] == fresh["first_batch"]), "left_semi")
     return joined.select(*columns)
 
@@ -63,7 +63,7 @@ def stale_rows(name: str, feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     stale = (delivered.join(newest, (delivered[key] == newest["k"]) & (delivered["batch_no"] == newest["b"]))
              .filter(F.col("record_date") < F.col("newest_loaded")).drop("k", "b"))
     first = rows.groupBy(*columns).agg(F.min(F.coalesce("batch_no", F.lit(-2**63))).alias("first_batch"))
-    return stale.join(first, _same(stale, first, columns), "left").select(
+    return stale.join(first, same_row(stale, first, columns), "left").select(
         F.lit(name).alias("feed"), "delivery_id", "batch_no", stale[key].cast("string").alias("record_key"),
         "record_date", "newest_loaded", (F.col("first_batch") < F.col("batch_no")).alias("resent"))
 

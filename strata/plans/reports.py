@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import fits_broadcast
@@ -116,6 +116,19 @@ def revenue_by_dimensions(star: Star) -> DataFrame:
         F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
 
 
+def revenue_subtotals(star: Star) -> DataFrame:
+    """``revenue_by_dimensions`` with the subtotals of every mix of its three dimensions, and the grand total.
+
+    ``level`` names the dimensions a row is broken down by; the others are NULL there. Subtotals are made of the
+    grouped revenue, so sales are read and joined once.
+    """
+    by = ("product_line", "category", "country")
+    level = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, c) for c in by])
+    return revenue_by_dimensions(star).cube(*by).agg(
+        level.alias("level"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")).select(
+        "level", *by, "revenue", "lines")
+
+
 def sales_performance(fact: DataFrame) -> DataFrame:
     """Distinct orders, units, revenue and average unit price per order month.
 
@@ -226,6 +239,29 @@ def approx_monthly_customers(silver_sales: DataFrame, rsd: float = 0.01) -> Data
         F.approx_count_distinct("sls_cust_id", rsd).cast("double").alias("customers"))
 
 
+#: Precision of the monthly customer sketches: a standard error of 0.8 % at 16 KB each.
+SKETCH_BITS = 14
+
+
+def monthly_customer_sketches(silver_sales: DataFrame) -> DataFrame:
+    """A distinct-count sketch of the buying customers of each order month: month (its first day) and sketch."""
+    rows = silver_sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    return rows.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
+        F.hll_sketch_agg("sls_cust_id", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def active_customers_by_period(sketches: DataFrame) -> DataFrame:
+    """Approximate number of buying customers in every range of months, from the months' sketches alone.
+
+    For each first month the sketches are merged month by month, and every step answers one range.
+    """
+    first = sketches.select(F.col("month").alias("from_month"))
+    ranges = first.join(sketches, F.col("from_month") <= F.col("month"))
+    up_to = Window.partitionBy("from_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.select("from_month", F.col("month").alias("to_month"),
+                         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(up_to)).cast("double").alias("customers"))
+
+
 def approx_sales_amount_quantiles(silver_sales: DataFrame,
                                   quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
                                   accuracy: int = 10_000) -> DataFrame:
@@ -277,6 +313,14 @@ JOIN dim_products p ON f.product_key = p.product_key
 JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY p.product_line, p.category, c.country""")
 
+REVENUE_SUBTOTALS_SQL = gold_sql("""
+SELECT concat_ws(', ', CASE WHEN grouping(p.product_line) = 0 THEN 'product_line' END,
+                 CASE WHEN grouping(p.category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(c.country) = 0 THEN 'country' END) AS level,
+       p.product_line, p.category, c.country, CAST(sum(f.sales_amount) AS BIGINT) AS revenue, count(*) AS lines
+FROM fact_sales f JOIN dim_products p USING (product_key) JOIN dim_customers c USING (customer_key)
+GROUP BY CUBE (p.product_line, p.category, c.country)""")
+
 CUSTOMER_SEGMENTS_SQL = gold_sql("""
 SELECT gender, marital_status, age_band, order_band,
        count(*) AS customers, CAST(sum(revenue) AS BIGINT) AS revenue

@@ -49,6 +49,9 @@ DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 12, 0, 0)
 CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
                      "cst_gndr", "cst_create_date")
 
+# Product columns that order versions of one key with the same start date.
+PRODUCT_TIEBREAK = ("prd_id", "prd_nm", "prd_cost", "prd_line")
+
 # Oldest birthdate kept, in years before the load time.
 MAX_AGE_YEARS = 100
 
@@ -95,13 +98,13 @@ def customer_dedup_preview(raw: DataFrame) -> DataFrame:
         "cst_create_date")
 
 
-def cleanse_customers(latest: DataFrame) -> DataFrame:
-    """Trim names and spell out codes of already de-duplicated customer rows."""
+def cleanse_customers(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim names and spell out codes of already de-duplicated customer rows; columns to ``keep`` follow unchanged."""
     return trim_columns(latest, CUSTOMER_NAMES).select(
         "cst_id", "cst_key", "cst_firstname", "cst_lastname",
         map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         map_codes("cst_gndr", CRM_GENDER).alias("cst_gndr"),
-        "cst_create_date",
+        "cst_create_date", *keep,
     )
 
 
@@ -114,8 +117,8 @@ def silver_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
     """All product versions with split keys, default cost, line label and validity dates.
 
     A version ends the day before the next version of the same full raw key
-    starts (versions ordered by start date, NULL first, then ``prd_id``); the
-    last version stays open. The feed's own end date is not trusted. The key is
+    starts (versions ordered by start date, NULL first, then ``prd_id``, then the
+    other columns, so that the order is always the same); the last version stays open. The feed's own end date is not trusted. The key is
     split after the history is derived, so a product number listed under two
     category prefixes keeps two histories.
     """
@@ -123,7 +126,7 @@ def silver_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
         "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
         parse_iso_date("prd_start_dt").alias("prd_start_dt"),
     )
-    history = derive_end_dates(typed, ["prd_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
+    history = derive_end_dates(typed, ["prd_key"], "prd_start_dt", PRODUCT_TIEBREAK, "prd_end_dt")
     split = split_composite_key(history, "prd_key", PRODUCT_KEY_PARTS)
     filled = fill_defaults(split, {"prd_cost": "0"})
     return filled.select(
@@ -173,8 +176,8 @@ def silver_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, *,
     return cleanse_sales(source).select("*", stamp(as_of))
 
 
-def cleanse_sales(raw: DataFrame) -> DataFrame:
-    """Silver sales columns without the load stamp (two projections, no shuffle).
+def cleanse_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver sales columns without the load stamp (two projections, no shuffle); columns to ``keep`` follow unchanged.
 
     The texts are parsed once in a first projection and the repairs read the
     parsed values, so each regex runs once per value and the plan stays small
@@ -188,14 +191,14 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
         parse_compact_date("sls_due_dt").alias("sls_due_dt"),
         parse_int("sls_sales").alias("__a"),
         parse_int("sls_quantity").alias("sls_quantity"),
-        parse_int("sls_price").alias("__p"),
+        parse_int("sls_price").alias("__p"), *keep,
     )
     amount, price = repaired_sales(F.col("__a"), F.col("sls_quantity"), F.col("__p"))
     return parsed.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         to_int32(amount).alias("sls_sales"),
         "sls_quantity",
-        to_int32(price).alias("sls_price"),
+        to_int32(price).alias("sls_price"), *keep,
     )
 
 
@@ -276,7 +279,7 @@ def _silver_cte_sql():
          {sql_code('prd_line', PRODUCT_LINE)} AS prd_line,
          prd_start_dt,
          CAST(lead(prd_start_dt) OVER (PARTITION BY raw_key
-              ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC) - INTERVAL 1 DAY AS DATE)
+              ORDER BY prd_start_dt ASC NULLS FIRST, {", ".join(f"{c} ASC NULLS FIRST" for c in PRODUCT_TIEBREAK)}) - INTERVAL 1 DAY AS DATE)
            AS prd_end_dt,
          {AS_OF_SQL} AS dwh_create_date
   FROM (SELECT prd_id, prd_key AS raw_key, prd_nm, prd_cost, prd_line,
