@@ -18,7 +18,7 @@ from strata.operators.cleanse import current_rows
 from strata.plans import (checks, customer_history as history, customers_and_baskets, deliveries, gold_changes, loads,
                           orphan_matches, reports, segments, silver, stored_silver)
 from strata.plans import gold
-from strata.plans.gold import Star, build_star
+from strata.plans.gold import Star, build_star, query_star
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources.feeds import read_feed, read_feeds
 from strata.session import warehouse_root
@@ -41,6 +41,11 @@ def star_from_feeds(spark: SparkSession, source_dir: str) -> Star:
                                           materialize=False))
 
 
+def _report_star(spark: SparkSession, source_dir: str) -> Star:
+    """The star schema for a report over the raw feeds, which shows no surrogate keys."""
+    return query_star(silver.build_silver(read_feeds(spark, source_dir), DEFAULT_AS_OF, materialize=False))
+
+
 # Raw checks ----------------------------------------------------------------
 
 def customer_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,27 +231,27 @@ def namesake_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_category(star_from_feeds(spark, source_dir))
+    return reports.revenue_by_category(_report_star(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(star_from_feeds(spark, source_dir))
+    return reports.top_customers(_report_star(spark, source_dir))
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_sales(star_from_feeds(spark, source_dir).fact_sales)
+    return reports.monthly_sales(_report_star(spark, source_dir).fact_sales)
 
 
 def revenue_by_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_dimensions(star_from_feeds(spark, source_dir))
+    return reports.revenue_by_dimensions(_report_star(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_segments(star_from_feeds(spark, source_dir))
+    return reports.customer_segments(_report_star(spark, source_dir))
 
 
 def sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_performance(star_from_feeds(spark, source_dir).fact_sales)
+    return reports.sales_performance(_report_star(spark, source_dir).fact_sales)
 
 
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,7 +296,7 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_subtotals(star_from_feeds(spark, source_dir))
+    return reports.revenue_subtotals(_report_star(spark, source_dir))
 
 
 def next_purchases(spark: SparkSession, source_dir: str) -> DataFrame:

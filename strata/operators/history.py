@@ -14,7 +14,7 @@ _NEXT = "__strata_next_start"
 
 
 def derive_end_dates(df: DataFrame, keys: Sequence[str], start_col: str, tiebreak: Sequence[str],
-                     end_col: str, num_partitions: int | None = None) -> DataFrame:
+                     end_col: str, num_partitions: int | None = None, in_place: bool = False) -> DataFrame:
     """Close each version the day before the next version of the same key starts.
 
     Versions of a key are ordered by ``start_col`` (NULL first) and then the
@@ -22,10 +22,15 @@ def derive_end_dates(df: DataFrame, keys: Sequence[str], start_col: str, tiebrea
     Any end date already in ``df`` is replaced. Versions sharing a start date
     get an end before their start, which ``product_version_overlaps`` reports.
     The next version is found through a global index, so one key with a huge
-    history is not sorted inside a single task.
+    history is not sorted inside a single task. ``in_place`` sorts each key's
+    versions in a task instead, which needs no checkpoint: for queries over tables
+    whose keys have few versions.
     """
     order = [asc(start_col)] + [asc(c) for c in tiebreak]
     base = df.drop(end_col) if end_col in df.columns else df
+    if in_place:
+        following = F.lead(start_col).over(Window.partitionBy(*keys).orderBy(*order))
+        return base.withColumn(end_col, F.date_sub(following, 1))
     with_next = next_in_order(base, list(keys), order, {start_col: _NEXT}, num_partitions)
     return with_next.select(*[F.col(f"`{c}`") for c in base.columns],
                             F.date_sub(_NEXT, 1).alias(end_col))

@@ -46,10 +46,10 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Indexed:
-    """A DataFrame with a dense index column, and its exact row count."""
+    """A DataFrame with a key column, and its exact row count if it was numbered."""
 
     df: DataFrame
-    rows: int
+    rows: int | None
 
 
 def asc(c: Column | str) -> Column:
@@ -75,8 +75,9 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str,
     checkpoint_dir(spark)
     # Rows equal in every sort column are interchangeable; a per-row salt as the
     # last sort column spreads a large group of them over several range
-    # partitions instead of one.
-    salted = df.select("*", F.xxhash64(F.spark_partition_id(),
+    # partitions instead of one. Rows are sorted first, so that a task that runs
+    # again gives equal rows the same salts, in whatever order they reach it.
+    salted = df.sortWithinPartitions(*order).select("*", F.xxhash64(F.spark_partition_id(),
                                        F.monotonically_increasing_id()).alias(_SALT))
     full_order = list(order) + [F.col(_SALT)]
     if num_partitions:

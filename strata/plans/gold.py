@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.codes import prefer_source
@@ -35,13 +35,13 @@ FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sh
 
 @dataclass(frozen=True)
 class Star:
-    """The three gold objects and the exact row counts of the dimensions."""
+    """The three gold objects and, if known, the exact row counts of the dimensions."""
 
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
-    customer_rows: int
-    product_rows: int
+    customer_rows: int | None = None
+    product_rows: int | None = None
 
     def objects(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
@@ -145,6 +145,24 @@ def build_star(silver: dict[str, DataFrame], num_partitions: int | None = None)
     return Star(customers.df, products.df, fact, customers.rows, products.rows)
 
 
+def _told_apart(rows: DataFrame, business_key: str, name: str) -> Indexed:
+    """``rows`` with a key that is unique but no number: the business key, and a row's place among those that share it."""
+    place = F.row_number().over(Window.partitionBy(business_key).orderBy(*[asc(c) for c in rows.columns]))
+    return Indexed(rows.select(F.struct(F.col(business_key).alias("id"), place.alias("n")).alias(name), *rows.columns), None)
+
+
+def query_star(silver: dict[str, DataFrame]) -> Star:
+    """The star schema for a single query that joins on its keys without showing them.
+
+    Dense surrogate keys need every dimension row numbered and checkpointed. A report drops the keys, so here they
+    are made of the business keys, row by row, and nothing is written before the query runs.
+    """
+    customers = _told_apart(customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+                            "customer_id", "customer_key")
+    products = _told_apart(product_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "product_number", "product_key")
+    return Star(customers.df, products.df, fact_sales(silver["crm_sales_details"], products, customers))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 def _gold_cte_sql() -> dict[str, str]:

@@ -113,20 +113,21 @@ def silver_customers(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
     return audit_stamp(cleanse_customers(latest_customers(raw)), as_of)
 
 
-def silver_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, *, materialize: bool = True) -> DataFrame:
     """All product versions with split keys, default cost, line label and validity dates.
 
     A version ends the day before the next version of the same full raw key
     starts (versions ordered by start date, NULL first, then ``prd_id``, then the
     other columns, so that the order is always the same); the last version stays open. The feed's own end date is not trusted. The key is
     split after the history is derived, so a product number listed under two
-    category prefixes keeps two histories.
+    category prefixes keeps two histories. ``materialize=False`` derives the
+    history within the query, without a checkpoint (see ``derive_end_dates``).
     """
     typed = raw.select(
         "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
         parse_iso_date("prd_start_dt").alias("prd_start_dt"),
     )
-    history = derive_end_dates(typed, ["prd_key"], "prd_start_dt", PRODUCT_TIEBREAK, "prd_end_dt")
+    history = derive_end_dates(typed, ["prd_key"], "prd_start_dt", PRODUCT_TIEBREAK, "prd_end_dt", in_place=not materialize)
     split = split_composite_key(history, "prd_key", PRODUCT_KEY_PARTS)
     filled = fill_defaults(split, {"prd_cost": "0"})
     return filled.select(
@@ -243,7 +244,7 @@ def build_silver(feeds: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF
     """
     return {
         "crm_cust_info": silver_customers(feeds["crm_cust_info"], as_of),
-        "crm_prd_info": silver_products(feeds["crm_prd_info"], as_of),
+        "crm_prd_info": silver_products(feeds["crm_prd_info"], as_of, materialize=materialize),
         "crm_sales_details": silver_sales(
             feeds["crm_sales_details"], as_of,
             spread_by=None if materialize else SALES_LOOKUP_KEYS),

@@ -34,7 +34,7 @@ def feed_glob(source_dir: str, name: str) -> str:
 
 def spread(df: DataFrame, min_partitions: int | None = None,
            by: Sequence[str] | None = None) -> DataFrame:
-    """Hash the rows over at least ``min_partitions`` tasks when the scan has fewer.
+    """Hash the rows over ``min_partitions`` tasks (default: one per core) when a single task would scan them all.
 
     A Parquet file is split by row group, so a feed written as one large row
     group is scanned by one task and every expression applied to it runs
@@ -45,14 +45,12 @@ def spread(df: DataFrame, min_partitions: int | None = None,
     all columns reads every column, so where a query needs only some columns,
     pass ``by``: columns every such query reads, so pruning still reaches the
     scan. Even a hot value of ``by`` leaves no task larger than the unspread
-    scan. A scan that already has enough splits (the normal case for large,
-    well-written input) and a streaming input are returned unchanged.
+    scan. A scan with several splits (the normal case for large, well-written
+    input) and a streaming input are returned unchanged.
     """
-    if df.isStreaming:
+    if df.isStreaming or df.rdd.getNumPartitions() > 1:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
     cols = list(by) if by else df.columns
     return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
 
