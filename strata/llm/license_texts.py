@@ -1,8 +1,5 @@
 """Known licence texts and the notices by which works name their licence."""
 
-PERMISSIVE_END = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
-THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"""
-
 ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
@@ -38,7 +35,8 @@ persons to whom the Software is furnished to do so, subject to the following con
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
 
-""" + PERMISSIVE_END + """ AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
 ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
 DEALINGS IN THE SOFTWARE.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -56,6 +54,23 @@ products derived from this software without specific prior written permission.
 """ + BSD_END,
 }
 
+#: SPDX identifier of longer licences and the SHA-256 of their complete texts in canonical form.
+LONG_LICENSES = {
+    "Apache-2.0": "cd264b0a4283e71bd0a18e33afd4ad86b5ea9ef0f6e8fac8b03c2d02a026c7c7",
+    "Artistic-1.0-Perl": "b4afa077d253371bcb30944c7a16b4385d4d6a3a4220363535165a4734387bae",
+    "CC0-1.0": "2106cd4f7c9f6d4a9e5f54c911e4ff372736db5467794e4b89bcea996afde21c",
+    "GFDL-1.2-only": "2571514419b03e83e7ed91b7c676e655dff276f8c8f6df5d1adb1deccd3ac72d",
+    "GFDL-1.3-only": "2a4c5405e7b7e7a7174fd452baa7affa7bf64459b479abcd366833d27ab6cb06",
+    "GPL-1.0-only": "dcaed0a1339d5df23af0df7988f9a4094490f7be57bf99e7ade811de3351656d",
+    "GPL-2.0-only": "29c781c1bb5cfa33259c972f7a5d81accdc4c6749b6edd46b1773fb2be0c2c3e",
+    "GPL-3.0-only": "a0cff7c2d78ef5c5efb0390d82314fc5530656439508193eaf3c0e60491e6d26",
+    "LGPL-2.0-only": "41e812bc7f7e722920e0118340d2470ee1009174cbf9f2baa962556c286575ed",
+    "LGPL-2.1-only": "7e125e82dd44641085c9a5d4eef7e13ed3262cc816b38d8318eed4a5fe112fbb",
+    "LGPL-3.0-only": "828c3944cde1fc14c68737c9be14d8d0f4f13ab980f8a72364a0e64f72965525",
+    "MPL-1.1": "720ee45f957294e29fe11e700dac8c11e40aa6ce8893aea7bee0f4384210fb2b",
+    "MPL-2.0": "f44cf845165e1ecc589251d90d1d38a23b77c781f0f2bb8d2abe6d0d501f3177",
+}
+
 #: Notices, each a whole line or a whole text.
 NOTICES = {
     "Released under the MIT License.": "MIT",

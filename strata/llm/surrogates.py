@@ -6,8 +6,12 @@ digit where there was one. A surrogate depends on the entity and a secret key on
 the same one in every document, and a name keeps its surname in "Mrs Ada Hill" and "Mrs Hill".
 
 Distinct entities are checked against each other over the whole corpus: where two would get the same
-surrogate, or a surrogate is a real entity, one draws again, with a longer name if need be, until all
-differ. Texts are shuffled once, to meet their replacements.
+surrogate, or a surrogate is a real entity, one draws again until all differ. Later draws are longer, so that
+there are always enough of them; network addresses can't grow and draw from all numbers instead. Texts are
+shuffled once, to meet their replacements.
+
+A name is found by the title before it. The same full name without a title is replaced too, wherever it
+stands in that text. Names that no title in the text introduces stay.
 
 Odd input: null texts stay null; texts without entities stay as they are; repeated rows are treated
 alike; an empty table gives an empty result.
@@ -45,25 +49,39 @@ ENTITIES = re.compile("|".join((
     r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?P<secret>(?<![0-9A-Za-z])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}(?![0-9A-Za-z]))",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
-    r"(?P<phone>(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d))",
-    r"(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))",
-    rf"(?P<name>\b(?P<title>{'|'.join(map(re.escape, (*MALE_TITLES, *FEMALE_TITLES)))})\.? (?P<names>{_NAME}(?: {_NAME})?)\b)",
+    r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
+    r"(?P<phone>(?<![\w(.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d))",
+    r"(?P<card>(?<!\d)(?!97[89](?:[ -]?\d){10}(?!\d))\d(?:[ -]?\d){12,18}(?!\d))",
+    rf"(?P<name>\b(?P<title>{'|'.join(map(re.escape, (*MALE_TITLES, *FEMALE_TITLES)))})\.? (?P<names>{_NAME}(?: {_NAME}){{0,2}})\b)",
 )))
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(begin, end, kind, value) of each entity. Given names and surnames are entities of their own."""
+def _parts(names: str, at: int, title: str) -> Iterator[tuple[int, int, str, str]]:
+    """The words of a name as entities of their own: given names, then the surname."""
+    words = names.split(" ")
+    for i, word in enumerate(words):
+        gender = "m" if title in MALE_TITLES else "f"
+        yield at, at + len(word), f"given-{gender}" if i < len(words) - 1 else "surname", word
+        at += len(word) + 1
+
+
+def entities(text: str) -> list[tuple[int, int, str, str]]:
+    """(begin, end, kind, value) of each entity, in order."""
+    found, titles = [], {}
     for match in ENTITIES.finditer(text):
-        kind = match.lastgroup if match["name"] is None else "name"
-        if kind != "name":
-            yield match.start(), match.end(), kind, match[0]
-            continue
-        words = match["names"].split(" ")
-        at = match.start("names")
-        for i, word in enumerate(words):
-            gender = "m" if match["title"] in MALE_TITLES else "f"
-            yield at, at + len(word), f"given-{gender}" if i < len(words) - 1 else "surname", word
-            at += len(word) + 1
+        if match["name"] is None:
+            found.append((match.start(), match.end(), match.lastgroup, match[0]))
+        else:
+            found += _parts(match["names"], match.start("names"), match["title"])
+            if " " in match["names"]:
+                titles.setdefault(match["names"], match["title"])
+    if titles:
+        taken = {begin for begin, *_ in found}
+        again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(titles, key=len, reverse=True))) + r")\b")
+        found += [part for match in again.finditer(text) if match.start() not in taken
+                  for part in _parts(match[0], match.start(), titles[match[0]])]
+        found.sort()
+    return found
 
 
 def _luhn(digits: list[int]) -> int:
@@ -81,7 +99,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         parts = [pick(SYLLABLES[script]) for _ in range((3 if kind == "surname" else 0) + attempt)]
         return "".join(parts).capitalize() if kind == "surname" else pick(GIVEN[kind[-1], script]) + "".join(parts)
     if kind == "ip":
-        ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
+        ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)} if not attempt else dict.fromkeys((1, 2, 3), range(1, 256))
         return ".".join(str(pick(ranges[len(part)])) for part in value.split("."))
     hexadecimal = kind == "secret"
     fixed_head = len(value) - len(value.split(" ")[0].split("(")[0]) if kind == "phone" else len(value)
@@ -101,6 +119,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "card" and _luhn([int(c) for c in value if c.isdigit()]) == 0:
         digits = [int(c) for c in made if c.isdigit()]
         made[-1] = str((digits[-1] - _luhn(digits)) % 10)
+    if kind == "email":
+        made[1:1] = [pick("abcdefghijklmnopqrstuvwxyz") for _ in range(attempt)]
+    elif kind != "card":
+        made += [pick("0123456789") for _ in range(attempt)]
     return "".join(made)
 
 
@@ -116,8 +138,6 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     open_, settled = known.select("kind", "value", F.lit(0).alias("attempt")), None
     while True:
         drawn = append_columns(open_, "surrogate string", build, "kind", "value", "attempt")
-        # Given names repeat among people; all else stands for one entity.
-        shared = F.col("kind").startswith("given")
         first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("owner"))
         judged = (drawn.join(first, ["kind", "surrogate"])
                   .join(known.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real")), ["kind", "surrogate"], "left"))
@@ -125,7 +145,7 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
             judged = judged.join(settled.select("kind", "surrogate", F.lit(True).alias("taken")), ["kind", "surrogate"], "left")
         else:
             judged = judged.withColumn("taken", F.lit(None).cast("boolean"))
-        free = shared | ((F.col("owner") == F.col("value")) & F.col("real").isNull() & F.col("taken").isNull())
+        free = (F.col("owner") == F.col("value")) & F.col("real").isNull() & F.col("taken").isNull()
         judged = fixed(judged.select("kind", "value", "surrogate", "attempt", free.alias("free")))
         done = judged.where("free").select("kind", "value", "surrogate")
         settled = done if settled is None else settled.union(done)

@@ -9,8 +9,8 @@ fixed number of features, so it has the same size however large the corpus is; s
 over the texts without a shuffle.
 
 Odd input: null and empty texts have no features and score the base rate; labels that are null or
-belong to no document are not used; without labelled documents of both classes fitting raises a
-``ValueError``.
+belong to no document are not used; if all labels are toxic every text scores 1, and without a toxic one 0;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -96,8 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_ro
     rows = fixed(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # max_rows pairs of 16 bytes
                  .select("label", extract("text").alias("grams")))
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        raise ValueError("fitting needs labelled documents that are toxic and some that are not")
+    if len(sizes) < 2:  # nothing to tell apart: every text scores what the labels say, or 0 without any
+        return ToxicityModel(np.zeros(1 << HASH_BITS, dtype=np.float32), 500.0 if 1.0 in sizes else -500.0)
 
     # Naive Bayes: share of each class's documents that have the n-gram, smoothed by one document.
     toxic, clean = sizes[1.0], sizes[0.0]
