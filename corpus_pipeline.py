@@ -3,6 +3,10 @@
 Quality rules first, then repeated passages, near-duplicates and benchmark leaks go, and what is left
 is encoded. Each stage takes all documents its predecessor kept and is written before the next one
 reads it, so a lost executor or a stopped run costs one stage at most.
+
+Odd input: null and empty texts have too few words for the quality rules and go in the first stage; repeated rows are
+near-duplicates, so one stays; null languages and sources are groups of their own; other columns pass through,
+but for those named like the results of the last stage, which replace them; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,6 +44,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, source_dir:
 
 def tokenisation(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Adds the token ids, their number and whether they decode to the text again."""
+    docs = docs.drop("ids", "n_tokens", "round_trip")
     path = tokenizer_path()
     decoded = bpe.decode_column(bpe.encode_column(docs, path, ids="ids"), path, ids="ids", text="__decoded")
     return decoded.select(*[F.col(f"`{c}`") for c in docs.columns], "ids", F.size("ids").alias("n_tokens"),
