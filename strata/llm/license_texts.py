@@ -56,7 +56,7 @@ products derived from this software without specific prior written permission.
 
 #: SPDX identifier of longer licences and the SHA-256 of their complete texts in canonical form.
 LONG_LICENSES = {
-    "Apache-2.0": "cd264b0a4283e71bd0a18e33afd4ad86b5ea9ef0f6e8fac8b03c2d02a026c7c7",
+    "Apache-2.0": "8e4e942e6a956e12cf4cf6b39ea046c36d8b53d6582218a1a46d98caab74708d",
     "Artistic-1.0-Perl": "b4afa077d253371bcb30944c7a16b4385d4d6a3a4220363535165a4734387bae",
     "CC0-1.0": "2106cd4f7c9f6d4a9e5f54c911e4ff372736db5467794e4b89bcea996afde21c",
     "GFDL-1.2-only": "2571514419b03e83e7ed91b7c676e655dff276f8c8f6df5d1adb1deccd3ac72d",
@@ -67,8 +67,8 @@ LONG_LICENSES = {
     "LGPL-2.0-only": "41e812bc7f7e722920e0118340d2470ee1009174cbf9f2baa962556c286575ed",
     "LGPL-2.1-only": "7e125e82dd44641085c9a5d4eef7e13ed3262cc816b38d8318eed4a5fe112fbb",
     "LGPL-3.0-only": "828c3944cde1fc14c68737c9be14d8d0f4f13ab980f8a72364a0e64f72965525",
-    "MPL-1.1": "720ee45f957294e29fe11e700dac8c11e40aa6ce8893aea7bee0f4384210fb2b",
-    "MPL-2.0": "f44cf845165e1ecc589251d90d1d38a23b77c781f0f2bb8d2abe6d0d501f3177",
+    "MPL-1.1": "3f91a6d3cc2d2838ffd49bb7f76001d91a192ddae78af59f067ed8b1845c3cf7",
+    "MPL-2.0": "adf1a53404c10ffeccea9d6ff48c48b851618d74ab1b2263ff94a06ae3b7c46e",
 }
 
 #: Notices, each a whole line or a whole text.

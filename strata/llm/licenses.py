@@ -25,7 +25,7 @@ EQUIVALENT = {
     "https:": "http:", "favour": "favor", "merchantibility": "merchantability", "organisation": "organization",
 }
 #: Copyright lines, and the numbers before items of a list, wherever lines break.
-LINES = (r"(?m)^[ \t*#/]*(?:(?:portions )?(?:copyright\b(?=.*(?:\(c\)|©|[0-9]{4}|<year>)).*|©.*|\(c\) .*|all rights reserved\.?[ \t]*)$"
+LINES = (r"(?m)^[ \t*#/]*(?:(?:portions )?(?:copyright\b(?=.*(?:\(c\)|©|[0-9]{4}|<year>)).*|©.*|\(c\) (?=.*[0-9]{4}).*|all rights reserved\.?[ \t]*)$"
          r")|(?<![0-9.])[0-9]{1,2}[.)](?=\s+[\p{L}\"(])")
 #: A first line that only names a short licence.
 TITLE = (r"^\s*(?:the )?(?:mit|isc|expat|zero-clause bsd|bsd zero[- ]clause|[0-3]-clause bsd|bsd [0-3]-clause)"
