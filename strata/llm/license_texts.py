@@ -60,15 +60,15 @@ LONG_LICENSES = {
     "Artistic-1.0-Perl": "b4afa077d253371bcb30944c7a16b4385d4d6a3a4220363535165a4734387bae",
     "CC0-1.0": "2106cd4f7c9f6d4a9e5f54c911e4ff372736db5467794e4b89bcea996afde21c",
     "GFDL-1.2-only": "2571514419b03e83e7ed91b7c676e655dff276f8c8f6df5d1adb1deccd3ac72d",
-    "GFDL-1.3-only": "2a4c5405e7b7e7a7174fd452baa7affa7bf64459b479abcd366833d27ab6cb06",
+    "GFDL-1.3-only": "ff555dca8df625e6b56b6d061e1e928ff443a656f5558047bf224d1774e2b1c1",
     "GPL-1.0-only": "dcaed0a1339d5df23af0df7988f9a4094490f7be57bf99e7ade811de3351656d",
     "GPL-2.0-only": "29c781c1bb5cfa33259c972f7a5d81accdc4c6749b6edd46b1773fb2be0c2c3e",
-    "GPL-3.0-only": "a0cff7c2d78ef5c5efb0390d82314fc5530656439508193eaf3c0e60491e6d26",
+    "GPL-3.0-only": "e6bde6c8313e396fa076d7d8f5c24498286dfa2fda36b0232bd228ba3bf35c92",
     "LGPL-2.0-only": "41e812bc7f7e722920e0118340d2470ee1009174cbf9f2baa962556c286575ed",
     "LGPL-2.1-only": "7e125e82dd44641085c9a5d4eef7e13ed3262cc816b38d8318eed4a5fe112fbb",
     "LGPL-3.0-only": "828c3944cde1fc14c68737c9be14d8d0f4f13ab980f8a72364a0e64f72965525",
-    "MPL-1.1": "3f91a6d3cc2d2838ffd49bb7f76001d91a192ddae78af59f067ed8b1845c3cf7",
-    "MPL-2.0": "adf1a53404c10ffeccea9d6ff48c48b851618d74ab1b2263ff94a06ae3b7c46e",
+    "MPL-1.1": "56c4963ba3210f3bf404ffbf0bc729e17401b078c67074fb62029017e3ce8773",
+    "MPL-2.0": "020b4ec0ee41bd1e26d187a34bbaa048c717771c763534c10ea7ec361dbd6efb",
 }
 
 #: Notices, each a whole line or a whole text.

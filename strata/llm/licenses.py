@@ -24,9 +24,10 @@ EQUIVALENT = {
     "non-commercial": "noncommercial", "copyright owner": "copyright holder", "and/or": "and or", "&": " and ",
     "https:": "http:", "favour": "favor", "merchantibility": "merchantability", "organisation": "organization",
 }
-#: Copyright lines, and the numbers before items of a list, wherever lines break.
-LINES = (r"(?m)^[ \t*#/]*(?:(?:portions )?(?:copyright\b(?=.*(?:\(c\)|©|[0-9]{4}|<year>)).*|©.*|\(c\) (?=.*[0-9]{4}).*|all rights reserved\.?[ \t]*)$"
-         r")|(?<![0-9.])[0-9]{1,2}[.)](?=\s+[\p{L}\"(])")
+COPYRIGHT_LINE = (r"(?m)^[ \t*#/]*(?:(?:portions )?(?:copyright\b(?=.*(?:\(c\)|©|[0-9]{4}|<year>)).*|©.*"
+                  r"|\(c\) (?=.*[0-9]{4}).*|all rights reserved\.?[ \t]*)$)")
+#: The numbers before items of a list, wherever lines break.
+LIST_NUMBER = r"[0-9]{1,2}[.)](?=\s+[\p{L}\"(])"
 #: A first line that only names a short licence.
 TITLE = (r"^\s*(?:the )?(?:mit|isc|expat|zero-clause bsd|bsd zero[- ]clause|[0-3]-clause bsd|bsd [0-3]-clause)"
          r"(?: \"[^\"\n]*\")? licen[sc]e(?: \([a-z0-9]*\))?[ \t]*\r?\n")
@@ -34,9 +35,14 @@ TITLE = (r"^\s*(?:the )?(?:mit|isc|expat|zero-clause bsd|bsd zero[- ]clause|[0-3
 BROADCAST_ROWS = 100_000
 
 
-def canonical(text: Column) -> Column:
-    """The text without case, punctuation, title and copyright lines, list numbers and differences of spelling."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), TITLE, ""), LINES, " ")
+def canonical(text: Column, whole: Column | None = None) -> Column:
+    """The text without case, punctuation, copyright lines and differences of spelling.
+
+    Whole texts also lose a title line and list numbers; where ``whole`` is false, the text is a single line.
+    """
+    plain = F.lower(text)
+    unlisted = F.regexp_replace(F.regexp_replace(plain, TITLE, ""), LIST_NUMBER, " ")
+    plain = F.regexp_replace(unlisted if whole is None else F.when(whole, unlisted).otherwise(plain), COPYRIGHT_LINE, " ")
     for spelling, usual in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
@@ -67,7 +73,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     units = docs.select("doc_id", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))),
         F.transform(F.split("text", "\n", -1), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit"))))).alias("u"))
-    matches = (units.select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
+    matches = (units.select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit"), F.col("u.whole")), 256).alias("digest"))
                .join(digests, "digest").groupBy(F.col("doc_id").alias("id"))
                .agg(F.min(F.when(F.col("whole"), F.col("license_id"))).alias("license_id"),
                     F.sort_array(F.collect_set("license_id")).alias("notices")))
