@@ -1,7 +1,10 @@
 """Near-duplicate classes by improved consistent weighted sampling over TF-IDF shingles.
 
 A document is the weighted set of its five-word shingles: term frequency times inverse document
-frequency, so that boilerplate counts little. Consistent weighted sampling draws, for each of
+frequency, so that boilerplate counts less. Both are damped. A phrase repeated n times counts 1 + ln(n)
+times, or texts that repeat the same phrase would be alike whatever else they say. The rarest shingle
+weighs at most twice the most frequent one at any size of the corpus, or the edited copies of a text
+that is common in the corpus would differ by their few edits. Consistent weighted sampling draws, for each of
 ``SAMPLES`` random functions, one shingle such that two documents draw the same one with a probability
 equal to their weighted Jaccard similarity. The samples are banded; documents that share a band are
 candidates, and the weighted Jaccard similarity of their texts decides.
@@ -95,7 +98,7 @@ def shingle_hashes(words: bytes) -> np.ndarray:
 def weighted_shingles(words: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles in order of their hash, and their TF-IDF weights."""
     shingles, counts = np.unique(shingle_hashes(words), return_counts=True)
-    return shingles, counts * idf[(shingles & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)]
+    return shingles, (1 + np.log(counts)) * idf[(shingles & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)]
 
 
 def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -128,7 +131,7 @@ def _node_hashes(nodes: list[bytes]) -> np.ndarray:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each slot, counted over all distinct word sequences; an array of 1 MB.
+    """Damped inverse document frequency (1 to 2) of each slot, counted over all distinct word sequences; 1 MB.
 
     Only texts that may have copies are shuffled, one of each per task.
     """
@@ -166,7 +169,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     own = counted[counted["slot"] >= 0]
     found[own["slot"]] = own["n"]
     total = int(counted.loc[counted["slot"] == -1, "n"].sum())
-    return np.log1p(max(total, 1) / found).astype(np.float32)
+    rarity = np.log1p(max(total, 1) / found) / np.log1p(max(total, 1))
+    return (1 + rarity).astype(np.float32)
 
 
 def _bucket_key():
