@@ -35,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import HashFilter, append_columns, fixed, folded, slices
@@ -49,8 +49,12 @@ FREQUENCY_SLOTS = 1 << 18
 LEAST_AGREEMENT = 0.5
 #: Hubs that the members of a bucket are compared with, before the pairs left are searched exactly.
 HUB_ROUNDS = 2
+#: Rarer shingles that each shingle of a text carries along, so that a pair is found once and not per common shingle.
+KNOWN_BEFORE = 64
 #: Largest set of nodes to broadcast, at 16 bytes each; beyond it the join shuffles.
 BROADCAST_NODES = 200_000
+#: Most bytes of texts or signatures to broadcast, which spares shuffling one for each pair.
+BROADCAST_BYTES = 8 << 20
 #: Shingles sampled at a time, which bounds memory for long texts.
 BLOCK = 2048
 
@@ -179,11 +183,20 @@ def _bucket_key():
         F.xxhash64(F.lit(b), *[samples[b * ROWS + i] for i in range(ROWS)]) for b in range(BANDS)])).alias("bucket")
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """``pairs`` with ``value`` of both nodes; only the rows of ``table`` that pairs need are shuffled."""
+def _with_both(pairs: DataFrame, table: DataFrame, value: str, size: Column) -> DataFrame:
+    """``pairs`` with ``value`` of both nodes, which takes ``size`` bytes; other rows of ``table`` stay where they are."""
     needed = fixed(pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
-    rows = table.join(F.broadcast(needed) if needed.count() <= BROADCAST_NODES else needed, "node", "left_semi")
-    of = lambda name: rows.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
+    few = needed.count() <= BROADCAST_NODES
+    rows = table.join(F.broadcast(needed) if few else needed, "node", "left_semi")
+    small = False
+    if few:
+        rows = fixed(rows)
+        small = (rows.agg(F.sum(size + 16)).first()[0] or 0) <= BROADCAST_BYTES
+
+    def of(name: str) -> DataFrame:
+        side = rows.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
+        return F.broadcast(side) if small else side
+
     return pairs.join(of("node"), "node").join(of("hub"), "hub")
 
 
@@ -191,18 +204,16 @@ def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, idf) ->
     """The (node, hub) pairs whose texts have a weighted Jaccard similarity of SIMILARITY at least."""
     agree = F.aggregate(F.zip_with("node_samples", "hub_samples", lambda a, b: (a == b).cast("int")),
                         F.lit(0), lambda a, b: a + b)
-    near = fixed(_with_both(fixed(pairs), signatures, "samples")
-                 .where(agree >= LEAST_AGREEMENT * SAMPLES).select("node", "hub"))
+    near = fixed(_with_both(fixed(pairs), signatures, "samples", F.lit(4 * SAMPLES))
+                 .where(agree >= LEAST_AGREEMENT * SAMPLES).select("node", "hub").sortWithinPartitions("hub"))
 
     def build(nodes: pa.Array, hubs: pa.Array) -> list[pa.Array]:
-        similar, last, weighted = [], None, None
-        for node, hub in zip(nodes.to_pylist(), hubs.to_pylist()):
-            if hub != last:
-                last, weighted = hub, weighted_shingles(zlib.decompress(hub), idf.value)
-            similar.append(weighted_jaccard(*weighted_shingles(zlib.decompress(node), idf.value), *weighted) >= SIMILARITY)
-        return [pa.array(similar, pa.bool_())]
-
-    return (append_columns(_with_both(near, texts, "words"), "similar boolean", build, "node_words", "hub_words")
+        # Texts come up in many pairs; what is remembered lasts for one slice of a batch, which bounds it.
+        weighted = lru_cache(maxsize=None)(lambda words: weighted_shingles(zlib.decompress(words), idf.value))
+        return [pa.array([weighted_jaccard(*weighted(node), *weighted(hub)) >= SIMILARITY
+                          for node, hub in zip(nodes.to_pylist(), hubs.to_pylist())], pa.bool_())]
+
+    return (append_columns(_with_both(near, texts, "words", F.octet_length("words")), "similar boolean", build, "node_words", "hub_words")
             .where("similar").select("node", "hub"))
 
 
@@ -235,14 +246,18 @@ def _pairs_left(members: DataFrame, texts: DataFrame, idf) -> DataFrame:
         return [pa.array([s.view(np.int64) for s, _, _ in found], pa.list_(pa.int64())),
                 pa.array([n for _, n, _ in found], pa.int32()), pa.array([w for _, _, w in found], pa.float64())]
 
-    rare = fixed(append_columns(texts.join(members, "node"), "rare array<bigint>, few int, weight double", build, "words")
-                 .select("node", "root", "few", "weight", F.posexplode("rare").alias("at", "shingle")))
-    several = rare.groupBy("shingle").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("shingle")
-    rare = fixed(rare.join(several, "shingle", "left_semi"))
+    lists = fixed(append_columns(texts.join(members, "node"), "rare array<bigint>, few int, weight double", build, "words")
+                  .drop("words"))
+    several = (lists.select("root", F.explode("rare").alias("shingle")).groupBy("shingle")
+               .agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("shingle"))
+    rare = fixed(lists.select("*", F.posexplode("rare").alias("at", "shingle")).join(several, "shingle", "left_semi")
+                 .withColumn("before", F.slice("rare", F.lit(1), F.least("at", F.lit(KNOWN_BEFORE)))).drop("rare"))
     light, heavy = rare.where("at < few").alias("light"), rare.alias("heavy")
     return (light.join(heavy, (F.col("light.shingle") == F.col("heavy.shingle")) & (F.col("light.root") != F.col("heavy.root"))
                        & (F.col("light.weight") <= F.col("heavy.weight") * (1 + 1e-6))
-                       & (F.col("light.weight") >= F.col("heavy.weight") * (SIMILARITY - 1e-6)))
+                       & (F.col("light.weight") >= F.col("heavy.weight") * (SIMILARITY - 1e-6))
+                       # Texts that share a rarer shingle have met there already.
+                       & ~F.arrays_overlap("light.before", "heavy.before"))
             .select(F.least("light.node", "heavy.node").alias("node"), F.greatest("light.node", "heavy.node").alias("hub"))
             .distinct())
 

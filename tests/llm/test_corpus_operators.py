@@ -213,6 +213,43 @@ def test_near_duplicates_among_texts_of_one_template_are_found(spark, monkeypatc
     assert classes == {i: i for i in range(40)} | {40: 0}
 
 
+def test_edited_copies_of_a_text_that_fills_the_corpus_are_near_duplicates(spark):
+    common = prose(31, 200).split()
+    edited = [" ".join(common[:at] + ["edit"] + common[at + 1:]) for at in range(5, 195, 2)]
+    docs = table(spark, [*edited, *[prose(9000 + i, 60) for i in range(100)]])
+    classes = {r["doc_id"]: r["class_id"] for r in near_dup.near_duplicate_classes(docs).collect()}
+    assert classes == {i: 0 if i < len(edited) else i for i in range(len(edited) + 100)}
+
+
+def test_texts_that_repeat_one_phrase_are_no_near_duplicates(spark):
+    docs = table(spark, [prose(9500 + i, 60) + " and so it goes on" * 400 for i in range(5)])
+    classes = {r["doc_id"]: r["class_id"] for r in near_dup.near_duplicate_classes(docs).collect()}
+    assert classes == {i: i for i in range(5)}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, near_dup.BROADCAST_BYTES])
+def test_pairs_left_by_the_hubs_match_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(near_dup, "HUB_ROUNDS", 1)
+    monkeypatch.setattr(near_dup, "BROADCAST_BYTES", broadcast_bytes)
+    rng, base, texts = random.Random(7), prose(32, 150).split(), []
+    for _ in range(60):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 7)):
+            words[at] = f"edit{rng.randint(0, 3)}"
+        texts.append(" ".join(words))
+    docs = table(spark, texts)
+    idf = near_dup.inverse_frequencies(docs)
+    weighted = [near_dup.weighted_shingles(t.encode(), idf) for t in texts]
+    lowest = list(range(60))
+    for _ in range(60):
+        for i in range(60):
+            for j in range(i):
+                if lowest[i] != lowest[j] and near_dup.weighted_jaccard(*weighted[i], *weighted[j]) >= near_dup.SIMILARITY:
+                    lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    classes = {r["doc_id"]: r["class_id"] for r in near_dup.near_duplicate_classes(docs).collect()}
+    assert classes == dict(enumerate(lowest)) and len(set(lowest)) > 1
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = tokenizer_path()
     own, library, rng = bpe.ByteTransducer(bpe.json.loads(bpe.load_spec(path))), Tokenizer.from_file(path), random.Random(1)
