@@ -64,3 +64,8 @@ def test_shuffled_lookups_scan_sales_once(spark, name):
     # The second join column that spreads NULL keys must survive optimisation.
     joins = [line for line in plan.splitlines() if "SortMergeJoin [sls_" in line]
     assert joins and all("xxhash64" in line.split("], [")[0] for line in joins)
+
+
+def test_next_purchases_reads_no_sales_line_after_orders_are_in_sequence(spark):
+    """Joining the lines back by customer or product would gather those of the largest account or best seller."""
+    assert "crm_sales_details.parquet" not in physical_plan(jobs.next_purchases(spark, data_dir("sf0.001")))
