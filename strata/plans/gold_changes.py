@@ -9,16 +9,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import parse_int
 from strata.operators.joins import lookup
+from strata.operators.ordering import Indexed
 from strata.plans.deliveries import new_rows
 from strata.plans.gold import GOLD_CTES, customer_rows, gold_sql, product_rows
-from strata.plans.silver import build_silver, cleanse_sales
+from strata.plans.silver import (build_silver, cleanse_sales, silver_categories, silver_customers, silver_demographics,
+                                 silver_locations, silver_products)
 from strata.plans.sqltext import sql_int, with_ctes
 from strata.schemas import BRONZE
+from strata.session import checkpoint_dir
 
 #: Business key of each gold table.
 BUSINESS_KEYS = {"dim_customers": "customer_id", "dim_products": "product_number", "fact_sales": "order_number"}
@@ -42,16 +45,53 @@ def _times() -> F.Column:
     return F.coalesce("products_found", one) * F.coalesce("customers_found", one)
 
 
-def star_by_business_key(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The contents of the three gold tables without surrogate keys; ``copies`` says how often a row occurs."""
-    silver = build_silver(feeds, materialize=False)
-    customers = customer_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = product_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = with_matches(cleanse_sales(feeds["crm_sales_details"]), customers, products).select(
+def dimension_rows(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Both dimensions without surrogate keys, written once because several comparisons read them."""
+    customers = customer_rows(silver_customers(feeds["crm_cust_info"]), silver_demographics(feeds["erp_cust_az12"]),
+                              silver_locations(feeds["erp_loc_a101"]))
+    products = product_rows(silver_products(feeds["crm_prd_info"], materialize=False), silver_categories(feeds["erp_px_cat_g1v2"]))
+    checkpoint_dir(customers.sparkSession)
+    return {"dim_customers": customers.checkpoint(), "dim_products": products.checkpoint()}
+
+
+def moved_keys(before: DataFrame, after: DataFrame, key: str) -> Indexed:
+    """The values of ``key`` that have another number of rows in ``after`` than in ``before``, and how many they are."""
+    none, one = F.lit(0), F.lit(1)
+    rows = (before.select(F.col(key).alias("key"), one.alias("before"), none.alias("after"))
+            .unionByName(after.select(F.col(key).alias("key"), none.alias("before"), one.alias("after"))))
+    moved = (rows.where("key is not null").groupBy("key").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+             .where("before != after").select("key", F.lit(True).alias("moved")).checkpoint())
+    return Indexed(moved, moved.count())
+
+
+def touched_sales(sales: DataFrame, sent: DataFrame, products: Indexed, customers: Indexed) -> DataFrame:
+    """All raw lines of the orders that a refresh can change, with how often each occurs ``before`` and ``after`` it.
+
+    These are the orders that ``sent`` has lines of, and those with one of the ``moved_keys``. All lines are dealt out
+    by order once, as an order holds few of them; only lines of touched orders are compared or matched after that.
+    """
+    columns = BRONZE["crm_sales_details"].fieldNames()
+    lines = sales.select(*columns).unionByName(sent.select(*columns, "batch_no"), allowMissingColumns=True)
+    lines = lines.withColumn("customer", parse_int("sls_cust_id"))
+    for side, key, found in ((products, "sls_prd_key", "product_moved"), (customers, "customer", "customer_moved")):
+        lines = lookup(lines, side.df.withColumnRenamed("moved", found), key, "key", [found], side_rows=side.rows,
+                       spread_by=["sls_ord_num"])
+    hit = F.col("batch_no").isNotNull() | F.col("product_moved").isNotNull() | F.col("customer_moved").isNotNull()
+    touched = (lines.select(*columns, "batch_no", hit.alias("hit")).repartition("sls_ord_num")
+               .withColumn("touched", F.max("hit").over(Window.partitionBy("sls_ord_num"))).where("touched"))
+    # Of a row that wasn't loaded yet, the lowest batch that carries it counts.
+    loaded = F.coalesce(F.sum(F.when(F.col("batch_no").isNull(), F.col("n"))), F.lit(0))
+    return (touched.groupBy(*columns, "batch_no").agg(F.count("*").alias("n"))
+            .groupBy(*columns).agg(loaded.alias("before"), F.min_by("n", "batch_no").alias("first"))
+            .select(*columns, "before", F.when(F.col("before") > 0, F.col("before")).otherwise(F.col("first")).alias("after")))
+
+
+def fact_by_business_key(sales: DataFrame, dimensions: dict[str, DataFrame], times: str) -> DataFrame:
+    """Fact rows of raw ``sales`` with business keys; ``copies`` says how often a row occurs if its line does ``times``."""
+    matched = with_matches(cleanse_sales(sales, keep=(times,)), dimensions["dim_customers"], dimensions["dim_products"])
+    return matched.select(
         F.col("sls_ord_num").alias("order_number"), "customer_id", "product_number", "sls_order_dt", "sls_ship_dt",
-        "sls_due_dt", "sls_sales", "sls_quantity", "sls_price", _times().alias("copies"))
-    once = F.lit(1).cast("long").alias("copies")
-    return {"dim_customers": customers.select("*", once), "dim_products": products.select("*", once), "fact_sales": fact}
+        "sls_due_dt", "sls_sales", "sls_quantity", "sls_price", (_times() * F.col(times)).alias("copies"))
 
 
 def changed_keys(before: DataFrame, after: DataFrame, key: str, copies: str) -> DataFrame:
@@ -74,11 +114,18 @@ def refresh_changes(feeds: dict[str, DataFrame], deliveries: dict[str, DataFrame
     """Business keys of the gold tables whose rows change when the ``deliveries`` are loaded.
 
     Downstream copies of the star schema need to update only these. An old order changes too if its customer or
-    product becomes known.
+    product becomes known. Orders that nothing new concerns are left out before any rows are compared.
     """
-    grown = {name: feeds[name].unionByName(new_rows(feeds[name], sent, BRONZE[name].fieldNames()))
-             for name, sent in deliveries.items()}
-    before, after = star_by_business_key(feeds), star_by_business_key(feeds | grown)
+    grown = {name: feeds[name].unionByName(new_rows(feeds[name], deliveries[name], BRONZE[name].fieldNames()))
+             for name in ("crm_cust_info", "crm_prd_info")}
+    before, after = dimension_rows(feeds), dimension_rows(feeds | grown)
+    moved = {name: moved_keys(before[name], after[name], BUSINESS_KEYS[name]) for name in before}
+    sales = touched_sales(feeds["crm_sales_details"], deliveries["crm_sales_details"], moved["dim_products"],
+                          moved["dim_customers"]).checkpoint()
+    once = F.lit(1).cast("long").alias("copies")
+    before, after = ({name: rows.select("*", once) for name, rows in side.items()}
+                     | {"fact_sales": fact_by_business_key(sales, side, times)}
+                     for side, times in ((before, "before"), (after, "after")))
     return reduce(DataFrame.unionByName, [
         changed_keys(before[name], after[name], key, "copies").select(
             F.lit(name).alias("name"), F.col(key).cast("string").alias("business_key"),
