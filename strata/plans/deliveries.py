@@ -62,7 +62,10 @@ def stale_rows(name: str, feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = dated.filter(F.col("batch_no").isNotNull())
     stale = (delivered.join(newest, (delivered[key] == newest["k"]) & (delivered["batch_no"] == newest["b"]))
              .filter(F.col("record_date") < F.col("newest_loaded")).drop("k", "b"))
-    first = rows.groupBy(*columns).agg(F.min(F.coalesce("batch_no", F.lit(-2**63))).alias("first_batch"))
+    # Only contents that were delivered are asked for, so the rest of the feed goes no further.
+    first = (rows.groupBy(*columns).agg(F.min(F.coalesce("batch_no", F.lit(-2**63))).alias("first_batch"),
+                                        F.max(F.col("batch_no").isNotNull()).alias("delivered"))
+             .where("delivered"))
     return stale.join(first, same_row(stale, first, columns), "left").select(
         F.lit(name).alias("feed"), "delivery_id", "batch_no", stale[key].cast("string").alias("record_key"),
         "record_date", "newest_loaded", (F.col("first_batch") < F.col("batch_no")).alias("resent"))
