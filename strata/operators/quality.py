@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import has_padding
 from strata.operators.joins import distinct_keys, fits_broadcast, left_match
+from strata.session import checkpoint_dir
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], *, report_null: bool = True,
@@ -75,14 +76,25 @@ def missing_references(fact: DataFrame,
     the row count (or None) decides whether the key set may be broadcast. Each
     dimension is reduced to its distinct keys first, so a repeated key cannot
     multiply fact rows; every fact row appears at most once, repeats included.
+    For a dimension too large to broadcast, the distinct fact keys that it lacks
+    are looked up first. Whole fact rows meet only those, or nothing if there are none.
     """
     cols = [F.col(f"`{c}`") for c in fact.columns]
     out, missing = fact, F.lit(False)
     for i, (fk, dim, dk, rows) in enumerate(refs):
         key, hit = f"__strata_key_{i}", f"__strata_found_{i}"
-        keys = distinct_keys(dim, dk, key).withColumn(hit, F.lit(True))
-        out = left_match(out, keys, fk, key, broadcast=fits_broadcast(dim, rows), spread_by=fact.columns)
-        missing = missing | F.col(hit).isNull()
+        keys = distinct_keys(dim, dk, key)
+        if fits_broadcast(dim, rows):
+            out = left_match(out, keys.withColumn(hit, F.lit(True)), fk, key, broadcast=True)
+            missing = missing | F.col(hit).isNull()
+            continue
+        checkpoint_dir(fact.sparkSession)
+        absent = distinct_keys(fact, fk, key).join(keys, key, "left_anti").checkpoint()
+        missing = missing | F.col(f"`{fk}`").isNull()
+        if n := absent.count():
+            out = left_match(out, absent.withColumn(hit, F.lit(True)), fk, key, broadcast=fits_broadcast(absent, n),
+                             spread_by=fact.columns)
+            missing = missing | F.col(hit).isNotNull()
     return out.filter(missing).select(*cols)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from strata.operators.quality import missing_references
 from strata.plans.deliveries import stale_rows
 
 
@@ -19,3 +20,13 @@ def test_only_delivered_contents_are_looked_up(spark):
         (1, fifth, True), (2, fifth, False), (3, fifth, True)}
     filters = [line for line in stale._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
     assert any("delivered" in line for line in filters)
+
+
+def test_references_to_a_large_dimension(spark):
+    fact = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (7, "d"), (7, "d")], "k long, v string")
+    dimension = lambda keys: spark.createDataFrame([(k,) for k in keys], "id long")
+    missing = lambda keys: missing_references(fact, [("k", dimension(keys), "id", None)])
+    assert sorted(missing([1, 1, 2, None]).collect(), key=str) == [(7, "d"), (7, "d"), (None, "c")]
+    whole = missing([1, 2, 7])
+    assert whole.collect() == [(None, "c")]
+    assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()  # no key is absent, so no fact row moves
