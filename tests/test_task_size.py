@@ -11,7 +11,8 @@ from strata.session import TASK_SIZE, TASK_SIZE_CONF
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    rows = {"crm_cust_info": [(1, "AW00000001", "A", "B", "S", "M", "2020-01-01")],
+    rows = {**{name: [] for name in BRONZE},
+            "crm_cust_info": [(1, "AW00000001", "A", "B", "S", "M", "2020-01-01")],
             "crm_sales_details": [("SO1", "P", "1", "20200105", "20200106", "20200107", "5", "1", "5"),
                                   ("SO2", "P", "1", "20200305", "20200306", "20200307", "5", "1", "5")]}
     for name, values in rows.items():
@@ -31,3 +32,9 @@ def test_shuffled_tasks_are_small_unless_the_caller_chose_a_size(spark, folder,
     found = jobs.customer_retention(spark, folder).select("months_since", "customers").collect()
     assert sorted(map(tuple, found)) == [(0, 1), (2, 1)]
     assert spark.conf.get(TASK_SIZE_CONF) == used
+
+
+@pytest.mark.parametrize("name", ["fact_grain_check", "sales_performance", "customer_segments"])
+def test_queries_over_the_star_schema_have_small_tasks_too(spark, folder, name):
+    getattr(jobs, name)(spark, folder)
+    assert spark.conf.get(TASK_SIZE_CONF) == TASK_SIZE
