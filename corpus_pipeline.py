@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, line_dedup, near_dup, quality
-from strata.llm.common import read_table
+from strata.llm.common import fixed, read_table
 from strata.llm.queries import tokenizer_path
 from strata.session import checkpoint_dir
 
@@ -46,7 +46,8 @@ def tokenisation(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
     """Adds the token ids, their number and whether they decode to the text again."""
     docs = docs.drop("ids", "n_tokens", "round_trip")
     path = tokenizer_path()
-    decoded = bpe.decode_column(bpe.encode_column(docs, path, ids="ids"), path, ids="ids", text="__decoded")
+    encoded = fixed(bpe.encode_column(docs, path, ids="ids"))  # or each task would hold two Python workers with a vocabulary
+    decoded = bpe.decode_column(encoded, path, ids="ids", text="__decoded")
     return decoded.select(*[F.col(f"`{c}`") for c in docs.columns], "ids", F.size("ids").alias("n_tokens"),
                           (F.coalesce("text", F.lit("")) == F.col("__decoded")).alias("round_trip"))
 

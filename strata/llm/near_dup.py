@@ -13,8 +13,9 @@ Groups of copies are folded first: equal word sequences are one node, however ma
 Inside a bucket no pairs are emitted. Its most central node (the one with the most company over all
 bands) becomes the hub and is compared with the others. Links form classes by star contraction, and
 buckets that still hold several classes get another hub, ``HUB_ROUNDS`` in all.
-What is left then, mostly texts of one template, is settled exactly: two texts as similar as
-``SIMILARITY`` have one of their rarest shingles in common, so only those that do are compared.
+What is left then, mostly edited copies of one text, is settled exactly. All of them resemble each
+other, but two that the hub of their bucket doesn't link can only be as similar as ``SIMILARITY`` if they
+share much of what they changed against the hub, so only those that do are compared.
 
 Document frequencies are counted in ``FREQUENCY_SLOTS`` hashed slots over the distinct word sequences of
 the corpus, so that copies of a text don't make its shingles look like boilerplate. Rare
@@ -49,8 +50,8 @@ FREQUENCY_SLOTS = 1 << 18
 LEAST_AGREEMENT = 0.5
 #: Hubs that the members of a bucket are compared with, before the pairs left are searched exactly.
 HUB_ROUNDS = 2
-#: Rarer shingles that each shingle of a text carries along, so that a pair is found once and not per common shingle.
-KNOWN_BEFORE = 64
+#: Largest difference of two similar texts, as a share of their joint weight.
+DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
 #: Largest set of nodes to broadcast, at 16 bytes each; beyond it the join shuffles.
 BROADCAST_NODES = 200_000
 #: Most bytes of texts or signatures to broadcast, which spares shuffling one for each pair.
@@ -145,29 +146,38 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     hashes = append_columns(docs.select("text"), "hash bigint", identify, "text")
     copied = HashFilter(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
 
-    def part(texts: pa.Array) -> list[pa.Array]:
+    def part(texts: pa.Array) -> tuple[list[bytes], list[bytes], np.ndarray]:
         words = [folded(t) for t in texts.to_pylist()]
         nodes = [_node(t, w) for t, w in zip(texts.to_pylist(), words)]
-        several = copied.passes(_node_hashes(nodes))
+        return nodes, words, copied.passes(_node_hashes(nodes))
+
+    def build(texts: pa.Array) -> list[pa.Array]:
+        nodes, words, several = part(texts)
         return [pa.array([n if c else None for n, c in zip(nodes, several)], pa.binary()),
-                pa.array([zlib.compress(w, 1) if c else w for w, c in zip(words, several)], pa.binary())]
+                pa.array([zlib.compress(w, 1) if c else None for w, c in zip(words, several)], pa.binary())]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(sequences: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
         slots, rows = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
-        for batch in (part for whole in batches for part in slices(whole)):
-            for node, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes = shingle_hashes(zlib.decompress(words) if node else words) & np.uint64(FREQUENCY_SLOTS - 1)
-                slots[hashes.astype(np.int64)] += 1  # a slot that comes up several times counts once
-                rows += 1
+        for words in sequences:
+            slots[(shingle_hashes(words) & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)] += 1  # once, however often a slot comes up
+            rows += 1
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(slots[used], rows), pa.int64())], ["slot", "n"])
 
-    parted = append_columns(docs.select("text"), "node binary, words binary", part, "text").drop("text")
-    folded_copies = parted.where("node is not null").groupBy("node").agg(F.first("words").alias("words"))
+    def count_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part(batch.column(0)) for whole in batches for batch in slices(whole))
+        return count(w for _, words, several in parts for w, c in zip(words, several) if not c)
+
+    def count_copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(zlib.decompress(w) for whole in batches for batch in slices(whole) for w in batch.column(0).to_pylist())
+
+    texts = docs.select("text")
+    folded_copies = (append_columns(texts, "node binary, words binary", build, "text").where("node is not null")
+                     .groupBy("node").agg(F.first("words").alias("words")).select("words"))
     # One row per slot and task at most, summed before they reach the driver.
-    counted = (parted.where("node is null").mapInArrow(count, "slot int, n long")
-               .union(folded_copies.mapInArrow(count, "slot int, n long"))
+    counted = (texts.mapInArrow(count_single, "slot int, n long")
+               .union(folded_copies.mapInArrow(count_copied, "slot int, n long"))
                .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     found = np.ones(FREQUENCY_SLOTS)
     own = counted[counted["slot"] >= 0]
@@ -225,41 +235,75 @@ def weighted_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weig
     return common / total if total else 0.0
 
 
-def rarest_shingles(words: bytes, idf: np.ndarray) -> tuple[np.ndarray, int, float]:
-    """The rarest shingles of a text, how many of them count towards a larger text, and the text's weight.
+def changes(text: tuple[np.ndarray, np.ndarray], hub: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that weigh more or less in a text than in the hub, both as ``weighted_shingles``, and by how much.
 
-    Texts a and b, a not heavier than b, of SIMILARITY s share at least s of b's weight and 2s / (1 + s) of
-    a's. In one order of all shingles, the first ones that leave less than that behind must then meet.
+    The hash of a change tells apart hubs, and more from less.
+    """
+    every = np.union1d(text[0], hub[0])
+    change = np.zeros(len(every))
+    change[np.searchsorted(every, text[0])] += text[1]
+    change[np.searchsorted(every, hub[0])] -= hub[1]
+    own = np.bitwise_xor.reduce(hub[0]) + np.where(change > 0, np.uint64(1), np.uint64(0))
+    order = np.argsort(hashes := _mix(every ^ _mix(own)))
+    order = order[change[order] != 0]
+    return hashes[order].view(np.int64), np.abs(change[order])
+
+
+def telling_changes(rest: np.ndarray, total: float, weight: float, hub_weight: float) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Which changes of a text to compare: the early ones, all that count, and whether the text is far from the hub.
+
+    Let d be the weight of all changes of a text (``total``), W the text's own and c = DIFFERENCE. Texts a and b are
+    similar exactly when they differ by c (Wa + Wb) at most, so the changes they share weigh (da + db - c (Wa + Wb)) / 2 at
+    least. Of two texts that aren't linked through the hub, one is far from it: its d is above c (W + W of the hub).
+    That gives the other one's least share. ``rest`` is the weight, from each change on, of those that another text
+    may have too: the first common change comes while at least the share is left.
     """
-    shingles, weights = weighted_shingles(words, idf)
-    order = np.lexsort((shingles, -idf[(shingles & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)]))
-    reached = np.cumsum(weights[order], dtype=np.float64)
-    total = float(reached[-1])
-    needed = lambda share: int(np.searchsorted(reached, (1 - share + 1e-6) * total, side="right")) + 1
-    return shingles[order][:needed(SIMILARITY)], needed(2 * SIMILARITY / (1 + SIMILARITY)), total
+    slack = 1e-5 * (weight + hub_weight)
+    far = total > DIFFERENCE * (weight + hub_weight) - slack
+    early = rest >= (total - DIFFERENCE * (weight - hub_weight)) / 2 - slack
+    # A text near the hub weighs no more than 1 / SIMILARITY of it.
+    return early, early | (far & (rest >= total - DIFFERENCE * (weight + hub_weight / SIMILARITY) - slack)), bool(far)
 
 
 def _pairs_left(members: DataFrame, texts: DataFrame, idf) -> DataFrame:
-    """All (node, hub) pairs of different roots that can be similar, among ``members`` (node and root)."""
-    def build(words: pa.Array) -> list[pa.Array]:
-        found = [rarest_shingles(zlib.decompress(w), idf.value) for w in words.to_pylist()]
-        return [pa.array([s.view(np.int64) for s, _, _ in found], pa.list_(pa.int64())),
-                pa.array([n for _, n, _ in found], pa.int32()), pa.array([w for _, _, w in found], pa.float64())]
-
-    lists = fixed(append_columns(texts.join(members, "node"), "rare array<bigint>, few int, weight double", build, "words")
-                  .drop("words"))
-    several = (lists.select("root", F.explode("rare").alias("shingle")).groupBy("shingle")
-               .agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("shingle"))
-    rare = fixed(lists.select("*", F.posexplode("rare").alias("at", "shingle")).join(several, "shingle", "left_semi")
-                 .withColumn("before", F.slice("rare", F.lit(1), F.least("at", F.lit(KNOWN_BEFORE)))).drop("rare"))
-    light, heavy = rare.where("at < few").alias("light"), rare.alias("heavy")
-    return (light.join(heavy, (F.col("light.shingle") == F.col("heavy.shingle")) & (F.col("light.root") != F.col("heavy.root"))
-                       & (F.col("light.weight") <= F.col("heavy.weight") * (1 + 1e-6))
-                       & (F.col("light.weight") >= F.col("heavy.weight") * (SIMILARITY - 1e-6))
-                       # Texts that share a rarer shingle have met there already.
-                       & ~F.arrays_overlap("light.before", "heavy.before"))
-            .select(F.least("light.node", "heavy.node").alias("node"), F.greatest("light.node", "heavy.node").alias("hub"))
-            .distinct())
+    """All (node, hub) pairs of different roots that can be similar, among ``members`` (node, root, hub) with one hub."""
+    both = fixed(_with_both(members, texts, "words", F.octet_length("words")))
+
+    def compared(nodes: pa.Array, hubs: pa.Array) -> Iterator[tuple]:
+        weighted = lru_cache(maxsize=None)(lambda words: weighted_shingles(zlib.decompress(words), idf.value))
+        for node, hub in zip(nodes.to_pylist(), hubs.to_pylist()):
+            yield (*changes(weighted(node), weighted(hub)), *[float(weighted(t)[1].sum(dtype=np.float64)) for t in (node, hub)])
+
+    def hashes(nodes: pa.Array, hubs: pa.Array) -> list[pa.Array]:
+        return [pa.array([h for h, *_ in compared(nodes, hubs)], pa.list_(pa.int64()))]
+
+    shared = HashFilter(append_columns(both, "changes array<bigint>", hashes, "node_words", "hub_words")
+                        .select(F.explode("changes").alias("change")).groupBy("change").agg(F.count("*").alias("n"))
+                        .where("n > 1").select("change"))
+
+    def build(nodes: pa.Array, hubs: pa.Array) -> list[pa.Array]:
+        rows = []
+        for found, sizes, weight, hub_weight in compared(nodes, hubs):
+            common = shared.passes(found)
+            rest = np.cumsum(sizes[common][::-1])[::-1]
+            total = float(sizes.sum())
+            early, kept, far = telling_changes(rest, total, weight, hub_weight)
+            rows.append({"excess": total - DIFFERENCE * weight, "far": far, "changes": [
+                {"change": c, "rest": r, "early": e}
+                for c, r, e in zip(found[common][kept].tolist(), rest[kept].tolist(), early[kept].tolist())]})
+        kind = pa.struct([("excess", pa.float64()), ("far", pa.bool_()), ("changes", pa.list_(pa.struct(
+            [("change", pa.int64()), ("rest", pa.float64()), ("early", pa.bool_())])))])
+        return [pa.array(rows, kind)]
+
+    told = append_columns(both, "told struct<excess:double,far:boolean,changes:array<struct<change:bigint,rest:double,early:boolean>>>",
+                          build, "node_words", "hub_words")
+    rows = fixed(told.select("node", "root", "told.excess", "told.far", F.inline("told.changes")))
+    a, b = rows.where("early").alias("a"), rows.where("far").alias("b")
+    return (a.join(b, (F.col("a.change") == F.col("b.change")) & (F.col("a.root") != F.col("b.root"))
+                   & (~F.col("a.far") | F.col("b.early") & (F.col("a.node") < F.col("b.node")))
+                   & (F.least("a.rest", "b.rest") * (2 + 1e-4) >= F.col("a.excess") + F.col("b.excess")))
+            .select(F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("hub")).distinct())
 
 
 def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
@@ -288,7 +332,7 @@ def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
                   .where("node is not null").groupBy("node").agg(F.first("words").alias("words"))
                   .join(wanted, "node", "left_semi"))
 
-    members, links = members.withColumn("root", F.col("node")), None
+    members, links = members.withColumns({"root": F.col("node"), "first_hub": F.lit(None).cast("binary")}), None
     for number in range(HUB_ROUNDS):
         order = F.struct("central", "node") if not number else F.struct(F.xxhash64("node", F.lit(number)), "node")
         hubs = (members.groupBy("bucket").agg(F.max_by(F.struct("node", "root"), order).alias("h"))
@@ -298,11 +342,11 @@ def _links(nodes: DataFrame, docs: DataFrame, idf) -> DataFrame | None:
         found = _verified(pairs, signatures, texts, idf)
         links = fixed(found if links is None else links.union(found))
         # A hub has met everyone in its bucket and leaves it; buckets of one class are settled.
-        labelled = (met.select("bucket", "node", "central").join(contract(links), "node", "left")
+        labelled = (met.select("bucket", "node", "central", F.coalesce("first_hub", "hub").alias("first_hub")).join(contract(links), "node", "left")
                     .withColumn("root", F.coalesce("root", "node")))
         mixed = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
         members = fixed(labelled.join(mixed.select("bucket"), "bucket", "left_semi"))
-    left = fixed(members.select("node", "root").distinct())
+    left = fixed(members.select("node", "root", F.col("first_hub").alias("hub")).distinct())
     return links.union(_verified(_pairs_left(left, texts, idf), signatures, texts, idf)) if not left.isEmpty() else links
 
 

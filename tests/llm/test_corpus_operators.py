@@ -250,6 +250,35 @@ def test_pairs_left_by_the_hubs_match_brute_force(spark, monkeypatch, broadcast_
     assert classes == dict(enumerate(lowest)) and len(set(lowest)) > 1
 
 
+def test_similar_texts_that_a_hub_does_not_link_share_a_telling_change():
+    even, rng, base = np.ones(near_dup.FREQUENCY_SLOTS, dtype=np.float32), random.Random(5), prose(33, 300).split()
+    weighted = lambda words: near_dup.weighted_shingles(" ".join(words).encode(), even)
+    hub, texts = weighted(base), []
+    for i in range(60):
+        words = list(rng.choice(texts) if i % 3 == 2 else base)
+        for at in rng.sample(range(300), 2 if i % 3 == 2 else rng.randint(5, 10)):
+            words[at] = f"edit{i}x{at}"
+        texts.append(words)
+    texts = [weighted(t) for t in texts]
+    found = [near_dup.changes(t, hub) for t in texts]
+    hashes, times = np.unique(np.concatenate([h for h, _ in found]), return_counts=True)
+    told = []
+    for (own, sizes), (_, weights) in zip(found, texts):
+        common = np.isin(own, hashes[times > 1])
+        rest = np.cumsum(sizes[common][::-1])[::-1]
+        early, kept, far = near_dup.telling_changes(rest, sizes.sum(), weights.sum(), hub[1].sum())
+        told.append((set(own[common][early]), set(own[common][kept]), far))
+    similar = met = pairs = 0
+    for i, (early, kept, far) in enumerate(told):
+        for j, (other_early, other_kept, other_far) in enumerate(told[:i]):
+            if far or other_far:
+                meet = bool(early & other_early if far and other_far else early & other_kept if other_far else other_early & kept)
+                alike = near_dup.weighted_jaccard(*texts[i], *texts[j]) >= near_dup.SIMILARITY
+                assert meet or not alike
+                similar, met, pairs = similar + alike, met + meet, pairs + 1
+    assert similar and met < pairs / 2
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = tokenizer_path()
     own, library, rng = bpe.ByteTransducer(bpe.json.loads(bpe.load_spec(path))), Tokenizer.from_file(path), random.Random(1)
